@@ -158,9 +158,13 @@ def audit_headers(manifest: DataFrame, required=ASSETS_REQUIRED, aliases=ASSETS_
     """Per file: required columns missing from the header and unknown extras."""
     files = manifest.filter(F.col("file_name").contains(file_mark) & F.col("header").isNotNull())
     names = F.transform("header", lambda x: F.regexp_replace(x, r"(?U)\s+", ""))
-    canonical = names
-    for alias, target in aliases.items():
-        canonical = F.transform(canonical, lambda x, a=alias, t=target: F.when(x == a, F.lit(t)).otherwise(x))
+    def canon(x: Column) -> Column:
+        out = x
+        for alias, target in aliases.items():
+            out = F.when(x == alias, F.lit(target)).otherwise(out)
+        return out
+
+    canonical = F.transform(names, canon)
     req = F.array(*[F.lit(r) for r in required])
     known = F.array(*[F.lit(k) for k in (*required, *known_extra, *aliases.keys())])
     missing = F.array_sort(F.filter(
