@@ -9,18 +9,21 @@ from pensionlake.functions.text import col_, fold_digits, strip_ws
 
 DEFAULT_YEARS = (2000, 2030)
 
-# Accepted whole-value month shapes: (pattern, year group, month group,
-# day group or None, two-digit year).
+# Accepted whole-value month shapes, each rewritten to a marked canonical
+# "y-M-d" text: (pattern, replacement).  Two-digit years below 50 are 20YY,
+# others 19YY; shapes without a day take the first of the month.
+CANON = "\u0001"
 DATE_SHAPES = (
-    (r"^(\d{4})(\d{2})(\d{2})$", 1, 2, 3, False),          # YYYYMMDD
-    (r"^(\d{4})(\d{2})$", 1, 2, None, False),              # YYYYMM
-    (r"^(\d{4})-(\d{2})-(\d{2})$", 1, 2, 3, False),        # YYYY-MM-DD
-    (r"^(\d{4})-(\d{2})$", 1, 2, None, False),             # YYYY-MM
-    (r"^(\d{4})年(\d{1,2})月(\d{1,2})日$", 1, 2, 3, False),  # YYYY年M月D日
-    (r"^(\d{4})年(\d{1,2})月(\d{1,2})$", 1, 2, 3, False),    # YYYY年M月D
-    (r"^(\d{4})年(\d{1,2})月$", 1, 2, None, False),         # YYYY年M月
-    (r"^(\d{2})年(\d{1,2})月(\d{1,2})日$", 1, 2, 3, True),   # YY年M月D日
-    (r"^(\d{2})年(\d{1,2})月$", 1, 2, None, True),          # YY年M月
+    (r"^(\d{4})(\d{2})(\d{2})$", CANON + "$1-$2-$3"),          # YYYYMMDD
+    (r"^(\d{4})(\d{2})$", CANON + "$1-$2-1"),                  # YYYYMM
+    (r"^(\d{4})-(\d{2})-(\d{2})$", CANON + "$1-$2-$3"),        # YYYY-MM-DD
+    (r"^(\d{4})-(\d{2})$", CANON + "$1-$2-1"),                 # YYYY-MM
+    (r"^(\d{4})年(\d{1,2})月(\d{1,2})日?$", CANON + "$1-$2-$3"),  # YYYY年M月D日, YYYY年M月D
+    (r"^(\d{4})年(\d{1,2})月$", CANON + "$1-$2-1"),             # YYYY年M月
+    (r"^([0-4]\d)年(\d{1,2})月(\d{1,2})日$", CANON + "20$1-$2-$3"),  # YY年M月D日, YY < 50
+    (r"^([5-9]\d)年(\d{1,2})月(\d{1,2})日$", CANON + "19$1-$2-$3"),  # YY年M月D日, YY >= 50
+    (r"^([0-4]\d)年(\d{1,2})月$", CANON + "20$1-$2-1"),          # YY年M月, YY < 50
+    (r"^([5-9]\d)年(\d{1,2})月$", CANON + "19$1-$2-1"),          # YY年M月, YY >= 50
 )
 TWO_DIGIT_PIVOT = 50
 
@@ -33,22 +36,16 @@ def standardize_date(c, years=DEFAULT_YEARS) -> Column:
     """Month cell in one of nine shapes (full-width digits allowed) to a date.
 
     Shapes without a day give the first of the month; impossible dates,
-    other shapes and years outside ``years`` give null.
+    other shapes and years outside ``years`` give null.  Each shape is an
+    anchored rewrite to a marked canonical text, so the expression is a
+    linear chain parsed once at the end.
     """
     s = strip_ws(fold_digits(col_(c)))
-    result = None
-    for pattern, yg, mg, dg, two_digit in DATE_SHAPES:
-        y = F.regexp_extract(s, pattern, yg)
-        if two_digit:
-            yy = y.cast("int")
-            y = F.when(yy < TWO_DIGIT_PIVOT, yy + 2000).otherwise(yy + 1900).cast("string")
-        m = F.regexp_extract(s, pattern, mg)
-        d = F.regexp_extract(s, pattern, dg) if dg else F.lit("1")
-        parsed = _ymd(y, m, d)
-        result = (F.when(s.rlike(pattern), parsed) if result is None
-                  else result.when(s.rlike(pattern), parsed))
+    for pattern, replacement in DATE_SHAPES:
+        s = F.regexp_replace(s, pattern, replacement)
+    parsed = F.when(s.startswith(CANON), F.try_to_date(F.substring(s, 2, 32), "y-M-d"))
     lo, hi = years
-    return F.when(F.year(result).between(lo, hi), result)
+    return F.when(F.year(parsed).between(lo, hi), parsed)
 
 
 # File-name period patterns, tried in order: (pattern, two-digit year).

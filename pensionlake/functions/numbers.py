@@ -31,17 +31,19 @@ def _num(s: Column) -> Column:
     return s.try_cast(WIDE)
 
 
+AMOUNT = r"^([+-]?(?:\d+(?:\.\d*)?|\.\d+))(万元|万|亿元|亿)?$"
+
+
 def unit_factor(unit: Column) -> Column:
-    return (F.when(unit.isin("万", "万元"), F.lit(Decimal(10_000)))
-            .when(unit.isin("亿", "亿元"), F.lit(Decimal(100_000_000))))
+    """Factor of a 万 / 亿 unit suffix; 1 without a unit."""
+    factors = F.create_map(*[x for u, f in UNIT_FACTORS for x in (F.lit(u), F.lit(Decimal(f)))])
+    return F.coalesce(F.try_element_at(factors, unit), F.lit(Decimal(1)))
 
 
 def scaled_number(s: Column) -> Column:
     """Plain number, or a number with a 万 / 亿 unit scaled to yuan; else null."""
-    unit = F.regexp_extract(s, UNIT_NUMBER, 2)
-    base = F.regexp_extract(s, UNIT_NUMBER, 1)
-    return (F.when(s.rlike(PLAIN_NUMBER), _num(s))
-            .when(s.rlike(UNIT_NUMBER), _num(base) * unit_factor(unit)))
+    number = F.regexp_extract(s, AMOUNT, 1)
+    return F.when(number != "", _num(number) * unit_factor(F.regexp_extract(s, AMOUNT, 2)))
 
 
 def _strip_money(c) -> Column:

@@ -172,3 +172,268 @@ def win_loss_summary(awards: DataFrame, losses: DataFrame, code_maps: DataFrame)
         F.count_distinct(F.when(win, F.col("__company"))).alias("win_companies"),
         F.count_distinct(F.when(loss, F.col("__company"))).alias("loss_companies"))
     return out.withColumn("net", F.col("wins") - F.col("losses"))
+
+
+def _month_end(period: str) -> dt.date:
+    start = month_date(period)
+    return _add_months(start, 1) - dt.timedelta(days=1)
+
+
+def version_id(*cols: str) -> Column:
+    """Deterministic id of a contract version, computed where the row is made."""
+    return F.abs(F.xxhash64(*[F.col(c).cast("string") for c in cols]))
+
+
+def contract_state(facts: DataFrame, period: str, top_n: int = DEFAULT_TOP_N,
+                   threshold=DEFAULT_THRESHOLD) -> DataFrame:
+    """Status, existing and strategic flags per key present in the period's facts."""
+    month = month_date(period)
+    present = _no_null_key(_keys_in_month(facts, month))
+    status = contract_status(facts, period).select(*KEY, "status")
+    existing = existing_customers(facts, month.year).withColumn("__ex", F.lit(True))
+    strategic = strategic_whitelist(facts, period, top_n, threshold).withColumn("__st", F.lit(True))
+    return (present.join(status, list(KEY), "left").join(existing, list(KEY), "left")
+            .join(strategic, list(KEY), "left")
+            .select(*KEY, F.coalesce("status", F.lit(SUSPENDED)).alias("new_status"),
+                    F.coalesce("__ex", F.lit(False)).alias("new_existing"),
+                    F.coalesce("__st", F.lit(False)).alias("new_strategic")))
+
+
+def sync_contracts(contracts: DataFrame, state: DataFrame, period: str, names: DataFrame | None = None,
+                   ratchet: bool = False) -> DataFrame:
+    """Advance the SCD2 contract history by one period.
+
+    An open version is closed at the period end when its status or existing
+    flag changed or its strategic flag rose (a fall alone changes nothing);
+    a new version opens for each key with no open version.  A rerun of the
+    same period replaces the version it opened instead of stacking another.
+    Keys absent from the period's facts stay open.  ``names`` (key, customer
+    and plan names, product line name) fills descriptive columns of new rows.
+    """
+    end = _month_end(period)
+    year = month_date(period).year
+    is_open = F.col("valid_to") == F.lit(OPEN_END)
+    same_day = is_open & (F.col("valid_from") == F.lit(end))
+    stable = contracts.filter(~same_day)
+    open_rows = stable.filter(is_open).alias("o")
+    s = state.alias("s")
+    j = open_rows.join(s, list(KEY), "full_outer")
+    has_open = F.col("o.contract_id").isNotNull()
+    has_state = F.col("s.new_status").isNotNull()
+    changed = has_open & has_state & (
+        (F.col("o.contract_status") != F.col("s.new_status"))
+        | (F.col("o.is_existing") != F.col("s.new_existing"))
+        | (~F.col("o.is_strategic") & F.col("s.new_strategic")))
+    cols = contracts.columns
+    kept = j.filter(has_open & ~changed).select(*[F.col(f"o.{c}").alias(c) if c not in KEY else F.col(c)
+                                                for c in cols])
+    closed = j.filter(changed).select(*[
+        (F.lit(end).alias(c) if c == "valid_to" else F.col(f"o.{c}").alias(c)) if c not in KEY else F.col(c)
+        for c in cols])
+    strategic_new = (F.col("s.new_strategic") | F.coalesce(F.col("o.is_strategic"), F.lit(False))) if ratchet \
+        else F.col("s.new_strategic")
+    opening = j.filter(has_state & (~has_open | changed)).select(
+        *KEY, F.col("s.new_status").alias("contract_status"), F.col("s.new_existing").alias("is_existing"),
+        strategic_new.alias("is_strategic"), F.col("o.customer_name").alias("__old_name"),
+        F.col("o.plan_name").alias("__old_plan"), F.col("o.product_line_name").alias("__old_pl"))
+    if names is not None:
+        opening = opening.join(names, list(KEY), "left")
+    else:
+        opening = opening.withColumns({"customer_name": F.lit(None).cast("string"),
+                                       "plan_name": F.lit(None).cast("string"),
+                                       "product_line_name": F.lit(None).cast("string")})
+    opened = opening.select(
+        *KEY,
+        F.coalesce("customer_name", "__old_name", F.col("company_id")).alias("customer_name"),
+        F.coalesce("plan_name", "__old_plan", F.col("plan_code")).alias("plan_name"),
+        F.coalesce("product_line_name", "__old_pl").alias("product_line_name"),
+        "is_strategic", "is_existing", F.lit(year).alias("status_year"), "contract_status",
+        F.lit(end).alias("valid_from"), F.lit(OPEN_END).alias("valid_to"))
+    opened = opened.withColumn("contract_id", version_id(*KEY, "valid_from")).select(*cols)
+    history_rows = stable.filter(~is_open)
+    return history_rows.unionByName(kept).unionByName(closed).unionByName(opened)
+
+
+def annual_cutover(contracts: DataFrame, facts: DataFrame, year: int, names: DataFrame | None = None,
+                   top_n: int = DEFAULT_TOP_N, threshold=DEFAULT_THRESHOLD) -> DataFrame:
+    """On 1 January close every open version; reopen keys with positive
+    December assets as active and existing, strategic flag recomputed."""
+    jan1 = dt.date(year, 1, 1)
+    is_open = F.col("valid_to") == F.lit(OPEN_END)
+    closed = contracts.withColumn("valid_to", F.when(is_open, F.lit(jan1)).otherwise(F.col("valid_to")))
+    existing = existing_customers(facts, year)
+    strategic = strategic_whitelist(facts, f"{year - 1}-12", top_n, threshold).withColumn("__st", F.lit(True))
+    last = (contracts.groupBy(*KEY).agg(F.max_by(F.struct("customer_name", "plan_name", "product_line_name"),
+                                                 "valid_from").alias("__n")))
+    reopen = existing.join(strategic, list(KEY), "left").join(last, list(KEY), "left")
+    if names is not None:
+        reopen = reopen.join(names, list(KEY), "left")
+        name_cols = [F.coalesce(F.col(c), F.col(f"__n.{c}")).alias(c)
+                     for c in ("customer_name", "plan_name", "product_line_name")]
+    else:
+        name_cols = [F.col(f"__n.{c}").alias(c) for c in ("customer_name", "plan_name", "product_line_name")]
+    opened = reopen.select(
+        *KEY, *name_cols, F.coalesce("__st", F.lit(False)).alias("is_strategic"), F.lit(True).alias("is_existing"),
+        F.lit(year).alias("status_year"), F.lit(ACTIVE).alias("contract_status"),
+        F.lit(jan1).alias("valid_from"), F.lit(OPEN_END).alias("valid_to"))
+    opened = opened.withColumn("customer_name", F.coalesce("customer_name", F.col("company_id")))
+    opened = opened.withColumn("plan_name", F.coalesce("plan_name", F.col("plan_code")))
+    opened = opened.withColumn("contract_id", version_id(*KEY, "valid_from")).select(*contracts.columns)
+    version_key = [*KEY, "valid_from"]
+    fresh = opened.join(closed.select(*version_key), version_key, "left_anti")
+    return closed.unionByName(fresh)
+
+
+def open_at(contracts: DataFrame, day: dt.date) -> DataFrame:
+    """Versions in force on ``day`` (half-open intervals)."""
+    return contracts.filter((F.col("valid_from") <= F.lit(day)) & (F.col("valid_to") > F.lit(day)))
+
+
+def snapshot_product_line(contracts: DataFrame, facts: DataFrame, awards: DataFrame, losses: DataFrame,
+                          code_maps: DataFrame, period: str) -> DataFrame:
+    """Monthly status per company and product line of the contracts in force.
+
+    Each side is aggregated to (company, product line) first, then joined:
+    existing and strategic are ORs, plans a distinct count, the month's
+    assets a sum (0 when none), won and churned come from the year's reports,
+    and new means won and not existing.
+    """
+    end = _month_end(period)
+    month = month_date(period)
+    keys = ["company_id", "product_line_code"]
+    open_rows = open_at(contracts, end)
+    base = open_rows.groupBy(*keys).agg(
+        F.bool_or("is_existing").alias("is_existing"), F.bool_or("is_strategic").alias("is_strategic"),
+        F.count_distinct("plan_code").alias("plan_count"),
+        F.min_by("customer_name", "contract_id").alias("customer_name"),
+        F.min_by("product_line_name", "contract_id").alias("product_line_name"))
+    aum = (facts.filter(F.col("month") == F.lit(month)).groupBy(*keys)
+           .agg(F.sum("aum").cast("decimal(18,4)").alias("aum")))
+    won = event_keys(awards, code_maps, month.year).select(*keys).distinct().withColumn("__won", F.lit(True))
+    lost = event_keys(losses, code_maps, month.year).select(*keys).distinct().withColumn("__lost", F.lit(True))
+    out = base.join(aum, keys, "left").join(won, keys, "left").join(lost, keys, "left")
+    is_won = F.coalesce("__won", F.lit(False))
+    return out.select(
+        F.lit(end).alias("snapshot_month"), *keys, "customer_name", "product_line_name", "is_existing",
+        "is_strategic", "plan_count", F.coalesce("aum", F.lit(0).cast("decimal(18,4)")).alias("aum"),
+        is_won.alias("is_won"), F.coalesce("__lost", F.lit(False)).alias("is_churned"),
+        (is_won & ~F.col("is_existing")).alias("is_new"))
+
+
+def snapshot_plan(contracts: DataFrame, facts: DataFrame, losses: DataFrame, period: str) -> DataFrame:
+    """Monthly status per contract in force: status, the month's assets, churn
+    matched on company and plan."""
+    end = _month_end(period)
+    month = month_date(period)
+    open_rows = open_at(contracts, end).select("contract_id", *KEY, "customer_name", "plan_name",
+                                               "contract_status", "is_strategic", "is_existing")
+    aum = (facts.filter(F.col("month") == F.lit(month)).groupBy(*KEY)
+           .agg(F.sum("aum").cast("decimal(18,4)").alias("aum")))
+    churn = (losses.filter(~is_blank("company_id") & ~is_blank("plan_code"))
+             .filter(F.year(standardize_date("report_month")) == month.year)
+             .select(strip_ws("company_id").alias("company_id"), strip_ws("plan_code").alias("plan_code"))
+             .distinct().withColumn("is_churned", F.lit(True)))
+    out = open_rows.join(aum, list(KEY), "left").join(churn, ["company_id", "plan_code"], "left")
+    return out.select(F.lit(end).alias("snapshot_month"), "contract_id", *KEY, "customer_name", "plan_name",
+                      "contract_status", "is_strategic", "is_existing",
+                      F.coalesce("aum", F.lit(0).cast("decimal(18,4)")).alias("aum"),
+                      F.coalesce("is_churned", F.lit(False)).alias("is_churned"))
+
+
+def contract_coverage(facts: DataFrame, contracts: DataFrame, period: str) -> DataFrame:
+    """Fact keys of the month without a contract in force, by cause, and
+    contracts in force whose status disagrees with the month's assets."""
+    end = _month_end(period)
+    month = month_date(period)
+    keys = _no_null_key(facts.filter(F.col("month") == F.lit(month))).groupBy(*KEY).agg(
+        F.sum("aum").alias("aum"))
+    in_force = open_at(contracts, end).select(*KEY, "contract_status").withColumn("__open", F.lit(True))
+    any_version = contracts.select(*KEY).distinct().withColumn("__any", F.lit(True))
+    companies = contracts.select("company_id").distinct().withColumn("__company", F.lit(True))
+    j = (keys.join(in_force, list(KEY), "left").join(any_version, list(KEY), "left")
+         .join(companies, "company_id", "left"))
+    cause = (F.when(F.col("__open").isNotNull(),
+                    F.when((F.col("contract_status") == ACTIVE) & (F.col("aum") <= 0), F.lit("active_without_assets"))
+                    .when((F.col("contract_status") == SUSPENDED) & (F.col("aum") > 0), F.lit("suspended_with_assets")))
+             .when(F.col("__any").isNotNull(), F.lit("no_version_in_force"))
+             .when(F.col("__company").isNotNull(), F.lit("company_without_this_contract"))
+             .otherwise(F.lit("company_without_contracts")))
+    return j.select(*KEY, F.col("aum").cast("decimal(18,4)").alias("aum"), "contract_status",
+                    cause.alias("cause")).filter(F.col("cause").isNotNull())
+
+
+def star_schema(snapshot: DataFrame, contracts: DataFrame, code_maps: DataFrame) -> dict[str, DataFrame]:
+    """Customer, product-line and time dimensions around the product-line snapshot."""
+    fact = snapshot.select(
+        F.date_format("snapshot_month", "yyyyMM").cast("int").alias("date_key"),
+        F.col("company_id").alias("customer_key"), F.col("product_line_code").alias("product_line_key"),
+        F.col("aum").alias("aum_amount"), F.col("plan_count"), "is_existing", "is_strategic", "is_won",
+        F.col("is_churned"), "is_new")
+    customers = (contracts.groupBy("company_id").agg(F.max_by("customer_name", "valid_from").alias("customer_name"))
+                 .join(fact.select(F.col("customer_key").alias("company_id")).distinct(), "company_id", "left_semi")
+                 .withColumnRenamed("company_id", "customer_key"))
+    product_lines = (code_maps.filter(F.col("map_name") == "product_line")
+                     .groupBy(F.col("key").alias("product_line_key")).agg(F.min_by("value", "map_id").alias("product_line_name")))
+    months = snapshot.select("snapshot_month").distinct()
+    time_dim = months.select(
+        F.date_format("snapshot_month", "yyyyMM").cast("int").alias("date_key"),
+        F.year("snapshot_month").alias("year"), F.quarter("snapshot_month").alias("quarter"),
+        F.month("snapshot_month").alias("month"), F.date_format("snapshot_month", "MMMM").alias("month_name"),
+        F.concat(F.year("snapshot_month").cast("string"), F.lit("年"), F.month("snapshot_month").cast("string"),
+                 F.lit("月")).alias("month_label"))
+    return {"fact_customer_monthly": fact, "dim_customer": customers, "dim_product_line": product_lines,
+            "dim_time": time_dim}
+
+
+def evaluate_statuses(base: DataFrame, flags: dict[str, DataFrame], keys, rules: dict) -> DataFrame:
+    """Evaluate configured status rules over per-key flag tables.
+
+    ``flags`` maps a flag name to a frame with ``keys`` and a boolean column
+    of that name; ``rules`` maps a status name to a rule tree:
+    ``{"flag": name}``, ``{"field": col, "equals": v}``, ``{"status": name}``,
+    ``{"agg": fn, "column": c, "op": ">", "value": v, "source": frame_name}``
+    (fn one of bool_or, bool_and, sum, count, max, min, avg), or
+    ``{"and": [...]}``, ``{"or": [...]}``, ``{"not": rule}``.  Rules are
+    turned into one boolean Column each over a single joined frame.
+    """
+    df = base
+    for name, frame in flags.items():
+        df = df.join(frame.select(*keys, name), list(keys), "left")
+    statuses: dict[str, Column] = {}
+    ops = {">": lambda a, b: a > b, ">=": lambda a, b: a >= b, "<": lambda a, b: a < b,
+           "<=": lambda a, b: a <= b, "=": lambda a, b: a == b, "!=": lambda a, b: a != b}
+
+    def build(rule) -> Column:
+        if "and" in rule:
+            out = F.lit(True)
+            for r in rule["and"]:
+                out = out & build(r)
+            return out
+        if "or" in rule:
+            out = F.lit(False)
+            for r in rule["or"]:
+                out = out | build(r)
+            return out
+        if "not" in rule:
+            return ~build(rule["not"])
+        if "flag" in rule:
+            return F.coalesce(F.col(rule["flag"]), F.lit(False))
+        if "field" in rule:
+            return F.coalesce(F.col(rule["field"]) == F.lit(rule["equals"]), F.lit(False))
+        if "status" in rule:
+            return statuses[rule["status"]]
+        if "agg" in rule:
+            col = f"__agg_{rule['source']}_{rule['agg']}_{rule['column']}"
+            return F.coalesce(ops[rule["op"]](F.col(col), F.lit(rule["value"])), F.lit(False))
+        raise ValueError(f"unknown rule {rule!r}")
+
+    for status, rule in rules.items():
+        statuses[status] = build(rule)
+    return df.select(*keys, *[c.alias(n) for n, c in statuses.items()])
+
+
+def aggregate_flags(source: DataFrame, keys, specs) -> DataFrame:
+    """Per-key aggregates named as :func:`evaluate_statuses` expects."""
+    fns = {"bool_or": F.bool_or, "bool_and": F.bool_and, "sum": F.sum, "count": F.count, "max": F.max,
+           "min": F.min, "avg": F.avg}
+    return source.groupBy(*keys).agg(*[fns[fn](F.col(c)).alias(f"__agg_{name}_{fn}_{c}") for name, fn, c in specs])

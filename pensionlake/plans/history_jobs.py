@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 
 from pensionlake.operators import history
 from pensionlake.operators.facts import clean_asset_facts
+from pensionlake.functions.text import strip_ws
+from pensionlake.operators.loads import write_version
+from pensionlake.operators.lookups import code_map
 from pensionlake.plans import duck as _d
+from pensionlake.session import work_dir
 from pensionlake.sources.tables import read_table
 
 DEFAULT_PERIOD = "2025-12"
 
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:
+    """Typed facts, materialised once in the checkpoint folder: every history
+    job reads them several times, as it would read the stored fact table."""
+    work_dir(spark)
     return clean_asset_facts(read_table(spark, root, "asset_rows"), read_table(spark, root, "drop_files"),
-                             read_table(spark, root, "code_maps"))
+                             read_table(spark, root, "code_maps")).checkpoint()
 
 
 def existing_customers(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
@@ -65,6 +72,116 @@ def win_loss_summary(spark: SparkSession, root: str) -> DataFrame:
                                     read_table(spark, root, "code_maps"))
 
 
+def _facts_named(spark: SparkSession, root: str) -> DataFrame:
+    work_dir(spark)
+    return clean_asset_facts(read_table(spark, root, "asset_rows"), read_table(spark, root, "drop_files"),
+                             read_table(spark, root, "code_maps"),
+                             extra_cols=("customer_name", "plan_name")).checkpoint()
+
+
+def contract_names(facts: DataFrame, code_maps: DataFrame) -> DataFrame:
+    """Descriptive names per contract key: first row's customer and plan names, line name."""
+    lines = code_map(code_maps, "product_line").select(F.col("key").alias("product_line_code"),
+                                                      F.col("value").alias("product_line_name"))
+    named = facts.groupBy(*history.KEY).agg(
+        F.min_by(F.struct(strip_ws("customer_name").alias("customer_name"),
+                          strip_ws("plan_name").alias("plan_name")), "row_id").alias("__n"))
+    return (named.select(*history.KEY, "__n.customer_name", "__n.plan_name")
+            .join(lines, "product_line_code", "left"))
+
+
+def synced_contracts(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    facts = _facts_named(spark, root)
+    state = history.contract_state(facts, period)
+    names = contract_names(facts, read_table(spark, root, "code_maps"))
+    return history.sync_contracts(read_table(spark, root, "contract_history"), state, period, names)
+
+
+def contract_history_sync(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """The contract history advanced by one period; the new table version is written."""
+    return write_version(spark, synced_contracts(spark, root, period), "contract_history")
+
+
+def annual_cutover(spark: SparkSession, root: str, year: int = 2026) -> DataFrame:
+    """The contract history after the 1 January cutover of ``year``."""
+    facts = _facts_named(spark, root)
+    names = contract_names(facts, read_table(spark, root, "code_maps"))
+    out = history.annual_cutover(read_table(spark, root, "contract_history"), facts, year, names)
+    return write_version(spark, out, "contract_history")
+
+
+def product_line_snapshot(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Month-end status per company and product line, upserted into the snapshot table."""
+    contracts = synced_contracts(spark, root, period)
+    snap = history.snapshot_product_line(contracts, _facts(spark, root), read_table(spark, root, "award_rows"),
+                                         read_table(spark, root, "loss_rows"),
+                                         read_table(spark, root, "code_maps"), period)
+    return snap
+
+
+def plan_snapshot(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Month-end status per contract in force."""
+    contracts = synced_contracts(spark, root, period)
+    return history.snapshot_plan(contracts, _facts(spark, root), read_table(spark, root, "loss_rows"), period)
+
+
+def star_schema(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """The reporting fact with its customer, product-line and time attributes.
+
+    The three dimensions and the fact are written as tables; the returned
+    frame is the fact joined to its dimensions.
+    """
+    snap = product_line_snapshot(spark, root, period)
+    tables = history.star_schema(snap, read_table(spark, root, "contract_history"),
+                                 read_table(spark, root, "code_maps"))
+    stored = {name: write_version(spark, df, name) for name, df in tables.items()}
+    return (stored["fact_customer_monthly"].join(stored["dim_customer"], "customer_key", "left")
+            .join(stored["dim_product_line"], "product_line_key", "left")
+            .join(stored["dim_time"], "date_key", "left"))
+
+
+# Status rules evaluated per contract key of the month: won or lost this year
+# (from the reports), present last month but not now, first appearance, and a
+# positive-assets aggregate.
+DEFAULT_STATUS_RULES = {
+    "has_assets": {"agg": "sum", "column": "aum", "op": ">", "value": 0, "source": "facts"},
+    "won_this_year": {"flag": "won"},
+    "churned_this_year": {"flag": "lost"},
+    "disappeared": {"flag": "disappeared"},
+    "new_arrival": {"and": [{"flag": "first_appearance"}, {"status": "has_assets"}]},
+    "new_customer": {"and": [{"status": "won_this_year"}, {"not": {"flag": "is_existing"}}]},
+    "at_risk": {"or": [{"status": "churned_this_year"}, {"status": "disappeared"}]},
+}
+
+
+def evaluate_statuses(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
+                      rules: dict | None = None) -> DataFrame:
+    """Configured status rules evaluated per contract key of the period's facts."""
+    facts = _facts(spark, root)
+    month = history.month_date(period)
+    keys = list(history.KEY)
+    base = facts.filter(F.col("month") == F.lit(month)).select(*keys).distinct()
+    maps = read_table(spark, root, "code_maps")
+    events = history.flag_event_in_year(facts, read_table(spark, root, "award_rows"),
+                                        read_table(spark, root, "loss_rows"), maps, period)
+    won = base.join(events, ["company_id", "product_line_code"], "left").select(*keys, "won", "lost")
+    existing = history.existing_customers(facts, month.year).withColumn("is_existing", F.lit(True))
+    flags = {
+        "won": won.select(*keys, "won"), "lost": won.select(*keys, "lost"),
+        "disappeared": history.flag_disappeared(facts, period),
+        "first_appearance": history.flag_first_appearance(facts, period),
+        "is_existing": existing,
+    }
+    aggs = history.aggregate_flags(facts.filter(F.col("month") == F.lit(month)), keys, [("facts", "sum", "aum")])
+    base = base.join(aggs, keys, "left")
+    return history.evaluate_statuses(base, flags, keys, rules or DEFAULT_STATUS_RULES)
+
+
+def contract_coverage(spark: SparkSession, root: str, period: str = "2025-11") -> DataFrame:
+    """Fact keys of the month without a contract in force, and status/asset disagreements."""
+    return history.contract_coverage(_facts(spark, root), read_table(spark, root, "contract_history"), period)
+
+
 # Reference queries (DuckDB), default parameters.
 _F = _d.asset_facts()
 
