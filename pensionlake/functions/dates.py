@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pensionlake.functions.text import col_, fold_digits, strip_ws
+from pensionlake.functions.text import col_, fold_digits, let, strip_ws
 
 DEFAULT_YEARS = (2000, 2030)
 
@@ -43,9 +43,14 @@ def standardize_date(c, years=DEFAULT_YEARS) -> Column:
     s = strip_ws(fold_digits(col_(c)))
     for pattern, replacement in DATE_SHAPES:
         s = F.regexp_replace(s, pattern, replacement)
-    parsed = F.when(s.startswith(CANON), F.try_to_date(F.substring(s, 2, 32), "y-M-d"))
     lo, hi = years
-    return F.when(F.year(parsed).between(lo, hi), parsed)
+
+    def parse(v: Column) -> Column:
+        d = F.try_to_date(F.substring(v, 2, 32), "y-M-d")
+        year = F.substring(v, 2, 4).cast("int")
+        return F.when(v.startswith(CANON) & year.between(lo, hi), d)
+
+    return let(s, parse)
 
 
 # File-name period patterns, tried in order: (pattern, two-digit year).

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pensionlake.functions.text import col_, fold_fullwidth, strip_ws
+from pensionlake.functions.text import col_, fold_fullwidth, let, strip_ws
 
 # Currency signs removed from money cells.
 CURRENCY_SIGNS = "¥￥$€£₽"
@@ -59,17 +59,18 @@ def _is_amount_placeholder(s: Column) -> Column:
 
 def clean_amount(c, scale: int = 4, precision: int = 18) -> Column:
     """Money text to decimal(precision, scale); junk and placeholders give null."""
-    s = _strip_money(c)
-    value = F.when(_is_amount_placeholder(s), F.lit(None)).otherwise(scaled_number(s))
-    return value.try_cast(f"decimal({precision},{scale})")
+    def parse(s: Column) -> Column:
+        return F.when(_is_amount_placeholder(s), F.lit(None)).otherwise(scaled_number(s))
+
+    return let(_strip_money(c), parse).try_cast(f"decimal({precision},{scale})")
 
 
 def amount_is_bad(c) -> Column:
     """True for a non-null, non-placeholder cell that does not parse."""
-    s = _strip_money(c)
-    parsed = scaled_number(s)
-    return (col_(c).isNotNull() & ~_is_amount_placeholder(s)
-            & (parsed.isNull() | parsed.try_cast("decimal(18,4)").isNull()))
+    def bad(s: Column) -> Column:
+        return ~_is_amount_placeholder(s) & scaled_number(s).try_cast("decimal(18,4)").isNull()
+
+    return col_(c).isNotNull() & let(_strip_money(c), bad)
 
 
 def clean_fee(c, scale: int = 4) -> tuple[Column, Column]:
@@ -99,13 +100,14 @@ def normalize_rate(c, scale: int = 6, precision: int = 10) -> Column:
     'x%' gives x/100; a bare number above 1 in absolute value is a
     percentage and is divided by 100; otherwise it is already a fraction.
     """
-    s = strip_ws(fold_fullwidth(c))
-    pct = F.regexp_extract(s, PERCENT_NUMBER, 1)
-    bare = _num(s)
-    value = (F.when(s.rlike(PERCENT_NUMBER), _num(pct) / F.lit(Decimal(100)))
-             .when(s.rlike(PLAIN_NUMBER),
-                   F.when(F.abs(bare) > 1, bare / F.lit(Decimal(100))).otherwise(bare)))
-    return value.try_cast(f"decimal({precision},{scale})")
+    def parse(s: Column) -> Column:
+        pct = F.regexp_extract(s, PERCENT_NUMBER, 1)
+        bare = _num(s)
+        return (F.when(s.rlike(PERCENT_NUMBER), _num(pct) / F.lit(Decimal(100)))
+                .when(s.rlike(PLAIN_NUMBER),
+                      F.when(F.abs(bare) > 1, bare / F.lit(Decimal(100))).otherwise(bare)))
+
+    return let(strip_ws(fold_fullwidth(c)), parse).try_cast(f"decimal({precision},{scale})")
 
 
 def parse_decimal(c, scale: int, precision: int = 18, drop_commas: bool = False) -> Column:

@@ -24,6 +24,16 @@ def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a Column function).
+
+    Catalyst inlines a column that an expression references several times;
+    binding it as the single element of an array keeps a costly value (a
+    chain of regex rewrites) from being computed once per reference.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing Unicode white space (tabs, U+3000, ...)."""
     return F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")
