@@ -125,27 +125,3 @@ def profile_freshness(profiles: DataFrame, as_of: dt.datetime, days: int = STALE
         F.count_if(~never & ~stale).alias("fresh"), F.count_if(stale).alias("stale"),
         F.count_if(never).alias("never_updated"),
         F.array_sort(F.collect_list(F.when(stale, F.col("company_id")))).alias("stale_ids"))
-
-
-def provenance_metrics(dims: Mapping[str, DataFrame], derived_limit: float = 0.10,
-                       review_limit: int = 100) -> DataFrame:
-    """Per dimension: authoritative, derived and needs-review counts, time span and alerts."""
-    parts = []
-    for name, df in dims.items():
-        derived = F.col("_source") == "derived"
-        parts.append(df.agg(
-            F.count("*").alias("rows"),
-            F.count_if(F.col("_source") == "authoritative").alias("authoritative"),
-            F.count_if(derived).alias("derived"),
-            F.count_if(F.col("_needs_review")).alias("needs_review"),
-            F.min("_derived_at").alias("oldest_derived"), F.max("_derived_at").alias("newest_derived"),
-            F.array_sort(F.collect_set("_derived_from_domain")).alias("domains"),
-        ).withColumn("dimension", F.lit(name)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    share = F.when(F.col("rows") > 0, F.col("derived") / F.col("rows")).otherwise(F.lit(0.0))
-    return out.select("dimension", "rows", "authoritative", "derived", "needs_review", "oldest_derived",
-                      "newest_derived", "domains", share.alias("derived_share"),
-                      (share > derived_limit).alias("derived_alert"),
-                      (F.col("needs_review") > review_limit).alias("review_alert"))
