@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pensionlake.functions import numbers, text
 from pensionlake.functions.dates import DEFAULT_YEARS, standardize_date
 from pensionlake.functions.hashing import legacy_hash_code, temp_company_id
-from pensionlake.operators import lookups, transforms
+from pensionlake.operators import cleansing, lookups, profiles, transforms
 from pensionlake.plans import duck as _d
 from pensionlake.sources.tables import read_table
 
@@ -129,6 +129,21 @@ def assign_hash_codes(spark: SparkSession, root: str, is_branch: bool = False) -
     return profiles.select("company_id", legacy_hash_code("company_name", is_branch).alias("hash_code"))
 
 
+def cleanse_table(spark: SparkSession, root: str) -> DataFrame:
+    """The assets feed through its configured rule chains, with per-row
+    counts of cleansed and failed fields."""
+    rows = read_table(spark, root, "asset_rows")
+    amounts = [c for c, chain in cleansing.ASSET_RULES.items() if "clean_comma_separated_number" in chain]
+    out = cleansing.cleanse_table(rows, cleansing.ASSET_RULES, numeric=amounts)
+    return out.select("row_id", *cleansing.ASSET_RULES, "_cleansing_status", "_failed_fields",
+                      "_cleansed_count", "_failed_count")
+
+
+def cleanse_company_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Stored registry profiles as typed fields with a per-field status map."""
+    return profiles.cleanse_company_profiles(read_table(spark, root, "company_profiles"))
+
+
 # Reference queries (DuckDB) stating what each job returns.
 
 CLEAN_TEXT_SQL = (
