@@ -177,3 +177,39 @@ def diff_cells(left: DataFrame, right: DataFrame, keys: Sequence[str], numeric:
         .alias("examples"))
     return counts.join(shown, "column_name", "left").withColumn(
         "examples", F.coalesce("examples", F.array().cast("array<string>")))
+
+
+# Labels of a company id that changed between two runs.
+ID_UPGRADE = "upgrade"
+ID_REGRESSION = "regression"
+ID_SOURCE_DIFFERENCE = "source_difference"
+ID_NEEDS_REVIEW = "needs_review"
+# Id values that mean "no id".
+INVALID_ID_VALUES = ("N", "NA", "N/A", "NONE", "NULL", "NAN", "0")
+
+
+def classify_id_changes(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                        id_col: str = "company_id") -> DataFrame:
+    """Label each id that differs between an earlier (left) and a later (right) run.
+
+    Rows are joined on ``keys``; blank and null compare equal.  A numeric id
+    has at least two digits and nothing else; temporary ids start with IN.
+    The later run resolving a row the earlier one left blank, invalid or
+    temporary is an upgrade; a numeric id turning temporary is a regression;
+    two different numeric ids are a source difference; anything else needs
+    review.
+    """
+    l = left.select(*keys, F.coalesce(strip_ws(F.col(id_col).cast("string")), F.lit("")).alias("earlier_id"))
+    r = right.select(*keys, F.coalesce(strip_ws(F.col(id_col).cast("string")), F.lit("")).alias("later_id"))
+    j = l.join(r, list(keys), "inner").filter(F.col("earlier_id") != F.col("later_id"))
+    old, new = F.col("earlier_id"), F.col("later_id")
+
+    def numeric(c: Column) -> Column:
+        return c.rlike(r"^\d{2,}$")
+
+    old_unusable = old.startswith("IN") | F.upper(old).isin(*INVALID_ID_VALUES) | (old == "") | ~numeric(old)
+    label = (F.when(numeric(new) & old_unusable, F.lit(ID_UPGRADE))
+             .when(numeric(old) & new.startswith("IN"), F.lit(ID_REGRESSION))
+             .when(numeric(old) & numeric(new), F.lit(ID_SOURCE_DIFFERENCE))
+             .otherwise(F.lit(ID_NEEDS_REVIEW)))
+    return j.withColumn("classification", label)

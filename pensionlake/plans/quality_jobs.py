@@ -17,6 +17,9 @@ from pensionlake.sources.tables import FEED_TABLES, read_table
 
 KEY = quality.ASSETS_BUSINESS_KEY
 FRESHNESS_AS_OF = dt.datetime(2026, 2, 1)
+DIFF_AMOUNTS = ("opening_aum", "closing_aum", "contribution", "outflow_incl_benefits", "outflow", "benefits",
+                "investment_gain")
+DIFF_TEXT = ("plan_code", "portfolio_code", "customer_name", "company_id")
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -111,6 +114,44 @@ def profile_freshness(spark: SparkSession, root: str, as_of: dt.datetime = FRESH
     return aggregates.profile_freshness(read_table(spark, root, "company_profiles"), as_of, days)
 
 
+def _legacy_and_current(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The chosen asset rows cleaned twice: by the older rules (legacy name
+    cleaner, legacy id cascade, raw amounts) and by the current pipeline."""
+    from pensionlake.operators import names, resolve
+    from pensionlake.plans.feed_jobs import validated_assets
+    current = validated_assets(spark, root)
+    raw = read_table(spark, root, "asset_rows").join(current.select("row_id"), "row_id", "left_semi")
+    legacy_names = names.normalize_names_legacy(raw.select("row_id", "customer_name"), "customer_name",
+                                                "cleaned_name")
+    legacy_ids = resolve.resolve_companies_legacy(
+        raw.select("row_id", "plan_code", "group_customer_no", "customer_name", "company_code",
+                   F.col("customer_name").alias("account_name")),
+        read_table(spark, root, "company_index"), read_table(spark, root, "code_maps")).select("row_id", "company_id")
+    legacy = (raw.select("row_id", "plan_code", "portfolio_code", *DIFF_AMOUNTS)
+              .join(legacy_names.select("row_id", F.col("cleaned_name").alias("customer_name")), "row_id")
+              .join(legacy_ids, "row_id"))
+    cols = ("row_id", "plan_code", "portfolio_code", "customer_name", "company_id", *DIFF_AMOUNTS)
+    return legacy.select(*cols), current.select(*[F.col(c).cast("string").alias(c) for c in cols])
+
+
+def diff_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The older and the current cleaning of the same asset rows compared
+    cell by cell: amounts as exact decimals with blank as 0, text trimmed;
+    counts and five example row ids per column."""
+    legacy, current = _legacy_and_current(spark, root)
+    return quality.diff_cells(legacy, current, ["row_id"], DIFF_AMOUNTS, DIFF_TEXT)
+
+
+def classify_id_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Company ids of the older resolution cascade against the current one,
+    per asset row, each change labelled."""
+    from pensionlake.plans import resolution_jobs
+    earlier = resolution_jobs.resolve_companies_legacy(spark, root)
+    later = resolution_jobs.resolve_companies(spark, root)
+    return quality.classify_id_changes(earlier, later, ["row_id"]).select(
+        "row_id", "earlier_id", "later_id", "classification")
+
+
 # Reference queries (DuckDB).
 DUPLICATE_KEYS_SQL = ("SELECT _file, month, plan_code, portfolio_code, company_code, count(*) AS n FROM asset_rows "
                       "GROUP BY ALL HAVING count(*) >= 2")
