@@ -17,6 +17,7 @@ from pensionlake.functions.text import is_blank, normalize_company_code
 from pensionlake.operators.lookups import map_codes
 from pensionlake.operators.transforms import default_plan_code, portfolio_code_expr
 from pensionlake.sources.drops import chosen_paths
+from pensionlake.sources.tables import spread
 
 FACT_COLUMNS = ("row_id", "month", "company_id", "plan_code", "portfolio_code",
                 "product_line_code", "branch_code", "aum", "contribution")
@@ -40,7 +41,7 @@ def clean_asset_facts(asset_rows: DataFrame, drop_files: DataFrame, code_maps: D
                       years=DEFAULT_YEARS, strategy: str = "highest",
                       extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """Facts of the chosen file versions with a month and a company code."""
-    chosen = asset_rows.join(chosen_paths(drop_files, strategy), on="_file", how="left_semi")
+    chosen = spread(asset_rows).join(chosen_paths(drop_files, strategy), on="_file", how="left_semi")
     typed = typed_asset_rows(chosen, code_maps, years)
     typed = typed.filter(F.col("__month").isNotNull() & ~is_blank("company_code"))
     return typed.select(

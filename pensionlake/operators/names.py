@@ -1,10 +1,12 @@
 """Customer-name normalisation for matching, in three generations.
 
 Each normaliser is a sequence of regex rewrites applied in a fixed order.
-They run as staged projections (one ``withColumn`` per step) over the
-*distinct* names of a frame and are joined back, so the per-row work is one
-lookup and each step's expression references the previous column rather
-than nesting a copy of it.
+They run over the *distinct* names of a frame and are joined back, so the
+per-row work is one lookup.  A straight run of rewrites is built as one
+nested expression and applied in a single projection (a ``withColumn`` per
+rewrite would make the analyzer re-check an ever longer plan, quadratic in
+the number of rewrites); steps that read the value several times get their
+own projection so the chain is never copied.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pensionlake.functions.text import FULLWIDTH, HALFWIDTH, strip_ws, to_fullwidth
-from pensionlake.session import work_dir
+from pensionlake.session import new_run_path
 
 # Status markers removed at the start or end of a name (normalised form).
 STATUS_MARKERS = (
@@ -50,19 +52,14 @@ def _by_length(items: Sequence[str]) -> list[str]:
     return sorted(items, key=lambda s: -len(s))
 
 
-def _stage(df: DataFrame, col: str, expr: Column) -> DataFrame:
-    return df.withColumn(col, expr)
-
-
-def _marker_steps(df: DataFrame, col: str, markers: Sequence[str]) -> DataFrame:
+def _marker_chain(c: Column, markers: Sequence[str]) -> Column:
+    """Remove each status marker in turn (longest first) at the start or end."""
     for m in _by_length(markers):
         e = re.escape(m)
-        c = F.col(col)
         c = F.regexp_replace(c, rf"^[\(（]?{e}[\)）]?-?", "")
         c = F.regexp_replace(c, rf"[—\-\(（]{e}[\)）]?$", "")
         c = F.regexp_replace(c, rf"[\(（]{e}[\)）]$", "")
-        df = _stage(df, col, c)
-    return df
+    return c
 
 
 def _trailing_group(df: DataFrame, col: str) -> DataFrame:
@@ -73,59 +70,69 @@ def _trailing_group(df: DataFrame, col: str) -> DataFrame:
     for t in ENTERPRISE_TYPES:
         legal = legal | content.contains(t)
     has = F.col(col).rlike(pattern)
-    return _stage(df, col, F.when(has & ~legal, F.regexp_replace(F.col(col), pattern, "")).otherwise(F.col(col)))
+    return df.withColumn(col, F.when(has & ~legal, F.regexp_replace(F.col(col), pattern, "")).otherwise(F.col(col)))
 
 
 def normalize_name_stages(df: DataFrame, src: str, out: str) -> DataFrame:
-    """Add ``out``: ``src`` normalised for matching (see module docstring)."""
+    """Add ``out``: ``src`` normalised for matching (see module docstring).
+
+    Each straight run of rewrites is one nested expression in a single
+    projection; a step that reads the value several times gets its own
+    projection, which the optimizer keeps apart instead of copying the
+    chain into every reference.
+    """
     raw = F.col(src)
     trimmed = strip_ws(raw)
     protected = F.upper(trimmed).isin([p.upper() for p in PROTECTED_NAMES])
     empty = raw.isNull() | trimmed.isin(list(NAME_PLACEHOLDERS))
     tmp = f"__{out}"
-    df = df.withColumn(tmp, F.regexp_replace(F.regexp_replace(raw, "　", " "), r"(?U)\s+", ""))
-    df = _stage(df, tmp, F.translate(F.col(tmp), DECORATIVE_CHARS, ""))
-    df = _stage(df, tmp, F.regexp_replace(F.col(tmp), r"^[（(][^）)]*[）)]", ""))
-    df = _stage(df, tmp, F.regexp_replace(F.regexp_replace(F.col(tmp), SUBSIDIARY_MARK, ""), BUSINESS_SUFFIX, ""))
-    df = _marker_steps(df, tmp, STATUS_MARKERS)
+    c = F.regexp_replace(F.regexp_replace(raw, "　", " "), r"(?U)\s+", "")
+    c = F.translate(c, DECORATIVE_CHARS, "")
+    c = F.regexp_replace(c, r"^[（(][^）)]*[）)]", "")
+    c = F.regexp_replace(F.regexp_replace(c, SUBSIDIARY_MARK, ""), BUSINESS_SUFFIX, "")
+    df = df.withColumn(tmp, _marker_chain(c, STATUS_MARKERS))
     df = _trailing_group(df, tmp)
     c = F.translate(F.col(tmp), FULLWIDTH, HALFWIDTH)
     c = F.translate(c, "()", "（）")
     c = F.regexp_replace(c, r"[—\-\.。]+$", "")
     c = F.regexp_replace(c, r"（）$", "")
     c = F.regexp_replace(c, r"[—\-]+$", "")
-    df = _stage(df, tmp, F.upper(c))
+    df = df.withColumn(tmp, F.upper(c))
     result = F.when(protected, F.upper(trimmed)).when(empty, F.lit("")).otherwise(F.col(tmp))
     return df.withColumn(out, result).drop(tmp)
 
 
 def normalize_name_legacy_stages(df: DataFrame, src: str, out: str, to_full: bool = False) -> DataFrame:
     """Add ``out``: the older cleaner, which leaves markers next to Han characters."""
-    tmp = f"__{out}"
-    df = df.withColumn(tmp, F.regexp_replace(F.coalesce(F.col(src), F.lit("")), r"(?U)\s+", ""))
-    df = _stage(df, tmp, F.regexp_replace(F.regexp_replace(F.col(tmp), SUBSIDIARY_MARK, ""), LEGACY_SUFFIX, ""))
+    c = F.regexp_replace(F.coalesce(F.col(src), F.lit("")), r"(?U)\s+", "")
+    c = F.regexp_replace(F.regexp_replace(c, SUBSIDIARY_MARK, ""), LEGACY_SUFFIX, "")
     for m in _by_length(LEGACY_MARKERS):
         e = re.escape(m)
-        c = F.regexp_replace(F.col(tmp), rf"^([\(（]?){e}([\)）]?)(?=[^{HAN}]|$)", "")
+        c = F.regexp_replace(c, rf"^([\(（]?){e}([\)）]?)(?=[^{HAN}]|$)", "")
         c = F.regexp_replace(c, rf"(?<![{HAN}])([\-\(（]?){e}([\)）]?)[\-\(（\)）]*$", "")
-        df = _stage(df, tmp, c)
-    c = F.regexp_replace(F.col(tmp), r"[\-\(（\)）]+$", "")
+    c = F.regexp_replace(c, r"[\-\(（\)）]+$", "")
     c = to_fullwidth(c) if to_full else F.translate(c, FULLWIDTH, HALFWIDTH)
     c = F.translate(c, "()", "（）")
-    return df.withColumn(out, c).drop(tmp)
+    return df.withColumn(out, c)
 
 
 def _on_distinct(df: DataFrame, col: str, out: str, stages) -> DataFrame:
     """Apply ``stages`` to the distinct values of ``col`` and join the result back.
 
-    The name map is checkpointed to the session's checkpoint folder: it is
-    small, and cutting its lineage keeps the long rewrite chain out of every
-    downstream plan (the optimizer would otherwise inline it into pushed-down
-    filters and join constraints).
+    The name map is written once as a table under the session's work folder
+    and read back: it is small, the rewrite chain runs once per distinct name
+    (an eager checkpoint would run it a second time to save it), and cutting
+    its lineage keeps the long chain out of every downstream plan (the
+    optimizer would otherwise inline it into pushed-down filters and join
+    constraints).  The distinct names are few bytes but many regex steps
+    each, so they are spread over every core explicitly: adaptive execution
+    would otherwise merge such a small shuffle into a single task.
     """
-    work_dir(df.sparkSession)
-    names = df.select(col).distinct()
-    mapped = stages(names, col, out).checkpoint(eager=True)
+    spark = df.sparkSession
+    names = df.select(col).distinct().repartition(spark.sparkContext.defaultParallelism)
+    path = new_run_path(spark, "name_map")
+    stages(names, col, out).write.mode("errorifexists").parquet(path)
+    mapped = spark.read.parquet(path)
     return df.join(mapped, df[col].eqNullSafe(mapped[col]), "left").drop(mapped[col])
 
 

@@ -23,7 +23,7 @@ from pensionlake.operators.lookups import code_map, lookup, map_codes, with_expa
 from pensionlake.operators.resolve import resolve_companies
 from pensionlake.operators.transforms import (default_plan_code, name_from_plan_expr, portfolio_code_expr)
 from pensionlake.sources.drops import chosen_paths, select_files
-from pensionlake.sources.tables import read_table
+from pensionlake.sources.tables import read_table, spread
 
 DEFAULT_SALT = "fixture-salt"
 ASSET_MEASURES = ("opening_aum", "closing_aum", "contribution", "outflow_incl_benefits", "outflow",
@@ -42,7 +42,7 @@ GOLD_ASSET_COLUMNS = (
 def asset_rows_of_period(rows: DataFrame, manifest: DataFrame, period: str | None) -> DataFrame:
     """Rows of the chosen file versions (one period, or every period)."""
     files = chosen_paths(manifest if period is None else manifest.filter(F.col("period") == period))
-    return rows.join(files, "_file", "left_semi")
+    return spread(rows).join(files, "_file", "left_semi")
 
 
 def assets_pipeline(raw: DataFrame, code_maps: DataFrame, index: DataFrame, profiles: DataFrame,
@@ -115,7 +115,7 @@ def event_pipeline(raw: DataFrame, code_maps: DataFrame, index: DataFrame, profi
                    salt: str = DEFAULT_SALT, require_plan: bool = False) -> DataFrame:
     """Win or loss reports: expand short types, parse dates, map branches,
     resolve companies, fill plan codes from contracts and only then default them."""
-    df = with_expanded(raw, code_maps, "business_type", "business_type_full")
+    df = with_expanded(spread(raw), code_maps, "business_type", "business_type_full")
     df = with_expanded(df, code_maps, "plan_type", "plan_type_full")
     df = df.withColumns({
         "report_month": standardize_date("report_month"),

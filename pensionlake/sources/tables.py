@@ -23,3 +23,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in names}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work.
+
+    A scan is split by file and Parquet row group; one large file with a
+    single row group (or an unsplittable text or workbook file) reads as one
+    partition, and every regex of the cleaning would run in one task.  When
+    the scan has fewer partitions than the cluster has cores, rows are
+    redistributed round-robin; a scan that is already wide is returned
+    unchanged, so a large input never pays for an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
