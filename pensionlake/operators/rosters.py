@@ -95,8 +95,8 @@ def repair_branch_codes(facts: DataFrame, plan_branches: DataFrame, branch_names
     named = branch_names.select(F.col("branch_code").alias("__named")).distinct()
     plan_branch = (plan_branches.select("plan_code", F.col("branch_code").alias("__plan_branch"))
                    .join(named, F.col("__plan_branch") == F.col("__named"), "left_semi"))
-    eligible = ((F.col("plan_type") == single_plan) & (F.col("branch_code") == default_branch)
-                & (F.year("month") <= until_year))
+    eligible = F.coalesce((F.col("plan_type") == single_plan) & (F.col("branch_code") == default_branch)
+                          & (F.year("month") <= until_year), F.lit(False))
     out = facts.join(plan_branch, "plan_code", "left")
     fix = eligible & F.col("__plan_branch").isNotNull()
     return (out.withColumns({"original_branch_code": F.col("branch_code"), "repaired": fix,

@@ -14,6 +14,7 @@ from pensionlake.functions.text import clean_text, normalize_plan_code
 from pensionlake.operators import dimensions, loads, rosters
 from pensionlake.operators.facts import typed_asset_rows
 from pensionlake.operators.history import OPEN_END
+from pensionlake.plans import duck as _d
 from pensionlake.plans import feeds
 from pensionlake.plans.feed_jobs import validated_assets
 from pensionlake.sources.drops import chosen_paths
@@ -118,5 +119,71 @@ def repair_branch_codes(spark: SparkSession, root: str, until_year: int = BRANCH
 def metric_scaffold(spark: SparkSession, root: str) -> DataFrame:
     """Zero grid of metric x product line x branch for every delivered month."""
     periods = (read_table(spark, root, "drop_files").filter(F.col("period").isNotNull())
-               .select(F.to_date(F.concat("period", F.lit("01")), "yyyyMMdd").alias("month")))
+               .select(F.try_to_date(F.concat("period", F.lit("01")), "yyyyMMdd").alias("month")))
     return rosters.metric_scaffold(periods.filter(F.col("month").isNotNull()), read_table(spark, root, "code_maps"))
+
+
+# Reference queries (DuckDB).
+def _latest(kind: str, key: str) -> str:
+    return (f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY updated_at DESC NULLS LAST, "
+            f"record_id DESC) AS rn FROM plan_registry WHERE kind = '{kind}') WHERE rn = 1)")
+
+
+def _clean_text(x: str) -> str:
+    return _d.strip(f"replace({x}, '　', ' ')")
+
+
+METRIC_SCAFFOLD_SQL = (
+    "WITH m AS (SELECT DISTINCT TRY_CAST(try_strptime(period || '01', '%Y%m%d') AS DATE) AS month FROM drop_files "
+    "WHERE period IS NOT NULL), "
+    "mt AS (SELECT unnest(" + "[" + ", ".join(f"'{x}'" for x in rosters.SCAFFOLD_METRICS) + "]) AS metric), "
+    "pl AS (SELECT DISTINCT key AS product_line_code FROM code_maps WHERE map_name = 'product_line' "
+    "AND key IS NOT NULL), "
+    "br AS (SELECT DISTINCT value AS branch_code FROM code_maps WHERE map_name = 'branch' AND value IS NOT NULL) "
+    "SELECT month, metric, product_line_code, branch_code, 0::DECIMAL(18,4) AS value "
+    "FROM m, mt, pl, br WHERE month IS NOT NULL")
+
+ACTIVE_PLAN_ROSTER_SQL = (
+    f"WITH plans AS {_latest('plan', 'plan_code')}, "
+    f"f AS (SELECT {_d.plan_code_norm('plan_code')} AS plan_code, {_clean_text('business_type')} AS business_type, "
+    f"{_d.date_shapes('month')} AS month, {_d.amount('opening_aum')} AS opening_aum FROM asset_rows "
+    f"WHERE _file IN {_d.chosen_paths()}), "
+    f"q AS (SELECT plan_code, string_agg(DISTINCT {_d.nullif_blank('business_type')}, '+' "
+    f"ORDER BY {_d.nullif_blank('business_type')}) AS qualification FROM f GROUP BY plan_code), "
+    f"t AS (SELECT plan_code, sum(opening_aum) AS opening_aum FROM f WHERE month = DATE '{ROSTER_MONTH}' "
+    f"AND business_type = '{ROSTER_BUSINESS}' GROUP BY plan_code) "
+    "SELECT p.plan_code, p.plan_name, p.plan_type, q.qualification, "
+    f"DATE '{ROSTER_MONTH}' AS month, '{ROSTER_BUSINESS}' AS business_type, t.opening_aum "
+    "FROM plans p JOIN t ON t.plan_code = p.plan_code LEFT JOIN q ON q.plan_code = p.plan_code "
+    f"WHERE (q.qualification IS NULL OR contains(q.qualification, '{ROSTER_BUSINESS}')) AND t.opening_aum > 0")
+
+NEW_ROSTER_MEMBERS_SQL = (
+    f"WITH plans AS {_latest('plan', 'plan_code')}, ports AS {_latest('portfolio', 'portfolio_code')}, "
+    "roster AS (SELECT DISTINCT " + _d.strip("plan_code") + " AS plan_code FROM contract_history "
+    "WHERE valid_to = DATE '9999-12-31'), "
+    "wins AS (SELECT DISTINCT " + _d.strip(_d.plan_code_norm("plan_code")) + " AS plan_code FROM award_rows) "
+    "SELECT 'won_plan' AS member_kind, p.plan_code, p.plan_name, p.plan_type, NULL::VARCHAR AS portfolio_code, "
+    "NULL::VARCHAR AS portfolio_name, NULL::DATE AS opened_on, '新增' AS remark "
+    "FROM wins w JOIN plans p ON p.plan_code = w.plan_code "
+    "WHERE w.plan_code IS NOT NULL AND w.plan_code <> '' AND w.plan_code NOT IN ('AN001', 'AN002') "
+    "AND NOT EXISTS (SELECT 1 FROM roster r WHERE r.plan_code = w.plan_code) "
+    "UNION ALL "
+    "SELECT 'new_portfolio', o.plan_code, p.plan_name, p.plan_type, o.portfolio_code, o.portfolio_name, o.opened_on, "
+    "'新增' FROM ports o LEFT JOIN plans p ON p.plan_code = o.plan_code "
+    f"WHERE o.opened_on >= DATE '{ROSTER_SINCE}' AND NOT EXISTS (SELECT 1 FROM roster r WHERE r.plan_code = o.plan_code)")
+
+_FIX = ("COALESCE(f.plan_type = '单一计划' AND f.branch_code = 'G00' "
+        f"AND year(f.month) <= {BRANCH_REPAIR_UNTIL}, false) AND pb.pbranch IS NOT NULL")
+REPAIR_BRANCH_CODES_SQL = (
+    f"WITH plans AS {_latest('plan', 'plan_code')}, "
+    "pb AS (SELECT plan_code, branch_code AS pbranch FROM plans WHERE branch_code IN "
+    "(SELECT value FROM code_maps WHERE map_name = 'branch')), "
+    "f AS (SELECT a.row_id, " + _d.date_shapes("a.month") + " AS month, "
+    + _d.plan_default(f"COALESCE(pf.value, {_d.plan_code_norm('a.plan_code')})", "a.plan_type") + " AS plan_code, "
+    + _clean_text("a.plan_type") + " AS plan_type, COALESCE(br.value, 'G00') AS branch_code FROM asset_rows a "
+    f"LEFT JOIN {_d.code_map('plan_fix')} pf ON pf.key = {_d.plan_code_norm('a.plan_code')} "
+    f"LEFT JOIN {_d.code_map('branch')} br ON br.key = {_d.strip('a.branch')} "
+    f"WHERE a._file IN {_d.chosen_paths()}) "
+    "SELECT f.row_id, f.month, f.plan_code, f.plan_type, f.branch_code AS original_branch_code, "
+    f"CASE WHEN {_FIX} THEN pb.pbranch ELSE f.branch_code END AS branch_code, {_FIX} AS repaired "
+    "FROM f LEFT JOIN pb ON pb.plan_code = f.plan_code")
