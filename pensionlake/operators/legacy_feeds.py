@@ -163,7 +163,8 @@ PAYMENT_SPECS = {
         dates=("缴费期间(起)", "缴费期间(止)", "到账日期", "交易日期", "申请日期"),
         branch="机构名称", numbers=("缴费金额",), name="企业名称", ids="by_name"),
     "health_cover": LegacyFeedSpec(
-        "health_cover", renames={"机构": "机构名称", "项目名称": "项目简称", "保单号/客户名称": "保单号", "um号": "UM号"},
+        "health_cover", renames={"机构": "机构名称", "项目名称": "项目简称", "保单号/客户名称": "保单号", "um号": "UM号",
+                                 "最终业绩": "考核业绩"},
         dates=("承保时间", "生效时间", "缴费确认时间"), branch="机构名称", name="客户名称", ids="by_name",
         drop=("所属渠道", "战区", "中心", "渠道", "缴费年", "缴费月", "新/续保", "折算后业绩")),
     "group_award": LegacyFeedSpec(
