@@ -1,7 +1,7 @@
 """Dimension backfill: derive reference rows from facts and load the missing ones.
 
 Facts often name plans, portfolios, product lines, branches and customers
-that the reference tables do not know yet.  Each dimension is derived with
+that the registry and code tables do not know yet.  Each dimension is derived with
 one ``groupBy().agg()`` over the facts (partial aggregation on the map
 side, so a plan holding a tenth of the rows costs no more than any other),
 then merged with its stored rows by one full outer join on the key.
@@ -114,7 +114,7 @@ def derive_candidates(facts: DataFrame, spec: DimensionSpec, tag_label: str) ->
 def stored_dimension(df: DataFrame, dimension: str, key: str, attrs: Mapping[str, str]) -> DataFrame:
     """Authoritative rows of one dimension from a reference table.
 
-    ``attrs`` maps layout attributes to the reference table's columns.
+    ``attrs`` maps layout attributes to the source table's columns.
     """
     renamed = df.select(F.col(key).alias("key"), *[F.col(src).alias(dst) for dst, src in attrs.items()])
     return _long(renamed.filter(nonblank("key").isNotNull()), dimension)
