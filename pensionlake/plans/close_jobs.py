@@ -51,9 +51,14 @@ def _count(df: DataFrame, step: str, table: str) -> DataFrame:
 
 
 def monthly_close(spark: SparkSession, root: str, period: str = DEFAULT_CLOSE_PERIOD,
-                  closed_at: dt.datetime | None = None) -> DataFrame:
+                  closed_at: dt.datetime | None = None, stored_facts: DataFrame | None = None) -> DataFrame:
     """Close ``period`` (YYYYMM): ingest, clean, resolve, validate, backfill,
-    load, sync contracts, initialise the year in January, refresh snapshots."""
+    load, sync contracts, initialise the year in January, refresh snapshots.
+
+    ``stored_facts`` is the asset fact table as stored before the close (gold
+    columns); only the period's files are then processed.  Without it the
+    stored table is first built from every other delivered month.
+    """
     closed_at = closed_at or dt.datetime.combine(AS_OF, dt.time())
     month_text = f"{period[:4]}-{period[4:]}"
     manifest = read_table(spark, root, "drop_files")
@@ -62,13 +67,13 @@ def monthly_close(spark: SparkSession, root: str, period: str = DEFAULT_CLOSE_PE
     # 1. Ingest and validate.  Facts of earlier deliveries form the stored
     #    table; the period's chosen files are the batch.
     asset_rows = read_table(spark, root, "asset_rows")
-    all_files = chosen_paths(manifest)
     period_files = _period_files(manifest, period)
-    stored_raw = asset_rows.join(all_files, "_file", "left_semi").join(period_files, "_file", "left_anti")
+    if stored_facts is None:
+        stored_raw = asset_rows.join(chosen_paths(manifest), "_file", "left_semi").join(period_files, "_file", "left_anti")
+        stored_facts = loads.write_version(
+            spark, feeds.gold_assets(feeds.assets_pipeline(stored_raw, code_maps, index, profiles, as_of=AS_OF)),
+            "asset_facts", partition_by=("month",))
     batch_raw = asset_rows.join(period_files, "_file", "left_semi")
-    stored_facts = loads.write_version(
-        spark, feeds.gold_assets(feeds.assets_pipeline(stored_raw, code_maps, index, profiles, as_of=AS_OF)),
-        "asset_facts", partition_by=("month",))
     batch_valid = loads.write_version(
         spark, feeds.assets_pipeline(batch_raw, code_maps, index, profiles, as_of=AS_OF), "asset_batch")
     rejects = export_reject_rows(spark, batch_valid, ASSETS_DOMAIN)
@@ -82,8 +87,8 @@ def monthly_close(spark: SparkSession, root: str, period: str = DEFAULT_CLOSE_PE
     contracts_raw = read_table(spark, root, "contract_history")
     events = {}
     for table, date_col, extra in (("award_rows", "award_date", ()), ("loss_rows", "loss_date", ("assessment_tag",))):
-        validated = feeds.event_pipeline(read_table(spark, root, table), code_maps, index, profiles,
-                                         contracts_raw, date_col, extra)
+        raw = read_table(spark, root, table).join(period_files, "_file", "left_semi")
+        validated = feeds.event_pipeline(raw, code_maps, index, profiles, contracts_raw, date_col, extra)
         valid, _ = quality.split_valid(validated)
         events[table] = loads.write_version(spark, valid.drop("_errors"), table.replace("_rows", "_facts"))
 
