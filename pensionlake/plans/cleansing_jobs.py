@@ -15,7 +15,7 @@ from pensionlake.functions.dates import DEFAULT_YEARS, standardize_date
 from pensionlake.functions.hashing import legacy_hash_code, temp_company_id
 from pensionlake.operators import cleansing, lookups, profiles, transforms
 from pensionlake.plans import duck as _d
-from pensionlake.sources.tables import read_table
+from pensionlake.sources.tables import read_table, spread
 
 DEFAULT_SALT = "fixture-salt"
 
@@ -132,7 +132,7 @@ def assign_hash_codes(spark: SparkSession, root: str, is_branch: bool = False) -
 def cleanse_table(spark: SparkSession, root: str) -> DataFrame:
     """The assets feed through its configured rule chains, with per-row
     counts of cleansed and failed fields."""
-    rows = read_table(spark, root, "asset_rows")
+    rows = spread(read_table(spark, root, "asset_rows"))
     amounts = [c for c, chain in cleansing.ASSET_RULES.items() if "clean_comma_separated_number" in chain]
     out = cleansing.cleanse_table(rows, cleansing.ASSET_RULES, numeric=amounts)
     return out.select("row_id", *cleansing.ASSET_RULES, "_cleansing_status", "_failed_fields",

@@ -13,7 +13,7 @@ from pensionlake.operators.facts import clean_asset_facts
 from pensionlake.operators.history import OPEN_END
 from pensionlake.plans import duck as _d
 from pensionlake.plans.load_jobs import version_folder
-from pensionlake.sources.tables import FEED_TABLES, read_table
+from pensionlake.sources.tables import FEED_TABLES, read_table, spread
 
 KEY = quality.ASSETS_BUSINESS_KEY
 FRESHNESS_AS_OF = dt.datetime(2026, 2, 1)
@@ -84,7 +84,7 @@ def status_distribution(spark: SparkSession, root: str) -> DataFrame:
 def validate_bronze(spark: SparkSession, root: str, threshold: float = quality.BRONZE_THRESHOLD,
                     enforce: bool = False) -> DataFrame:
     """Bronze report on the assets feed; with ``enforce`` a failing report stops the run."""
-    report = quality.validate_bronze(read_table(spark, root, "asset_rows"), ["month"],
+    report = quality.validate_bronze(spread(read_table(spark, root, "asset_rows")), ["month"],
                                      ["opening_aum", "closing_aum"], ["customer_name", "plan_code"], threshold)
     if enforce:
         quality.enforce_bronze(report)
