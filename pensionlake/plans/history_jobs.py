@@ -90,8 +90,9 @@ def contract_names(facts: DataFrame, code_maps: DataFrame) -> DataFrame:
             .join(lines, "product_line_code", "left"))
 
 
-def synced_contracts(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    facts = _facts_named(spark, root)
+def synced_contracts(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
+                     facts: DataFrame | None = None) -> DataFrame:
+    facts = facts if facts is not None else _facts_named(spark, root)
     state = history.contract_state(facts, period)
     names = contract_names(facts, read_table(spark, root, "code_maps"))
     return history.sync_contracts(read_table(spark, root, "contract_history"), state, period, names)
@@ -112,8 +113,9 @@ def annual_cutover(spark: SparkSession, root: str, year: int = 2026) -> DataFram
 
 def product_line_snapshot(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Month-end status per company and product line, upserted into the snapshot table."""
-    contracts = synced_contracts(spark, root, period)
-    snap = history.snapshot_product_line(contracts, _facts(spark, root), read_table(spark, root, "award_rows"),
+    facts = _facts_named(spark, root)
+    contracts = synced_contracts(spark, root, period, facts)
+    snap = history.snapshot_product_line(contracts, facts, read_table(spark, root, "award_rows"),
                                          read_table(spark, root, "loss_rows"),
                                          read_table(spark, root, "code_maps"), period)
     return snap
@@ -121,8 +123,9 @@ def product_line_snapshot(spark: SparkSession, root: str, period: str = DEFAULT_
 
 def plan_snapshot(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Month-end status per contract in force."""
-    contracts = synced_contracts(spark, root, period)
-    return history.snapshot_plan(contracts, _facts(spark, root), read_table(spark, root, "loss_rows"), period)
+    facts = _facts_named(spark, root)
+    contracts = synced_contracts(spark, root, period, facts)
+    return history.snapshot_plan(contracts, facts, read_table(spark, root, "loss_rows"), period)
 
 
 def star_schema(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
