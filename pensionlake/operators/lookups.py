@@ -57,3 +57,22 @@ def product_line_of_event(df: DataFrame, code_maps: DataFrame,
     """Product line of a win/loss row: expand the short type, then map it."""
     df = with_expanded(df, code_maps, business_col, "__bt_full")
     return lookup(df, code_map(code_maps, "business_type"), F.col("__bt_full"), out).drop("__bt_full")
+
+
+def join_tables(primary: DataFrame, details: list[tuple[DataFrame, list[str]]],
+                prefix_clashes: bool = True) -> DataFrame:
+    """Left equi-join a primary table with each detail table on its keys.
+
+    Detail columns whose names clash with columns already present get the
+    detail's position as a prefix (``d1_name``) instead of silently
+    shadowing them.  A detail key that repeats multiplies its primary rows,
+    as a left join does; reduce the detail first when one row per key is
+    wanted.
+    """
+    out = primary
+    for i, (detail, keys) in enumerate(details, start=1):
+        renamed = detail.select(*keys, *[
+            F.col(c).alias(f"d{i}_{c}" if prefix_clashes and c in out.columns else c)
+            for c in detail.columns if c not in keys])
+        out = out.join(renamed, keys, "left")
+    return out

@@ -196,3 +196,13 @@ def test_classify_id_changes(spark):
     got = {r.row_id: r.classification for r in quality.classify_id_changes(left, right, ["row_id"]).collect()}
     assert got == {1: "upgrade", 2: "regression", 3: "source_difference", 4: "needs_review", 6: "upgrade",
                    8: "needs_review"}
+
+
+def test_join_tables_left_joins_details_without_shadowing(spark):
+    from pensionlake.operators.lookups import join_tables
+    primary = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id long, name string")
+    d1 = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z")], "id long, name string")
+    d2 = spark.createDataFrame([(2, 20)], "id long, size int")
+    rows = sorted(join_tables(primary, [(d1, ["id"]), (d2, ["id"])]).collect(), key=lambda r: (r.id, r.d1_name or ""))
+    assert [(r.id, r.name, r.d1_name, r.size) for r in rows] == [
+        (1, "a", "x", None), (1, "a", "y", None), (2, "b", "z", 20), (3, None, None, None)]
