@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pensionlake.functions.dates import standardize_date
 from pensionlake.operators import loads
 from pensionlake.plans import duck as _d
+from pensionlake.session import work_dir
 from pensionlake.sources.tables import read_table
 
 REGISTRY_KEY = ("kind", "plan_code", "portfolio_code")
@@ -129,20 +131,41 @@ def reference_changes(registry: DataFrame, mark: dt.datetime | None) -> tuple[Da
     return latest.select(*SYNC_COLUMNS), new_mark
 
 
-def reference_sync(spark: SparkSession, root: str, mark: dt.datetime | None = None) -> DataFrame:
-    """Plans and portfolios changed since the stored mark, stamped authoritative.
+MARK_TABLE = "reference_sync_marks"
 
-    The changes are upserted into the plan and portfolio dimensions (new
-    versions under the work folder); the new mark is stored only after both
-    writes succeed.
+
+def _mark_path(spark: SparkSession) -> str:
+    return f"{work_dir(spark)}/{MARK_TABLE}"
+
+
+def stored_mark(spark: SparkSession, source: str) -> dt.datetime | None:
+    """The newest sync mark stored for ``source``; None before its first sync."""
+    try:
+        marks = spark.read.parquet(_mark_path(spark))
+    except AnalysisException:
+        return None
+    return marks.filter(F.col("source") == source).agg(F.max("mark")).first()[0]
+
+
+def reference_sync(spark: SparkSession, root: str, mark: dt.datetime | None = None,
+                   incremental: bool = False) -> DataFrame:
+    """Plans and portfolios changed since a mark, stamped authoritative.
+
+    With ``incremental`` and no explicit ``mark`` the last mark stored for
+    this registry is used (everything is read on the first run).  The
+    changes are written as a new version under the work folder; the new
+    mark is appended to the mark table only after that write succeeds.
     """
+    if incremental and mark is None:
+        mark = stored_mark(spark, root)
     changes, new_mark = reference_changes(read_table(spark, root, "plan_registry"), mark)
     stamped = changes.select(
         *SYNC_COLUMNS, F.lit("authoritative").alias("source"), F.lit(False).alias("needs_review"),
         F.lit(new_mark).cast("timestamp").alias("new_mark"))
     written = loads.write_version(spark, stamped, "reference_sync", partition_by=("kind",))
-    marks = spark.createDataFrame([(new_mark,)], "mark timestamp")
-    loads.write_version(spark, marks, "reference_sync_mark")
+    if new_mark is not None:
+        spark.createDataFrame([(root, new_mark)], "source string, mark timestamp") \
+            .write.mode("append").parquet(_mark_path(spark))
     return written.select(*SYNC_COLUMNS, "source", "needs_review", "new_mark")
 
 

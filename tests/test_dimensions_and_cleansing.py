@@ -206,3 +206,15 @@ def test_join_tables_left_joins_details_without_shadowing(spark):
     rows = sorted(join_tables(primary, [(d1, ["id"]), (d2, ["id"])]).collect(), key=lambda r: (r.id, r.d1_name or ""))
     assert [(r.id, r.name, r.d1_name, r.size) for r in rows] == [
         (1, "a", "x", None), (1, "a", "y", None), (2, "b", "z", 20), (3, None, None, None)]
+
+
+def test_incremental_reference_sync_resumes_from_the_stored_mark(spark, small):
+    from pensionlake.plans import load_jobs
+    first = load_jobs.reference_sync(spark, small, incremental=True).collect()
+    mark = load_jobs.stored_mark(spark, small)
+    assert mark is not None and mark == max(r.updated_at for r in first if r.updated_at is not None)
+    second = load_jobs.reference_sync(spark, small, incremental=True).collect()
+    assert 0 < len(second) <= len(first)
+    assert all(r.updated_at is not None and r.updated_at >= mark for r in second)
+    full = load_jobs.reference_sync(spark, small).count()
+    assert full == len(first)
