@@ -109,10 +109,12 @@ def resolve_registry(unresolved: DataFrame, registry: DataFrame, budget: int) ->
 def resolve_companies(rows: DataFrame, code_maps: DataFrame, index: DataFrame, profiles: DataFrame,
                       salt: str, budget: int = 1000, plan_col: str = "plan_code",
                       name_col: str = "customer_name", id_col: str = "company_code",
-                      order_col: str = "row_id") -> DataFrame:
+                      order_col: str = "row_id", registry: DataFrame | None = None) -> DataFrame:
     """The full cascade: overrides, index, valid id on the row, registry, temporary id.
 
     Adds company_id, resolved_by, normalized_name and decision_path.
+    ``registry`` is :func:`registry_matches` of ``profiles`` when already
+    built (a job resolving several feeds builds it once).
     """
     df = resolve_overrides(rows, code_maps, plan_col, name_col)
     df = normalize_names(df, name_col, "normalized_name")
@@ -125,7 +127,7 @@ def resolve_companies(rows: DataFrame, code_maps: DataFrame, index: DataFrame, p
     own = F.when(valid_company_id(id_col), F.upper(strip_ws(id_col)))
     before_registry = F.coalesce(F.col("override_id"), F.col("index_id"), own)
     pending = df.filter(before_registry.isNull()).select("__k_name", F.col(order_col).alias("__first"))
-    reg = resolve_registry(pending, registry_matches(profiles), budget)
+    reg = resolve_registry(pending, registry if registry is not None else registry_matches(profiles), budget)
     df = df.join(reg, "__k_name", "left")
     registry_id = F.when(before_registry.isNull(), F.col("registry_id"))
     temp = temp_company_id(F.nullif(F.col("normalized_name"), F.lit("")), salt)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pensionlake.functions.text import is_blank
-from pensionlake.operators import dimensions, history, loads, quality
+from pensionlake.operators import dimensions, history, loads, quality, resolve
 from pensionlake.plans import feeds
 from pensionlake.plans.dimension_jobs import ASSETS_DOMAIN, stored_dimensions
 from pensionlake.plans.feed_jobs import AS_OF, _refs, export_reject_rows
@@ -63,6 +63,8 @@ def monthly_close(spark: SparkSession, root: str, period: str = DEFAULT_CLOSE_PE
     month_text = f"{period[:4]}-{period[4:]}"
     manifest = read_table(spark, root, "drop_files")
     code_maps, index, profiles = _refs(spark, root)
+    # Registry answers keyed by normalised name, built once for every feed.
+    registry = loads.write_version(spark, resolve.registry_matches(profiles), "registry_matches")
 
     # 1. Ingest and validate.  Facts of earlier deliveries form the stored
     #    table; the period's chosen files are the batch.
@@ -71,24 +73,27 @@ def monthly_close(spark: SparkSession, root: str, period: str = DEFAULT_CLOSE_PE
     if stored_facts is None:
         stored_raw = asset_rows.join(chosen_paths(manifest), "_file", "left_semi").join(period_files, "_file", "left_anti")
         stored_facts = loads.write_version(
-            spark, feeds.gold_assets(feeds.assets_pipeline(stored_raw, code_maps, index, profiles, as_of=AS_OF)),
+            spark, feeds.gold_assets(feeds.assets_pipeline(stored_raw, code_maps, index, profiles, as_of=AS_OF,
+                                                        registry=registry)),
             "asset_facts", partition_by=("month",))
     batch_raw = asset_rows.join(period_files, "_file", "left_semi")
     batch_valid = loads.write_version(
-        spark, feeds.assets_pipeline(batch_raw, code_maps, index, profiles, as_of=AS_OF), "asset_batch")
+        spark, feeds.assets_pipeline(batch_raw, code_maps, index, profiles, as_of=AS_OF, registry=registry),
+        "asset_batch")
     rejects = export_reject_rows(spark, batch_valid, ASSETS_DOMAIN)
     batch_facts = feeds.gold_assets(batch_valid)
 
     income_raw = read_table(spark, root, "income_rows").join(period_files, "_file", "left_semi")
     income = loads.write_version(
-        spark, feeds.income_facts(feeds.income_pipeline(income_raw, code_maps, index, profiles)),
+        spark, feeds.income_facts(feeds.income_pipeline(income_raw, code_maps, index, profiles, registry=registry)),
         "income_facts", partition_by=("month",))
 
     contracts_raw = read_table(spark, root, "contract_history")
     events = {}
     for table, date_col, extra in (("award_rows", "award_date", ()), ("loss_rows", "loss_date", ("assessment_tag",))):
         raw = read_table(spark, root, table).join(period_files, "_file", "left_semi")
-        validated = feeds.event_pipeline(raw, code_maps, index, profiles, contracts_raw, date_col, extra)
+        validated = feeds.event_pipeline(raw, code_maps, index, profiles, contracts_raw, date_col, extra,
+                                         registry=registry)
         valid, _ = quality.split_valid(validated)
         events[table] = loads.write_version(spark, valid.drop("_errors"), table.replace("_rows", "_facts"))
 

@@ -46,7 +46,8 @@ def asset_rows_of_period(rows: DataFrame, manifest: DataFrame, period: str | Non
 
 
 def assets_pipeline(raw: DataFrame, code_maps: DataFrame, index: DataFrame, profiles: DataFrame,
-                    salt: str = DEFAULT_SALT, as_of: dt.date | None = None) -> DataFrame:
+                    salt: str = DEFAULT_SALT, as_of: dt.date | None = None,
+                    registry: DataFrame | None = None) -> DataFrame:
     """Clean, resolve and check asset rows; adds ``_errors`` (empty when valid)."""
     df = raw.withColumn("account_name", F.col("customer_name"))
     df = default_plan_code(df, code_maps)
@@ -58,7 +59,7 @@ def assets_pipeline(raw: DataFrame, code_maps: DataFrame, index: DataFrame, prof
     df = df.withColumn("annualized_return", normalize_rate("period_return"))
     df = df.withColumns({c: clean_text(c) for c in ("business_type", "plan_type", "plan_name", "portfolio_type",
                                                     "portfolio_name", "customer_name")})
-    df = resolve_companies(df, code_maps, index, profiles, salt, id_col="company_code")
+    df = resolve_companies(df, code_maps, index, profiles, salt, id_col="company_code", registry=registry)
     today = as_of or dt.date.today()
     rules = {
         "month_required": F.col("month").isNotNull(),
@@ -79,7 +80,7 @@ def gold_assets(validated: DataFrame) -> DataFrame:
 
 
 def income_pipeline(raw: DataFrame, code_maps: DataFrame, index: DataFrame, profiles: DataFrame,
-                    salt: str = DEFAULT_SALT) -> DataFrame:
+                    salt: str = DEFAULT_SALT, registry: DataFrame | None = None) -> DataFrame:
     """Income rows: plan code upper-cased, name from the plan name when missing,
     blank fees as 0, company resolved without trusting an id on the row."""
     df = raw.withColumn("plan_code", F.upper(strip_ws("plan_code")))
@@ -93,7 +94,7 @@ def income_pipeline(raw: DataFrame, code_maps: DataFrame, index: DataFrame, prof
         df = df.withColumn(f"__fail_{m}", failed).withColumn(m, F.coalesce(value, zero))
         fee_errors.append(F.when(F.col(f"__fail_{m}"), F.lit(f"{m}_not_a_number")))
     df = df.withColumn("__ignored_id", F.lit(None).cast("string"))
-    df = resolve_companies(df, code_maps, index, profiles, salt, id_col="__ignored_id")
+    df = resolve_companies(df, code_maps, index, profiles, salt, id_col="__ignored_id", registry=registry)
     rules = {"month_required": F.col("month").isNotNull(), "plan_required": ~is_blank("plan_code")}
     out = quality.validate_rows(df, rules)
     out = out.withColumn("_errors", F.concat("_errors", F.filter(F.array(*fee_errors), lambda x: x.isNotNull())))
@@ -112,7 +113,8 @@ def income_facts(validated: DataFrame) -> DataFrame:
 
 def event_pipeline(raw: DataFrame, code_maps: DataFrame, index: DataFrame, profiles: DataFrame,
                    contracts: DataFrame, date_col: str, extra_cols: tuple[str, ...],
-                   salt: str = DEFAULT_SALT, require_plan: bool = False) -> DataFrame:
+                   salt: str = DEFAULT_SALT, require_plan: bool = False,
+                   registry: DataFrame | None = None) -> DataFrame:
     """Win or loss reports: expand short types, parse dates, map branches,
     resolve companies, fill plan codes from contracts and only then default them."""
     df = with_expanded(spread(raw), code_maps, "business_type", "business_type_full")
@@ -127,7 +129,7 @@ def event_pipeline(raw: DataFrame, code_maps: DataFrame, index: DataFrame, profi
     df = lookup(df, code_map(code_maps, "branch"), strip_ws("branch"), "branch_code", default="G00")
     df = lookup(df, code_map(code_maps, "business_type"), F.col("business_type_full"), "product_line_code")
     df = resolve_companies(df.withColumnRenamed("company_id", "given_company_id"), code_maps, index, profiles,
-                           salt, name_col="customer_name", id_col="given_company_id")
+                           salt, name_col="customer_name", id_col="given_company_id", registry=registry)
     df = fill_plan_from_contracts(df, contracts, code_maps)
     df = df.withColumn("plan_code", F.when(is_blank("plan_code"), F.lit(None)).otherwise(normalize_plan_code("plan_code")))
     pt = F.col("plan_type_full")
