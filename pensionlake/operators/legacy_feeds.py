@@ -67,8 +67,19 @@ class LegacyRefs:
 
 
 def clean_headers(df: DataFrame) -> DataFrame:
-    """Strip header names, drop line breaks, tabs and a '（元）' unit note."""
-    return df.toDF(*[re.sub(r"[\n\t]", "", c.replace("（元）", "")).strip() for c in df.columns])
+    """Strip header names, drop line breaks, tabs and a '（元）' unit note;
+    names that then repeat get ``_1``, ``_2`` ... in order."""
+    seen: dict[str, int] = {}
+    names = []
+    for c in df.columns:
+        name = re.sub(r"[\n\t]", "", c.replace("（元）", "")).strip()
+        if name in seen:
+            seen[name] += 1
+            name = f"{name}_{seen[name]}"
+        else:
+            seen[name] = 0
+        names.append(name)
+    return df.toDF(*names)
 
 
 def _one_per_key(df: DataFrame, key: str, value: str) -> DataFrame:

@@ -66,3 +66,9 @@ def test_fill_down_required_portfolio_plan_and_drops(spark):
     assert got == {("f", 2): ("0001", "组合一", Decimal(10), "P1"), ("f", 3): ("0001", "组合一", Decimal(10), "P1"),
                    ("f", 5): ("0001", "组合一", Decimal(10), "P1"), ("g", 2): (None, None, None, None)}
     assert "渠道" not in rows[0].asDict() and "Unnamed_9" not in rows[0].asDict()
+
+
+def test_clean_headers_numbers_repeats(spark):
+    from pensionlake.operators.legacy_feeds import clean_headers
+    df = spark.createDataFrame([("a", "b", "c", "d")]).toDF("名称", "名称\n", "金额（元）", "名称 ")
+    assert clean_headers(df).columns == ["名称", "名称_1", "金额", "名称_2"]
