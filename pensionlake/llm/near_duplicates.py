@@ -7,10 +7,10 @@ a number that follows from their sizes.  The join uses that three times:
 1. *Which sets can have a partner?*  The hash universe is split into segments,
    as many as the size band of a set asks for.  If fewer members differ than
    there are segments, some segment is equal; so each set sends hashes of its
-   most telling segments, one more than may differ.  Small sets have too few
+   most telling segments, some more than may differ, and needs so many in common.  Small sets have too few
    members for that.  They use half as many segments and also send each segment
-   with one member left out.  Sets that share no hash with another have
-   no partner.  Nearly all texts end here.
+   with one member left out.  Sets with too few hashes in common
+   with others have no partner.  Nearly all texts end here.
 2. *Which pairs?*  Among the remaining sets the rarest members come first, and
    only as many as must hold a common one are looked at.  Every member's most
    central set is compared with the others.  Then only sets that are still in
@@ -35,6 +35,8 @@ WORDS = 5
 #: Sets below this size use segments with one member left out.
 SMALL = 16
 FLUSH = 1_000_000
+#: Signals given to a set that must be looked at in any case: as many as any set needs.
+ALWAYS = 64
 #: Rows of ids up to which a list is sent to every executor (8 bytes each).
 BROADCAST_ROWS = 2_000_000
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63,
@@ -73,24 +75,38 @@ def shingle_set(text: bytes) -> np.ndarray:
     count = len(words) - width + 1
     total = np.zeros(count, np.uint64)
     for place in range(width):
-        total += _mixed(hashes[place : place + count] + steps[place]) * steps[place]
-    return np.unique(_mixed(total))
+        total += hashes[place : place + count] * steps[place]
+    total = np.sort(_mixed(total))
+    return total[np.concatenate([[True], total[1:] != total[:-1]])]
 
 
 def _set_key(members: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(members.tobytes()))))
 
 
-def segment_hashes(members: np.ndarray) -> tuple[np.ndarray, bool]:
-    """Hashes that two similar sets can't both lack; True if they don't suffice for this set."""
-    size = len(members)
+def _bands(size: int) -> list[tuple[int, int]]:
+    """Size bands in which a set may have a partner, and how many members they may differ in."""
     band = size.bit_length() - 1
-    largest = (2 << band) - 1
-    found, short = _of_band(members, band, (size + min(4 * size // 3, largest)) // 7)
-    if band and 3 * size < 4 << band:  # a partner may be in the band below
-        more, too = _of_band(members, band - 1, (size + (1 << band) - 1) // 7)
-        found, short = np.concatenate([found, more]), short or too
-    return found, short
+    found = [(band, (size + min(4 * size // 3, (2 << band) - 1)) // 7)]
+    if band and 3 * size < 4 << band:
+        found.append((band - 1, (size + (1 << band) - 1) // 7))
+    return found
+
+
+def _least_common(band: int, differ: int) -> int:
+    """Hashes that a set has in common with any similar one of this band."""
+    return 1 if 1 << band < SMALL else 1 + differ // 4
+
+
+def least_signals(size: int) -> int:
+    """Common hashes below which a set of this size has no partner."""
+    return min((_least_common(*band) for band in _bands(size)), default=0) if size else 0
+
+
+def segment_hashes(members: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Hashes of which similar sets share ``least_signals``; True if this set has too few of them."""
+    found, short = zip(*(_of_band(members, *band) for band in _bands(len(members))))
+    return np.concatenate(found), any(short)
 
 
 def _of_band(members: np.ndarray, band: int, differ: int) -> tuple[np.ndarray, bool]:
@@ -106,9 +122,10 @@ def _of_band(members: np.ndarray, band: int, differ: int) -> tuple[np.ndarray, b
     if small:
         less = _mixed(np.repeat(sums, sizes) - members * _STEPS[7] + salt)
         return np.concatenate([whole, less]), bool(len(starts) < segments or sizes.min() < 2)
-    if len(starts) <= differ:
+    sent = differ + _least_common(band, differ)
+    if len(starts) < sent:
         return whole, True
-    return whole[np.lexsort((whole, -sizes))[: differ + 1]], False
+    return whole[np.lexsort((whole, -sizes))[:sent]], False
 
 
 def _signals(docs: DataFrame, text: str, buckets: int) -> DataFrame:
@@ -123,7 +140,7 @@ def _signals(docs: DataFrame, text: str, buckets: int) -> DataFrame:
         order = np.argsort(all_hashes, kind="stable")
         all_hashes, owners = all_hashes[order], owners[order]
         first, shared = _shared(all_hashes, owners)
-        marked = np.unique(np.concatenate([shared, np.array(live, np.int64)]))
+        marked = np.sort(np.concatenate([shared, np.repeat(np.array(live, np.int64), ALWAYS)]))
         all_hashes, owners = all_hashes[first], owners[first]
         edges = np.searchsorted((all_hashes >> shift).astype(np.int64), np.arange(buckets + 1))
         low = all_hashes.astype("<u4")  # with the bucket's bits enough: a chance match only costs a later look
@@ -170,7 +187,10 @@ def _shared(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def sets_with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``set_key`` of every set that may have a similar one; others have none for certain."""
+    """``set_key`` and ``signals`` of every set that shares segment hashes with others.
+
+    A set with fewer than ``least_signals`` has no similar one for certain.
+    """
     buckets = 1 << max(3, (4 * docs.rdd.getNumPartitions()).bit_length())
 
     def find(table: pa.Table) -> pa.Table:
@@ -180,27 +200,30 @@ def sets_with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
         hashes, owners = whole("hashes", "<u4"), whole("owners", "<i8")
         order = np.argsort(hashes, kind="stable")
         _, shared = _shared(hashes[order], owners[order])
-        return pa.table({"set_key": np.unique(np.concatenate([shared, whole("live", "<i8")]))})
+        keys, signals = np.unique(np.concatenate([shared, whole("live", "<i8")]), return_counts=True)
+        return pa.table({"set_key": keys, "signals": signals})
 
-    return _signals(docs, text, buckets).groupBy("bucket").applyInArrow(find, "set_key long").distinct()
+    return (_signals(docs, text, buckets).groupBy("bucket").applyInArrow(find, "set_key long, signals long")
+            .groupBy("set_key").agg(F.sum("signals").alias("signals")))
 
 
 def _measured(docs: DataFrame, id_col: str, text: str, members: bool) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` (null: empty set), and the members if asked for."""
+    """``doc_id``, ``n_shingles``, ``set_key`` (null: empty set), the signals ``needed``, and the members if asked for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(value.as_py() or b"") for value in batch[1]]
             columns = [batch[0], pa.array([len(s) for s in sets], pa.int64()),
-                       pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())]
+                       pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
+                       pa.array([min(least_signals(len(s)), ALWAYS) for s in sets], pa.int64())]
             if members:
                 flat = np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64)
                 ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
                 columns.append(pa.ListArray.from_arrays(ends, flat))
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["doc_id", "n_shingles", "set_key", "members"][: 3 + members]
+    names = ["doc_id", "n_shingles", "set_key", "needed", "members"][: 4 + members]
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).cast("binary"))
-            .mapInArrow(run, "doc_id long, n_shingles long, set_key long" + ", members array<long>" * members))
+            .mapInArrow(run, "doc_id long, n_shingles long, set_key long, needed long" + ", members array<long>" * members))
 
 
 def _small_side(frame: DataFrame) -> DataFrame:
@@ -274,11 +297,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "
     """
     rows = stored(_measured(docs, id_col, text, members=False), "shingle-counts")
     live = stored(sets_with_candidates(docs, text), "sets-with-candidates")
-    chosen = stored(rows.join(_small_side(live), "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    chosen = stored(rows.join(_small_side(live), "set_key").filter("signals >= needed").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
                     .select(F.col("doc_id").alias("chosen_id")).distinct(), "chosen-texts")
     texts = docs.join(_small_side(chosen), docs[id_col].eqNullSafe(chosen["chosen_id"]), "left_semi")
     sets = stored(_measured(texts, id_col, text, members=True).filter("set_key is not null")
-                  .dropDuplicates(["set_key"]).select("set_key", "n_shingles", "members"), "shingle-sets")
+                  .select("set_key", "n_shingles", "members"), "shingle-sets")
+    again = stored(sets.groupBy("set_key").count().filter("count > 1").select("set_key"), "repeated-sets")  # of repeated ids
+    sets = sets.join(again, "set_key", "left_anti").union(sets.join(again, "set_key", "left_semi").dropDuplicates(["set_key"]))
     groups = link_sets(sets)
     least = rows.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("copies"))
     named = least.join(groups, least.set_key == groups.node, "left").withColumn("component", F.coalesce("component", "set_key"))
