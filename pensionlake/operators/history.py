@@ -257,9 +257,11 @@ def sync_contracts(contracts: DataFrame, state: DataFrame, period: str, names: D
 def annual_cutover(contracts: DataFrame, facts: DataFrame, year: int, names: DataFrame | None = None,
                    top_n: int = DEFAULT_TOP_N, threshold=DEFAULT_THRESHOLD) -> DataFrame:
     """On 1 January close every open version; reopen keys with positive
-    December assets as active and existing, strategic flag recomputed."""
+    December assets as active and existing, strategic flag recomputed.
+
+    Versions that start on that day stay open, so a second run changes nothing."""
     jan1 = dt.date(year, 1, 1)
-    is_open = F.col("valid_to") == F.lit(OPEN_END)
+    is_open = (F.col("valid_to") == F.lit(OPEN_END)) & (F.col("valid_from") < F.lit(jan1))
     closed = contracts.withColumn("valid_to", F.when(is_open, F.lit(jan1)).otherwise(F.col("valid_to")))
     existing = existing_customers(facts, year)
     strategic = strategic_whitelist(facts, f"{year - 1}-12", top_n, threshold).withColumn("__st", F.lit(True))

@@ -93,21 +93,21 @@ def registry_matches(profiles: DataFrame) -> DataFrame:
                     match_score(F.coalesce(F.col("r.match_type"), F.lit("?"))).alias("registry_confidence")))
 
 
-def resolve_registry(unresolved: DataFrame, registry: DataFrame, budget: int) -> DataFrame:
+def resolve_registry(unresolved: DataFrame, registry: DataFrame, budget: int | None = None) -> DataFrame:
     """Look each distinct unresolved name up once, in first-seen order, up to ``budget``.
 
     ``unresolved`` has __k_name and __first (the first row id a name was
-    seen at).  The budget caps calls to an external service, so the limit is
-    the feature here.
+    seen at).  A budget caps calls to an external service; without one every
+    name is looked up.
     """
     firsts = (unresolved.filter(F.col("__k_name") != "").groupBy("__k_name")
               .agg(F.min("__first").alias("__first")))
-    chosen = firsts.orderBy("__first", "__k_name").limit(budget)
+    chosen = firsts if budget is None else firsts.orderBy("__first", "__k_name").limit(budget)
     return chosen.join(registry, "__k_name", "inner").select("__k_name", "registry_id", "registry_confidence")
 
 
 def resolve_companies(rows: DataFrame, code_maps: DataFrame, index: DataFrame, profiles: DataFrame,
-                      salt: str, budget: int = 1000, plan_col: str = "plan_code",
+                      salt: str, budget: int | None = None, plan_col: str = "plan_code",
                       name_col: str = "customer_name", id_col: str = "company_code",
                       order_col: str = "row_id", registry: DataFrame | None = None) -> DataFrame:
     """The full cascade: overrides, index, valid id on the row, registry, temporary id.

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pensionlake.session import new_run_path
+
 DEFAULT_SALT_BUCKETS = 32
 
 
@@ -56,17 +58,20 @@ def rank_by_size(df: DataFrame, measure: str, tiebreak: str, out: str = "seq") -
     """Global 1..N sequence by descending measure (nulls last), ties by ``tiebreak``.
 
     A global ``row_number`` without a partition would pull every row into one
-    task.  Instead the data is range-partitioned on the sort key, each range
-    numbers its rows locally, and the per-range counts (one row per range)
-    give each range its offset.
+    task.  Instead the data is range-partitioned on the sort key and stored
+    with the number of each range.  Ranges number their rows locally, and the
+    counts per range (one row each) give every range its offset.  Both read
+    the stored rows, because range bounds are sampled anew by each run.
     """
     key = F.struct(F.col(measure).isNull().alias("n"), (-F.col(measure)).alias("m"),
                    F.col(tiebreak).alias("t"))
-    ordered = df.withColumn("__key", key).repartitionByRange("__key").sortWithinPartitions("__key")
-    local = ordered.withColumn("__part", F.spark_partition_id())
+    path = new_run_path(df.sparkSession, "ranges")
+    (df.withColumn("__key", key).repartitionByRange("__key")
+     .withColumn("__part", F.spark_partition_id()).write.parquet(path))
+    local = df.sparkSession.read.parquet(path)
     w = Window.partitionBy("__part").orderBy("__key")
     numbered = local.withColumn("__local", F.row_number().over(w))
-    counts = numbered.groupBy("__part").agg(F.count("*").alias("__n"))
+    counts = local.groupBy("__part").agg(F.count("*").alias("__n"))
     offsets = counts.withColumn(
         "__offset",
         F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),

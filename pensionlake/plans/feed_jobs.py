@@ -15,7 +15,6 @@ from pensionlake.session import new_run_path
 from pensionlake.sources.tables import read_table
 
 AS_OF = dt.date(2026, 2, 1)
-REJECT_TEXT_LIMIT = 500
 
 
 def _refs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -110,14 +109,14 @@ def export_reject_rows(spark: SparkSession, validated: DataFrame, domain: str,
     session_id = session_id or uuid.uuid4().hex[:12]
     _, rejected = quality.split_valid(validated)
     raw_cols = [c for c in rejected.columns if c not in ("_errors",)]
-    clean = F.substring(F.regexp_replace(F.to_json(F.struct(*raw_cols)), r"[\r\n\t]", " "), 1, REJECT_TEXT_LIMIT)
+    raw = F.to_json(F.struct(*raw_cols))  # the whole row; JSON escapes line breaks
     out = rejected.select(
         F.lit(session_id).alias("session_id"), F.current_timestamp().alias("timestamp"),
         F.lit(domain).alias("domain"), F.col("_file").alias("source_file"), F.col("_row").alias("row_index"),
-        F.explode("_errors").alias("error_type"), clean.alias("raw_data"))
+        F.explode("_errors").alias("error_type"), raw.alias("raw_data"))
     target = path or new_run_path(spark, "rejects")
-    out.write.mode("append").partitionBy("session_id").option("header", True).csv(target)
-    return spark.read.option("header", True).csv(target)
+    out.write.mode("append").partitionBy("session_id").options(header=True, escape='"').csv(target)
+    return spark.read.options(header=True, escape='"').csv(target)
 
 
 def export_rejects(spark: SparkSession, root: str) -> DataFrame:

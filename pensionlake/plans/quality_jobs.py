@@ -82,8 +82,8 @@ def status_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_bronze(spark: SparkSession, root: str, threshold: float = quality.BRONZE_THRESHOLD,
-                    enforce: bool = False) -> DataFrame:
-    """Bronze report on the assets feed; with ``enforce`` a failing report stops the run."""
+                    enforce: bool = True) -> DataFrame:
+    """Bronze report on the assets feed; a failing report stops the run unless ``enforce`` is off."""
     report = quality.validate_bronze(spread(read_table(spark, root, "asset_rows")), ["month"],
                                      ["opening_aum", "closing_aum"], ["customer_name", "plan_code"], threshold)
     if enforce:

@@ -49,7 +49,7 @@ def _assets(spark: SparkSession, root: str) -> DataFrame:
         "row_id", "plan_code", "customer_name", "company_code", "group_customer_no")
 
 
-def resolved_assets(spark: SparkSession, root: str, budget: int = REGISTRY_BUDGET) -> DataFrame:
+def resolved_assets(spark: SparkSession, root: str, budget: int | None = None) -> DataFrame:
     return resolve.resolve_companies(_assets(spark, root), read_table(spark, root, "code_maps"),
                                      read_table(spark, root, "company_index"),
                                      read_table(spark, root, "company_profiles"), DEFAULT_SALT, budget)

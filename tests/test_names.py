@@ -42,7 +42,7 @@ def test_literal_cases(spark, raw, expected):
 def test_legacy_keeps_markers_next_to_han(spark):
     got = _run(spark, ["原野公司", "原-中国平安", "中国平安(已转出)", None], names.normalize_names_legacy)
     assert got["原野公司"] == "原野公司"
-    assert got["原-中国平安"] == "-中国平安" or got["原-中国平安"] == "中国平安"
+    assert got["原-中国平安"] == "中国平安"
     assert got["中国平安(已转出)"] == "中国平安"
     assert got[None] == ""
 
@@ -52,8 +52,13 @@ def test_legacy_full_width_output(spark):
     assert got["ABC(集团)公司"] == "ＡＢＣ（集团）公司"
 
 
-def test_abbreviation_length_rules(spark):
-    df = spark.createDataFrame([("深圳市华星科技有限公司",), ("上海源明钢铁集团有限公司",), ("",)], "c string")
-    out = {r["c"]: r["n"] for r in names.abbreviate_names(df, "c", "n").collect()}
-    assert all(len(v) <= 6 for v in out.values())
-    assert out[""] == ""
+@pytest.mark.parametrize("name,expected", [
+    ("深圳市华星科技有限公司", "华星"),
+    ("上海源明钢铁集团有限公司", "源明"),
+    ("湖南省长沙市天恒生物医药股份有限公司", "天恒"),
+    ("科技有限公司", "科技"),
+    ("", ""),
+])
+def test_short_names(spark, name, expected):
+    df = spark.createDataFrame([(name,)], "c string")
+    assert names.abbreviate_names(df, "c", "n").first()["n"] == expected
