@@ -21,8 +21,6 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Legacy text exports come in code page 936 (GBK) as well as UTF-8/16.
-    "spark.sql.legacy.javaCharsets": "true",
     "spark.ui.showConsoleProgress": "false",
 }
 
