@@ -9,6 +9,7 @@ no inherent order.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -49,11 +50,12 @@ def agg_count_distinct(col) -> Column:
 
 
 def agg_template(template: str, fields: Sequence[str], order: str = "row_id") -> Column:
-    """Fill ``{field}`` slots with each field's first non-blank value, or ''."""
-    fmt = template
-    for f in fields:
-        fmt = fmt.replace("{" + f + "}", "%s")
-    return F.format_string(fmt, *[F.coalesce(agg_first(f, order), F.lit("")) for f in fields])
+    """Fill ``{field}`` slots with each field's first non-blank value, or ''.
+
+    Slots may stand in any order and repeat; braces around other names stay."""
+    parts = re.split("(" + "|".join(re.escape("{" + f + "}") for f in fields) + ")", template) if fields else [template]
+    slots = {"{" + f + "}": F.coalesce(agg_first(f, order), F.lit("")) for f in fields}
+    return F.concat(*[slots.get(part, F.lit(part)) for part in parts])
 
 
 def mode_with_weight(df: DataFrame, keys: Sequence[str], col: str, weight: str,

@@ -160,7 +160,7 @@ def win_loss_summary(awards: DataFrame, losses: DataFrame, code_maps: DataFrame)
     """Per month and business type: wins, losses, distinct companies and net."""
     def side(df: DataFrame, is_win: bool) -> DataFrame:
         d = with_expanded(df, code_maps, "business_type", "__bt")
-        return d.select(standardize_date("report_month").alias("month"),
+        return d.select(F.trunc(standardize_date("report_month"), "month").alias("month"),
                         F.col("__bt").alias("business_type"),
                         F.nullif(strip_ws("company_id"), F.lit("")).alias("__company"),
                         F.lit(is_win).alias("__win"))

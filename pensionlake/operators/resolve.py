@@ -45,24 +45,29 @@ def valid_company_id(c) -> Column:
 
 def index_lookup(index: DataFrame, lookup_type: str) -> DataFrame:
     """One row per key of one lookup type: best valid id (highest confidence,
-    then smallest id) and whether only placeholder ids were found."""
+    then smallest id), the index entry that holds it, and whether placeholder
+    ids were found."""
     rows = (index.filter(F.col("lookup_type") == lookup_type).withColumn("__key", strip_ws("lookup_key"))
             .filter(F.col("__key") != ""))
     valid = valid_company_id("company_id")
-    best = F.min_by(F.when(valid, F.struct(strip_ws("company_id").alias("id"), F.col("confidence").alias("conf"))),
-                    F.when(valid, F.struct((-F.col("confidence")).alias("c"), F.col("company_id").alias("i"))))
+    found = F.struct(strip_ws("company_id").alias("id"), F.col("confidence").alias("conf"), F.col("index_id").alias("entry"))
+    best = F.min_by(F.when(valid, found),
+                    F.when(valid, F.struct((-F.col("confidence")).alias("c"), F.col("company_id").alias("i"), "index_id")))
     return (rows.groupBy("__key").agg(best.alias("__best"), F.max((~valid).cast("int")).alias("__bad"))
-            .select("__key", F.col("__best.id").alias("id"), F.col("__best.conf").alias("conf"), "__bad"))
+            .select("__key", F.col("__best.id").alias("id"), F.col("__best.conf").alias("conf"),
+                    F.col("__best.entry").alias("entry"), "__bad"))
 
 
 def resolve_index(keys: DataFrame, index: DataFrame) -> DataFrame:
-    """Index tiers over a key set; adds index_id, index_tier, index_confidence, decision_path."""
+    """Index tiers over a key set; adds index_id (the company), index_tier, index_entry
+    (the entry's own id), index_confidence and decision_path."""
     out = keys
     paths = []
     for lookup_type, key_col in INDEX_TIERS:
         t = index_lookup(index, lookup_type).select(
             F.col("__key").alias(f"__j_{lookup_type}"), F.col("id").alias(f"__id_{lookup_type}"),
-            F.col("conf").alias(f"__cf_{lookup_type}"), F.col("__bad").alias(f"__bd_{lookup_type}"))
+            F.col("conf").alias(f"__cf_{lookup_type}"), F.col("entry").alias(f"__en_{lookup_type}"),
+            F.col("__bad").alias(f"__bd_{lookup_type}"))
         out = out.join(t, out[key_col] == t[f"__j_{lookup_type}"], "left").drop(f"__j_{lookup_type}")
         state = (F.when(F.col(f"__id_{lookup_type}").isNotNull(), F.lit("HIT"))
                  .when(F.col(f"__bd_{lookup_type}") == 1, F.lit("INVALID")).otherwise(F.lit("MISS")))
@@ -76,9 +81,9 @@ def resolve_index(keys: DataFrame, index: DataFrame) -> DataFrame:
     for t, state in paths:
         steps.append(F.when(~hit_before, F.concat(F.lit(f"{t}:"), state)))
         hit_before = hit_before | F.col(f"__id_{t}").isNotNull()
-    key_of = F.coalesce(*[F.when(F.col(f"__id_{t}").isNotNull(), F.col(k)) for t, k in INDEX_TIERS])
+    entry = F.coalesce(*[F.when(F.col(f"__id_{t}").isNotNull(), F.col(f"__en_{t}")) for t, _ in INDEX_TIERS])
     out = out.select(*keys.columns, F.coalesce(*ids).alias("index_id"), tier.alias("index_tier"),
-                     key_of.alias("index_key"),
+                     entry.alias("index_entry"),
                      conf.alias("index_confidence"), F.concat_ws(">", *steps).alias("decision_path"))
     return out
 
@@ -224,13 +229,11 @@ def learn_mappings(facts: DataFrame, plan_col: str = "plan_code", name_col: str
 def record_index_hits(index: DataFrame, resolved: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One hit per resolved row on the index entry that resolved it; stamp the time."""
     hits = (resolved.filter(F.col("resolved_by").startswith("index:"))
-            .select(F.regexp_replace("resolved_by", "^index:", "").alias("lookup_type"), "index_key")
-            .groupBy("lookup_type", F.col("index_key").alias("lookup_key")).agg(F.count("*").alias("__hits")))
-    keyed = index.withColumn("__key", strip_ws("lookup_key"))
-    j = keyed.join(hits.withColumnRenamed("lookup_key", "__key"), ["lookup_type", "__key"], "left")
-    return (j.withColumn("hit_count", (F.col("hit_count") + F.coalesce("__hits", F.lit(0))).cast("int"))
+            .groupBy(F.col("index_entry").alias("index_id")).agg(F.count("*").alias("__hits")))
+    j = index.join(hits, "index_id", "left")
+    return (j.withColumn("hit_count", (F.coalesce("hit_count", F.lit(0)) + F.coalesce("__hits", F.lit(0))).cast("int"))
             .withColumn("last_hit_at", F.when(F.col("__hits").isNotNull(), F.lit(as_of)).otherwise(F.col("last_hit_at")))
-            .drop("__key", "__hits"))
+            .drop("__hits"))
 
 
 def seed_index(sources: Sequence[tuple[str, DataFrame]]) -> DataFrame:

@@ -91,9 +91,9 @@ def monthly_close(spark: SparkSession, root: str, period: str = DEFAULT_CLOSE_PE
     contracts_raw = read_table(spark, root, "contract_history")
     events = {}
     for table, date_col, extra in (("award_rows", "award_date", ()), ("loss_rows", "loss_date", ("assessment_tag",))):
-        raw = read_table(spark, root, table).join(period_files, "_file", "left_semi")
-        validated = feeds.event_pipeline(raw, code_maps, index, profiles, contracts_raw, date_col, extra,
-                                         registry=registry)
+        # The snapshots need the whole year's reports, and there are few of them.
+        validated = feeds.event_pipeline(read_table(spark, root, table), code_maps, index, profiles, contracts_raw,
+                                         date_col, extra, registry=registry)
         valid, _ = quality.split_valid(validated)
         events[table] = loads.write_version(spark, valid.drop("_errors"), table.replace("_rows", "_facts"))
 
@@ -117,9 +117,9 @@ def monthly_close(spark: SparkSession, root: str, period: str = DEFAULT_CLOSE_PE
         contracts = loads.write_version(spark, history.init_year(contracts, hfacts, int(period[:4])),
                                         "contract_history")
 
-    # 5. Snapshots of the month.
-    awards = read_table(spark, root, "award_rows")
-    losses = read_table(spark, root, "loss_rows")
+    # 5. Snapshots of the month, from the reports with their resolved companies.
+    awards, losses = (events[t].select("company_id", "plan_code", "business_type", F.col("report_month").cast("string"))
+                      for t in ("award_rows", "loss_rows"))
     line_snap = loads.write_version(
         spark, history.snapshot_product_line(contracts, hfacts, awards, losses, code_maps, month_text),
         "product_line_snapshot")

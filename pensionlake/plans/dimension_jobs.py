@@ -116,11 +116,12 @@ def repair_branch_codes(spark: SparkSession, root: str, until_year: int = BRANCH
         "row_id", "month", "plan_code", "plan_type", "original_branch_code", "branch_code", "repaired")
 
 
-def metric_scaffold(spark: SparkSession, root: str) -> DataFrame:
-    """Zero grid of metric x product line x branch for every delivered month."""
+def metric_scaffold(spark: SparkSession, root: str, month: dt.date | None = None) -> DataFrame:
+    """Zero grid of metric x product line x branch for a month (default: every delivered one)."""
     periods = (read_table(spark, root, "drop_files").filter(F.col("period").isNotNull())
                .select(F.try_to_date(F.concat("period", F.lit("01")), "yyyyMMdd").alias("month")))
-    return rosters.metric_scaffold(periods.filter(F.col("month").isNotNull()), read_table(spark, root, "code_maps"))
+    wanted = F.col("month").isNotNull() if month is None else F.col("month") == F.lit(month)
+    return rosters.metric_scaffold(periods.filter(wanted), read_table(spark, root, "code_maps"))
 
 
 # Reference queries (DuckDB).

@@ -30,43 +30,49 @@ def validated_assets(spark: SparkSession, root: str, period: str | None = None)
     return feeds.assets_pipeline(raw, maps, index, profiles, as_of=AS_OF).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def assets_feed_load(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
+def assets_feed_load(spark: SparkSession, root: str, period: str | None = None,
+                     stored: DataFrame | None = None) -> DataFrame:
     """Clean asset facts of a period (every period when none), reloaded by scope.
 
     Valid facts replace their (month, business type, plan type) scopes of
-    the fact table, partitioned by month; rejected rows are exported.
+    the ``stored`` fact table, partitioned by month; rejected rows are exported.
     """
     validated = validated_assets(spark, root, period)
     export_reject_rows(spark, validated, "annuity_performance")
-    facts = feeds.gold_assets(validated)
-    return loads.write_version(spark, facts, "asset_facts", partition_by=("month",))
+    facts = loads.store_scopes(spark, stored, feeds.gold_assets(validated), feeds.ASSET_SCOPE, "asset_facts", ("month",))
+    validated.unpersist()
+    return facts
 
 
-def income_feed_load(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
-    """Fee facts per month, plan, portfolio and company from the chosen income sheets."""
+def income_feed_load(spark: SparkSession, root: str, period: str | None = None,
+                     stored: DataFrame | None = None) -> DataFrame:
+    """Fee facts per month, plan, portfolio and company from the chosen income
+    sheets; their months are replaced in the ``stored`` facts."""
     raw = feeds.asset_rows_of_period(read_table(spark, root, "income_rows"),
                                      read_table(spark, root, "drop_files"), period)
     maps, index, profiles = _refs(spark, root)
     validated = feeds.income_pipeline(raw, maps, index, profiles)
-    return loads.write_version(spark, feeds.income_facts(validated), "income_facts", partition_by=("month",))
+    return loads.store_scopes(spark, stored, feeds.income_facts(validated), feeds.INCOME_SCOPE, "income_facts", ("month",))
 
 
-def _events(spark: SparkSession, root: str, table: str, date_col: str, extra: tuple[str, ...]) -> DataFrame:
+def _events(spark: SparkSession, root: str, table: str, date_col: str, extra: tuple[str, ...],
+            stored: DataFrame | None) -> DataFrame:
     maps, index, profiles = _refs(spark, root)
     validated = feeds.event_pipeline(read_table(spark, root, table), maps, index, profiles,
                                      read_table(spark, root, "contract_history"), date_col, extra)
     valid, _ = quality.split_valid(validated)
-    return feeds.reload(spark, None, valid, feeds.EVENT_SCOPE, table.replace("_rows", "_facts"))
+    return loads.store_scopes(spark, stored, valid, feeds.EVENT_SCOPE, table.replace("_rows", "_facts"))
 
 
-def award_feed_load(spark: SparkSession, root: str) -> DataFrame:
-    """Reported wins, cleaned and resolved, reloaded by report month and business type."""
-    return _events(spark, root, "award_rows", "award_date", ())
+def award_feed_load(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
+    """Reported wins, cleaned and resolved; their report months and business
+    types are replaced in the ``stored`` facts."""
+    return _events(spark, root, "award_rows", "award_date", (), stored)
 
 
-def loss_feed_load(spark: SparkSession, root: str) -> DataFrame:
-    """Reported losses with loss date and assessment tag."""
-    return _events(spark, root, "loss_rows", "loss_date", ("assessment_tag",))
+def loss_feed_load(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
+    """Reported losses with loss date and assessment tag, stored as wins are."""
+    return _events(spark, root, "loss_rows", "loss_date", ("assessment_tag",), stored)
 
 
 def validate_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -10,26 +10,27 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pensionlake.functions.dates import standardize_date
 from pensionlake.functions.numbers import clean_amount, clean_fee, normalize_rate, scale_amount_units
 from pensionlake.functions.text import (clean_text, is_blank, normalize_account_no, normalize_plan_code,
                                         strip_ws)
-from pensionlake.operators import loads, quality
+from pensionlake.operators import quality
 from pensionlake.operators.identity import fill_plan_from_contracts
 from pensionlake.operators.lookups import code_map, lookup, map_codes, with_expanded
 from pensionlake.operators.resolve import resolve_companies
 from pensionlake.operators.transforms import (default_plan_code, name_from_plan_expr, portfolio_code_expr)
 from pensionlake.sources.drops import chosen_paths, select_files
-from pensionlake.sources.tables import read_table, spread
+from pensionlake.sources.tables import spread
 
 DEFAULT_SALT = "fixture-salt"
 ASSET_MEASURES = ("opening_aum", "closing_aum", "contribution", "outflow_incl_benefits", "outflow",
                   "benefits", "investment_gain")
 FEE_MEASURES = ("fixed_fee", "floating_fee", "rebate", "tax")
 ASSET_SCOPE = ("month", "business_type", "plan_type")
+INCOME_SCOPE = ("month",)
 EVENT_SCOPE = ("report_month", "business_type")
 RETURN_RANGE = (Decimal(-1), Decimal(10))
 MAX_TEXT = {"plan_code": 255, "customer_name": 255, "portfolio_code": 255}
@@ -147,10 +148,3 @@ def event_pipeline(raw: DataFrame, code_maps: DataFrame, index: DataFrame, profi
             "plan_code", "trustee", "plan_size_yuan", *extra_cols, "_errors")
     return out.select(*keep).withColumnRenamed("business_type_full", "business_type") \
         .withColumnRenamed("plan_type_full", "plan_type")
-
-
-def reload(spark: SparkSession, stored: DataFrame | None, batch: DataFrame, scope, table: str) -> DataFrame:
-    """Replace the batch's scopes in the stored table; write the new state."""
-    state = batch.withColumn("origin", F.lit("batch")) if stored is None else \
-        loads.refresh_by_scope(stored, batch, scope)
-    return loads.write_version(spark, state.drop("origin"), table)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pensionlake.operators import history
 from pensionlake.operators.facts import clean_asset_facts
 from pensionlake.functions.text import strip_ws
-from pensionlake.operators.loads import write_version
+from pensionlake.operators.loads import store_scopes, write_version
 from pensionlake.operators.lookups import code_map
 from pensionlake.plans import duck as _d
 from pensionlake.session import work_dir
 from pensionlake.sources.tables import read_table
 
 DEFAULT_PERIOD = "2025-12"
+SNAPSHOT_SCOPE = ("snapshot_month",)
 
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:
@@ -111,21 +112,26 @@ def annual_cutover(spark: SparkSession, root: str, year: int = 2026) -> DataFram
     return write_version(spark, out, "contract_history")
 
 
-def product_line_snapshot(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Month-end status per company and product line, upserted into the snapshot table."""
+def product_line_snapshot(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
+                          stored: DataFrame | None = None) -> DataFrame:
+    """Month-end status per company and product line; replaces its month in the
+    ``stored`` snapshots and returns the new table."""
     facts = _facts_named(spark, root)
     contracts = synced_contracts(spark, root, period, facts)
     snap = history.snapshot_product_line(contracts, facts, read_table(spark, root, "award_rows"),
                                          read_table(spark, root, "loss_rows"),
                                          read_table(spark, root, "code_maps"), period)
-    return snap
+    return store_scopes(spark, stored, snap, SNAPSHOT_SCOPE, "product_line_snapshot")
 
 
-def plan_snapshot(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Month-end status per contract in force."""
+def plan_snapshot(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
+                  stored: DataFrame | None = None) -> DataFrame:
+    """Month-end status per contract in force; replaces its month in the
+    ``stored`` snapshots and returns the new table."""
     facts = _facts_named(spark, root)
     contracts = synced_contracts(spark, root, period, facts)
-    return history.snapshot_plan(contracts, facts, read_table(spark, root, "loss_rows"), period)
+    snap = history.snapshot_plan(contracts, facts, read_table(spark, root, "loss_rows"), period)
+    return store_scopes(spark, stored, snap, SNAPSHOT_SCOPE, "plan_snapshot")
 
 
 def star_schema(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -267,7 +273,7 @@ INIT_YEAR_SQL = (
 
 
 def _side(table: str, win: bool) -> str:
-    return (f"SELECT {_d.date_shapes('e.report_month')} AS month, "
+    return (f"SELECT CAST(date_trunc('month', {_d.date_shapes('e.report_month')}) AS DATE) AS month, "
             f"COALESCE(st.value, {_d.strip('e.business_type')}) AS business_type, "
             f"{_d.nullif_blank('e.company_id')} AS company, {str(win).upper()} AS win FROM {table} e "
             f"LEFT JOIN {_d.code_map('short_type')} st ON st.key = {_d.strip('e.business_type')}")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pensionlake.functions.registry_json import HIT_FIELDS
 from pensionlake.functions.text import is_blank, strip_ws
 from pensionlake.operators import identity
+from pensionlake.operators.loads import write_version
 from pensionlake.plans import duck as _d
 from pensionlake.sources.tables import read_table
 
@@ -42,8 +43,15 @@ def mapping_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prune_index(spark: SparkSession, root: str) -> DataFrame:
-    """Removal reason of each index entry (null when kept)."""
-    return identity.prune_index(read_table(spark, root, "company_index")).select("index_id", "reason")
+    """Removal reason of each index entry (null when kept).
+
+    The index without the removed entries is written, and so are the counts by reason.
+    """
+    index = read_table(spark, root, "company_index")
+    kept, counts = identity.pruned_index(index)
+    write_version(spark, kept, "company_index")
+    write_version(spark, counts, "pruned_index_counts")
+    return identity.prune_index(index).select("index_id", "reason")
 
 
 def rescore_index(spark: SparkSession, root: str) -> DataFrame:

@@ -11,13 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pensionlake.functions.dates import standardize_date
 from pensionlake.operators import loads
 from pensionlake.plans import duck as _d
-from pensionlake.session import work_dir
+from pensionlake.session import new_run_path, work_dir
 from pensionlake.sources.tables import read_table
 
 REGISTRY_KEY = ("kind", "plan_code", "portfolio_code")
@@ -132,19 +132,34 @@ def reference_changes(registry: DataFrame, mark: dt.datetime | None) -> tuple[Da
 
 
 MARK_TABLE = "reference_sync_marks"
+SYNC_SCHEMA = "source string, mark timestamp, dimensions string, synced_at timestamp"
 
 
 def _mark_path(spark: SparkSession) -> str:
     return f"{work_dir(spark)}/{MARK_TABLE}"
 
 
-def stored_mark(spark: SparkSession, source: str) -> dt.datetime | None:
-    """The newest sync mark stored for ``source``; None before its first sync."""
+def last_sync(spark: SparkSession, source: str) -> Row | None:
+    """``mark`` and ``dimensions`` (a path) of the last sync of ``source``; None before the first."""
     try:
-        marks = spark.read.parquet(_mark_path(spark))
-    except AnalysisException:
+        syncs = spark.read.schema(SYNC_SCHEMA).parquet(_mark_path(spark))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return marks.filter(F.col("source") == source).agg(F.max("mark")).first()[0]
+    return syncs.filter(F.col("source") == source).orderBy(F.desc("synced_at")).first()
+
+
+def stored_mark(spark: SparkSession, source: str) -> dt.datetime | None:
+    """The sync mark stored for ``source``; None before its first sync."""
+    last = last_sync(spark, source)
+    return last and last["mark"]
+
+
+def synced_dimensions(spark: SparkSession, source: str) -> DataFrame | None:
+    """The plan and portfolio dimensions as the last sync of ``source`` left them."""
+    last = last_sync(spark, source)
+    return last and spark.read.parquet(last["dimensions"])
 
 
 def reference_sync(spark: SparkSession, root: str, mark: dt.datetime | None = None,
@@ -153,19 +168,26 @@ def reference_sync(spark: SparkSession, root: str, mark: dt.datetime | None = No
 
     With ``incremental`` and no explicit ``mark`` the last mark stored for
     this registry is used (everything is read on the first run).  The
-    changes are written as a new version under the work folder; the new
-    mark is appended to the mark table only after that write succeeds.
+    changes are upserted into the stored dimensions, as a new version.  One row
+    then names that version and the new mark, so a run that stops
+    earlier leaves both as they were.
     """
-    if incremental and mark is None:
-        mark = stored_mark(spark, root)
+    last = last_sync(spark, root) if incremental or mark is not None else None
+    if mark is None and last is not None:
+        mark = last["mark"]
     changes, new_mark = reference_changes(read_table(spark, root, "plan_registry"), mark)
     stamped = changes.select(
         *SYNC_COLUMNS, F.lit("authoritative").alias("source"), F.lit(False).alias("needs_review"),
         F.lit(new_mark).cast("timestamp").alias("new_mark"))
     written = loads.write_version(spark, stamped, "reference_sync", partition_by=("kind",))
+    rows = written.select(*SYNC_COLUMNS, "source", "needs_review")
+    if last is not None:
+        rows = loads.upsert(spark.read.parquet(last["dimensions"]), rows, REGISTRY_KEY).drop("action")
+    path = new_run_path(spark, "reference_dimensions")
+    rows.write.parquet(path)
     if new_mark is not None:
-        spark.createDataFrame([(root, new_mark)], "source string, mark timestamp") \
-            .write.mode("append").parquet(_mark_path(spark))
+        (spark.createDataFrame([(root, new_mark, path)], "source string, mark timestamp, dimensions string")
+         .withColumn("synced_at", F.current_timestamp()).write.mode("append").parquet(_mark_path(spark)))
     return written.select(*SYNC_COLUMNS, "source", "needs_review", "new_mark")
 
 

@@ -27,9 +27,10 @@ def trustee_feed_load(spark: SparkSession, root: str, as_of: dt.date = TRUSTEE_A
 
 def advance_lookups(spark: SparkSession, root: str, as_of: dt.datetime = QUEUE_AS_OF,
                     batch: int = lookup_queue.DEFAULT_BATCH) -> DataFrame:
-    """One step of the lookup queue; the new queue state is written and returned."""
-    return lookup_queue.advance_and_store(spark, read_table(spark, root, "lookup_queue"),
-                                          read_table(spark, root, "company_index"), as_of, batch)
+    """One step of the lookup queue: the whole new queue is written, its state returned."""
+    queue = lookup_queue.advance_and_store(spark, read_table(spark, root, "lookup_queue"),
+                                           read_table(spark, root, "company_index"), as_of, batch)
+    return queue.select(*lookup_queue.QUEUE_COLUMNS)
 
 
 def lookup_backlog(spark: SparkSession, root: str, as_of: dt.datetime = QUEUE_AS_OF,

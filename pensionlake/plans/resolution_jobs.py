@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pensionlake.functions.text import normalize_plan_code, strip_ws
 from pensionlake.operators import names, resolve
+from pensionlake.operators.loads import write_version
 from pensionlake.functions.registry_json import hit_fields
 from pensionlake.plans.feeds import DEFAULT_SALT
 from pensionlake.sources.tables import read_table
@@ -131,10 +132,14 @@ def seed_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enqueue_unresolved(spark: SparkSession, root: str) -> DataFrame:
-    """New pending lookups for names that only got a temporary id."""
+    """New pending lookups for names that only got a temporary id; the queue
+    is written with them."""
     resolved = resolved_assets(spark, root).select(
         "row_id", F.col("customer_name").alias("raw_name"), "normalized_name", "resolved_by")
-    return lookup_queue.enqueue_unresolved(resolved, read_table(spark, root, "lookup_queue"), DEFAULT_SALT, AS_OF)
+    queue = read_table(spark, root, "lookup_queue")
+    new = write_version(spark, lookup_queue.enqueue_unresolved(resolved, queue, DEFAULT_SALT, AS_OF), "lookup_requests")
+    write_version(spark, queue.unionByName(new, allowMissingColumns=True), "lookup_queue")
+    return new
 
 
 def top_unknown_companies(spark: SparkSession, root: str, k: int = TOP_UNKNOWN) -> DataFrame:

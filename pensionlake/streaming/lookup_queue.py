@@ -40,7 +40,9 @@ def is_due(as_of: dt.datetime) -> F.Column:
 
 
 def advance(queue: DataFrame, index: DataFrame, as_of: dt.datetime, batch: int = DEFAULT_BATCH) -> DataFrame:
-    """One step of the queue; one output row per queue row."""
+    """One step of the queue: every request with its new state, ready for the next step.
+
+    ``company_id`` is added to the queue's columns and holds what was found."""
     released = queue.withColumn(
         "status", F.when((F.col("status") == PROCESSING)
                          & (F.col("updated_at") < F.lit(as_of - STUCK_AFTER)), F.lit(PENDING))
@@ -61,11 +63,17 @@ def advance(queue: DataFrame, index: DataFrame, as_of: dt.datetime, batch: int =
               .when(miss, F.lit(PENDING)).otherwise(F.col("status")))
     retry = F.when(miss & (tries < MAX_ATTEMPTS),
                    F.col("__now") + F.make_dt_interval(mins=_backoff(tries)))
-    return state.withColumn("__now", F.lit(as_of)).select(
-        "queue_id", status.alias("status"),
-        F.when(miss, tries).otherwise(F.col("attempts")).cast("int").alias("attempts"),
-        F.when(hit, F.col("__hit")).cast("string").alias("company_id"),
-        F.coalesce(retry, F.col("next_retry_at")).alias("next_retry_at"))
+    found_before = F.col("company_id") if "company_id" in queue.columns else F.lit(None)
+    changed = {
+        "status": status,
+        "attempts": F.when(miss, tries).otherwise(F.col("attempts")).cast("int"),
+        "company_id": F.when(hit, F.col("__hit")).otherwise(found_before).cast("string"),
+        "next_retry_at": F.coalesce(retry, F.col("next_retry_at")),
+        "updated_at": F.when(due, F.lit(as_of)).otherwise(F.col("updated_at")),
+        "last_error": F.when(miss, F.lit("no match in the index")).when(~due, F.col("last_error")),
+    }
+    kept = [c for c in queue.columns if c not in changed]
+    return state.withColumn("__now", F.lit(as_of)).select(*kept, *[c.alias(name) for name, c in changed.items()])
 
 
 def advance_and_store(spark: SparkSession, queue: DataFrame, index: DataFrame, as_of: dt.datetime,
@@ -108,12 +116,13 @@ def backlog_from_stream(spark: SparkSession, queue_dir: str, schema, as_of: dt.d
 def enqueue_unresolved(resolved: DataFrame, queue: DataFrame, salt: str, as_of: dt.datetime) -> DataFrame:
     """New pending requests: one per normalised name that got a temporary id
     and is not already queued.  ``resolved`` has raw_name, normalized_name and
-    resolved_by; the earliest raw spelling (smallest row_id) is kept."""
+    resolved_by; the earliest raw spelling (smallest row_id) is kept.  A
+    request's id is a hash of its name, so a repeated run gives the same one."""
     temp = resolved.filter(F.col("resolved_by") == "temp_id").filter(F.col("normalized_name") != "")
     first = temp.groupBy("normalized_name").agg(F.min_by("raw_name", "row_id").alias("raw_name"))
     new = first.join(queue.select("normalized_name"), "normalized_name", "left_anti")
     return new.select(
-        F.col("raw_name"), "normalized_name", temp_company_id(F.col("normalized_name"), salt).alias("temp_id"),
+        F.xxhash64("normalized_name").bitwiseAND(F.lit(2**63 - 1)).alias("queue_id"), "raw_name", "normalized_name", temp_company_id(F.col("normalized_name"), salt).alias("temp_id"),
         F.lit(PENDING).alias("status"), F.lit(0).alias("attempts"),
         F.lit(None).cast("string").alias("last_error"),
         F.lit(as_of).alias("created_at"), F.lit(as_of).alias("updated_at"),
