@@ -1,9 +1,9 @@
 """Site-relative line deduplication.
 
 A line that stands on a large share of a site's pages is boilerplate there,
-however rare it is elsewhere.  Lines are counted once per page, the counts are
-divided by the site's page total, and lines beyond the ratio are dropped from
-that site's pages.
+however rare it is elsewhere.  Lines are counted once per page and copies of a
+page once in all, the counts are divided by the site's page total, and lines
+beyond the ratio are dropped from that site's pages.
 """
 
 from __future__ import annotations
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from pensionlake.llm.storage import stored
 
+#: Share of a site's pages, and number of pages, from which a line is boilerplate.  Menus and
+#: notices recur at any rate above this; lines that only edited copies of a page share stay below.
+MAX_RATIO, MIN_PAGES = 0.005, 3
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -25,18 +29,19 @@ def _line_key(line: Column) -> Column:
 
 
 def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text",
-                      max_ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
+                      max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """``site``, ``line_key``, ``n_pages``, ``site_pages`` and ``ratio`` of every line
     on more than ``max_ratio`` of its site's pages, and on ``min_pages`` at least.
 
-    Both counts combine before they are shuffled, so a site with a third of
-    all pages, or a line on all of them, sends each task's sum only.
+    Pages of a site with the same text count as one: copying a page makes none of
+    its lines boilerplate.  Both counts combine before they are shuffled, so a site
+    with a third of all pages, or a line on all of them, sends each task's sum only.
     """
-    rows = pages.select(F.col(site).alias("site"), F.col(text).alias("text"))
-    totals = rows.groupBy("site").agg(F.count(F.lit(1)).alias("site_pages"))
     keys = F.array_distinct(F.array_compact(F.transform(_lines(F.col("text")), _line_key)))
-    counts = (rows.select("site", F.explode(keys).alias("line_key")).groupBy("site", "line_key")
-              .agg(F.count(F.lit(1)).alias("n_pages")).filter(F.col("n_pages") >= min_pages))
+    rows = pages.select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), F.col(text).alias("text"))
+    totals = rows.groupBy("site").agg(F.count_distinct("page").alias("site_pages"))
+    counts = (rows.select("site", "page", F.explode(keys).alias("line_key")).groupBy("site", "line_key")
+              .agg(F.count_distinct("page").alias("n_pages")).filter(F.col("n_pages") >= min_pages))
     total = totals.withColumnRenamed("site", "total_site")
     return (counts.join(total, F.col("site").eqNullSafe(F.col("total_site")))
             .withColumn("ratio", F.col("n_pages") / F.col("site_pages"))
@@ -45,13 +50,13 @@ def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text"
 
 
 def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text",
-                     max_ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
+                     max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """The pages without their site's boilerplate lines.
 
     Rows, columns and their order are kept; ``n_chars``, if there, follows the
     new text.  Pages without a site form one site together.  Null texts stay
     null, blank lines stay, a page of boilerplate alone becomes empty, and
-    repeated rows count and return as often as they stand there.
+    repeated rows return as often as they stand there.
 
     The lines to drop meet the pages as one list per site: a site can't have
     more of them than a page has lines on average, divided by the ratio.  The

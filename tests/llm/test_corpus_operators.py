@@ -135,6 +135,20 @@ def test_lines_are_judged_by_site(spark, documents):
     assert out[3] == "own line 3\n" and out[100] == "menu" and out[901] is None and out[905] == "x" * 50_000
 
 
+def test_recurring_passages_go_from_large_and_small_sites(spark, documents):
+    passage = " ".join(f"notice{i}" for i in range(60))
+    large = [(i, f"page {i}\n{passage}" if i % 100 == 0 else f"page {i}\nshared by two {i // 2}") for i in range(2000)]
+    small = [(5000 + i, f"{passage}\nnews {i}") for i in range(3)]
+    copies = [(6000 + i, "one page\ncopied often") for i in range(50)] + [(6100 + i, f"other {i}") for i in range(50)]
+    usual = [documents([(10_000 + 200 * k + i, f"item {i}") for i in range(200)], f"site {k}") for k in range(20)]
+    docs = documents(large, "large").union(documents(small, "small")).union(documents(copies, "copies"))
+    for site in usual:
+        docs = docs.union(site)
+    out = {r["doc_id"]: r["text"] for r in boilerplate.drop_boilerplate(docs).collect()}
+    clean = {r["doc_id"]: r["text"].replace(f"\n{passage}", "").replace(f"{passage}\n", "") for r in docs.collect()}
+    assert out == clean
+
+
 def test_captures_are_judged_at_fetch_time(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     changes = spark.createDataFrame([("example.org", "l", "add", day(5)), ("example.org", "l", "remove", day(9)), (None, "l", "add", day(1)),
