@@ -84,10 +84,18 @@ def _set_key(members: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(members.tobytes()))))
 
 
+def _most_different(size: int) -> int:
+    """Members in which a set and its largest possible partner may differ."""
+    return (size + 4 * size // 3) // 7
+
+
 def _bands(size: int) -> list[tuple[int, int]]:
-    """Size bands in which a set may have a partner, and how many members they may differ in."""
+    """Size bands in which a set may meet a partner, and how many members they may differ in.
+
+    Larger partners from the next band come down to the set's own.
+    """
     band = size.bit_length() - 1
-    found = [(band, (size + min(4 * size // 3, (2 << band) - 1)) // 7)]
+    found = [(band, _most_different(size))]
     if band and 3 * size < 4 << band:
         found.append((band - 1, (size + (1 << band) - 1) // 7))
     return found
@@ -99,8 +107,12 @@ def _least_common(band: int, differ: int) -> int:
 
 
 def least_signals(size: int) -> int:
-    """Common hashes below which a set of this size has no partner."""
-    return min((_least_common(*band) for band in _bands(size)), default=0) if size else 0
+    """Common hashes below which a set of this size has no partner.
+
+    The smallest partner that may meet it in a band sends the fewest.
+    """
+    smallest = -(-3 * size // 4)
+    return min(_least_common(band, min(differ, _most_different(max(smallest, 1 << band)))) for band, differ in _bands(size)) if size else 0
 
 
 def segment_hashes(members: np.ndarray) -> tuple[np.ndarray, bool]:

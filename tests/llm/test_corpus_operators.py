@@ -58,6 +58,20 @@ def test_near_duplicate_groups_match_all_pairs(spark, documents):
     assert sorted(map(tuple, got), key=key) == sorted(((i, len(s), least[g]) for (i, _), s, g in zip(rows, sets, group)), key=key)
 
 
+def test_sets_at_the_limit_meet_in_some_segments():
+    rng = np.random.default_rng(2)
+    for size in [*range(3, 50), 63, 64, 84, 85, 96, 127, 128, 170, 250, 300]:
+        for _ in range(300):
+            other = int(rng.integers(-(-3 * size // 4), size + 1))  # the smaller set's size
+            common = -(-3 * (size + other) // 7)  # the fewest members in common at 0.75
+            members = rng.integers(0, 2**64, size + other - common, np.uint64)
+            pair = np.sort(members[:size]), np.sort(members[size - common :])
+            (left, left_short), (right, right_short) = map(near_duplicates.segment_hashes, pair)
+            met = len(np.intersect1d(left, right))
+            assert left_short or met >= near_duplicates.least_signals(size)
+            assert right_short or met >= near_duplicates.least_signals(other)
+
+
 def test_one_text_of_each_group_stays(spark, documents):
     rng = random.Random(4)
     base = text_of(rng, 100)
