@@ -201,13 +201,14 @@ def test_ledger_counts_each_batch_once(spark):
 def test_disguised_words_are_restored():
     restore = toxicity.character_model(toxicity.Counter({"villain": 50, "garden": 50, "window": 50, "listen": 40}))
     assert [restore(w) for w in ("v1lla1n", "v.i.l.l.a.i.n", "gaaaarden", "w!ndow", "listen,", "2024")] == ["villain", "villain", "garden", "window", "listen", "2024"]
+    assert restore("v" + "1" * 60 + "lla.i.n") == "villain" == restore("-".join("villain") + "!" * 50 + "~n")[:7]
 
 
 def test_words_set_apart_are_restored():
     plain = {"villain": 50, "garden": 50, "window": 50, "a": 90, "you": 90, "such": 60, "bad": 40, "the": 90, "vile": 9}
     model = toxicity.ToxicityModel(toxicity.character_model(toxicity.Counter(plain)), {"villain": 3.0, "bad": 2.0}, np.zeros(4))
     strongest = lambda text: model.evidence(text)[1]
-    for text in ("such a v i l l a i n", "y o u v i l l a i n", "you v 1 l l @ i n", "the vil lain", "a v1l la in!"):
+    for text in ("such a v i l l a i n", "y o u v i l l a i n", "you v 1 l l @ i n", "the vil lain", "a v1l la in!", "v.i.l.l.a.i.n" + "n" * 60):
         assert strongest(text) == 3.0, text
     assert strongest("you b a d") == 2.0 and strongest("the garden window") == 0
 
