@@ -200,9 +200,10 @@ def _texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.
 
 
 def train_model(encoded: DataFrame, lexicon: Lexicon, rounds: int = 2, rate: float = 1.0) -> LogBilinear:
-    """Average of what each partition learns from all its texts, ``rounds`` times over.
+    """Average of what each partition learns from its texts, renewed ``rounds`` times.
 
-    ``encoded`` has one column ``classes``.  Each round uses another share of the texts.
+    ``encoded`` has one column ``classes``.  Each round uses another share of the
+    texts, so all rounds together make one pass over them.
     """
     model = LogBilinear.start(lexicon.class_sizes)
     share = lexicon.class_sizes / lexicon.class_sizes.sum()
