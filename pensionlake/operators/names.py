@@ -88,17 +88,26 @@ def short_name(name: Column) -> Column:
     return F.substring(core, 1, 4)
 
 
+def _unused(wanted: str, taken: list[str]) -> str:
+    """``wanted``, with underscores added until no column of that name is taken."""
+    while wanted.lower() in {name.lower() for name in taken}:
+        wanted += "_"
+    return wanted
+
+
 def _on_distinct(df: DataFrame, col: str, out: str, clean: Callable[[Column], Column]) -> DataFrame:
     """Clean the distinct values of ``col``, store them, and join them back.
 
     Rows without a name need no partner, so they don't gather at one key.
     """
     path = new_run_path(df.sparkSession, "name_map")
-    names = df.filter(F.col(col).isNotNull()).select(F.col(col).alias("__name")).distinct()
-    names.withColumn("__clean", clean(F.col("__name"))).write.parquet(path)
+    raw = _unused("raw_name", [*df.columns, out])
+    cleaned = _unused("cleaned_name", [*df.columns, out, raw])
+    names = df.filter(F.col(col).isNotNull()).select(F.col(col).alias(raw)).distinct()
+    names.withColumn(cleaned, clean(F.col(raw))).write.parquet(path)
     mapped = df.sparkSession.read.parquet(path)
-    return (df.join(mapped, df[col] == mapped["__name"], "left")
-            .withColumn(out, F.coalesce("__clean", F.lit(""))).drop("__name", "__clean"))
+    return (df.join(mapped, F.col(col) == F.col(raw), "left")
+            .withColumn(out, F.coalesce(cleaned, F.lit(""))).drop(raw, cleaned))
 
 
 def normalize_names(df: DataFrame, col: str = "customer_name", out: str = "normalized_name",

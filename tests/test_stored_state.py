@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -88,12 +89,14 @@ def test_snapshots_keep_their_months(spark, small):
         assert rows(job(spark, small, "2025-12", both)) == rows(both)
 
 
-def test_synced_dimensions_hold_every_key(spark, odd):
-    full = load_jobs.reference_sync(spark, odd, incremental=True)
-    again = load_jobs.reference_sync(spark, odd, incremental=True)
+def test_synced_dimensions_hold_every_key(spark, odd, tmp_path):
+    tables = str(tmp_path / "tables")  # the last sync's mark is kept per folder
+    os.symlink(odd, tables)
+    full = load_jobs.reference_sync(spark, tables, incremental=True)
+    again = load_jobs.reference_sync(spark, tables, incremental=True)
     assert again.count() <= full.count()
     columns = full.drop("new_mark").columns
-    assert rows(load_jobs.synced_dimensions(spark, odd).select(columns)) == rows(full.select(columns))
+    assert rows(load_jobs.synced_dimensions(spark, tables).select(columns)) == rows(full.select(columns))
 
 
 def test_template_slots_in_any_order(spark):
