@@ -11,12 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pensionlake.llm import decontamination, language_model, near_duplicates, packing, quality, search, toxicity
+from pensionlake.llm import decontamination, language_model, near_duplicates, packing, quality, resampling, search, toxicity
 from pensionlake.llm.boilerplate import drop_boilerplate
+from pensionlake.llm.secret_scan import KINDS, find_secrets
 from pensionlake.llm.storage import new_path
 from pensionlake.llm.token_ledger import TokenLedger, count_tokens
 
 VOCABULARY = "word_bpe_49k.json"
+TOKEN_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -99,3 +101,23 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
     guessed = docs.select(F.lit("revise").alias("action"), "source", "lang", name, F.lit(0).alias("n_tokens"), estimate.alias("old_tokens"))
     ledger.commit("exact-counts", exact.unionByName(guessed))
     return ledger.totals()
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every document towards the benchmark texts, and the rank of the 5 % drawn by it."""
+    return resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: their number by kind, and where they stand."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], TOKEN_RANKS)
+    found = table(spark, root, "documents").select("doc_id", find_secrets("text", ranks).alias("found"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    fixed = F.filter("found", lambda s: s["kind"] != KINDS[-1])
+    return found.select("doc_id", *map(number, KINDS), F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
