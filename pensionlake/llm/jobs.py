@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pensionlake.llm import decontamination, language_model, near_duplicates, packing, quality, resampling, search, toxicity
+from pensionlake.llm import decontamination, hard_negatives, language_model, near_duplicates, packing, quality, resampling, search, toxicity
 from pensionlake.llm.boilerplate import drop_boilerplate
 from pensionlake.llm.secret_scan import KINDS, find_secrets
 from pensionlake.llm.storage import new_path
@@ -86,6 +86,15 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return search.top_inner_products(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def hard_negative_triplets(spark: SparkSession, root: str) -> DataFrame:
+    """Close vectors of another label for every fiftieth vector and its nearest of the same label.
+
+    A seventh of the labels is taken to be wrong and moved on to the next of ten classes.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, label)
+
+
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of all documents by source, language and tokenizer.
 
