@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pensionlake.session import new_run_path
 
 
-def _on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Join condition on equal keys, where null equals null."""
     cond = F.lit(True)
     for k in keys:
         cond = cond & left[k].eqNullSafe(right[k])
@@ -36,7 +37,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def _full(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     t = target.withColumn("__in_t", F.lit(True)).alias("t")
     b = batch.withColumn("__in_b", F.lit(True)).alias("b")
-    return t.join(b, _on(t, b, keys), "full_outer")
+    return t.join(b, null_safe_on(t, b, keys), "full_outer")
 
 
 def _key_cols(keys: Sequence[str]) -> list[Column]:
@@ -59,7 +60,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
 
 def insert_missing(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stored rows unchanged, plus batch rows whose key is not stored; ``origin`` tags each."""
-    new = batch.join(target, _on(batch, target, keys), "left_anti")
+    new = batch.join(target, null_safe_on(batch, target, keys), "left_anti")
     return (target.withColumn("origin", F.lit("target"))
             .unionByName(new.withColumn("origin", F.lit("batch"))))
 
@@ -100,7 +101,7 @@ def refresh_by_scope(target: DataFrame, batch: DataFrame, scope: Sequence[str])
     empty batch leaves the target unchanged.
     """
     scopes = batch.select(*scope).distinct()
-    kept = target.join(scopes, _on(target, scopes, scope), "left_anti")
+    kept = target.join(scopes, null_safe_on(target, scopes, scope), "left_anti")
     return (kept.withColumn("origin", F.lit("target"))
             .unionByName(batch.withColumn("origin", F.lit("batch"))))
 
@@ -108,7 +109,7 @@ def refresh_by_scope(target: DataFrame, batch: DataFrame, scope: Sequence[str])
 def preview_refresh(target: DataFrame, batch: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Counts a scope refresh would produce, without writing anything."""
     scopes = batch.select(*scope).distinct()
-    deleted = target.join(scopes, _on(target, scopes, scope), "left_semi")
+    deleted = target.join(scopes, null_safe_on(target, scopes, scope), "left_semi")
     tagged = (scopes.select(F.lit("scope").alias("k"))
               .unionByName(deleted.select(F.lit("deleted").alias("k")))
               .unionByName(batch.select(F.lit("inserted").alias("k")))
@@ -151,11 +152,3 @@ def store_scopes(spark: SparkSession, stored: DataFrame | None, batch: DataFrame
         batch = write_version(spark, batch, f"{table}_batch")
         batch = refresh_by_scope(stored, batch, scope).drop("origin")
     return write_version(spark, batch, table, partition_by)
-
-
-def append(df: DataFrame, path: str, target_columns: Sequence[str] | None = None) -> None:
-    """Append rows, dropping columns the target lacks; an empty batch writes nothing."""
-    out = df.select(*[c for c in df.columns if target_columns is None or c in target_columns])
-    if out.isEmpty():
-        return
-    out.write.mode("append").parquet(path)
