@@ -139,16 +139,3 @@ def write_version(spark: SparkSession, df: DataFrame, table: str, partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
-
-
-def store_scopes(spark: SparkSession, stored: DataFrame | None, batch: DataFrame, scope: Sequence[str],
-                 table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the batch's scopes in a stored table and write the table's new version.
-
-    Without a stored table the batch is its first version.  Otherwise the batch
-    is written first, since its scopes and its rows are both read.
-    """
-    if stored is not None:
-        batch = write_version(spark, batch, f"{table}_batch")
-        batch = refresh_by_scope(stored, batch, scope).drop("origin")
-    return write_version(spark, batch, table, partition_by)

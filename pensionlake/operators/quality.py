@@ -137,6 +137,17 @@ def error_summary(validated: DataFrame, limit: float = ERROR_RATE_LIMIT) -> Data
                       (rate >= limit).alias("aborted"))
 
 
+class TooManyErrors(ValueError):
+    """So many rows of a batch failed their checks that none was loaded."""
+
+
+def stop_on_errors(validated: DataFrame, limit: float = ERROR_RATE_LIMIT) -> None:
+    """Raise :class:`TooManyErrors` if the share of failed rows is ``limit`` or more."""
+    found = error_summary(validated, limit).first()
+    if found["aborted"]:
+        raise TooManyErrors(f"{found['failed_rows']} of {found['total_rows']} rows failed their checks; nothing was loaded")
+
+
 def errors_by_type(validated: DataFrame) -> DataFrame:
     return (validated.select(F.explode("_errors").alias("error_type"))
             .groupBy("error_type").count())

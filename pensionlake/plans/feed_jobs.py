@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pensionlake.operators import loads, quality
+from pensionlake.operators.stored_tables import StoredTable
 from pensionlake.plans import feeds
 from pensionlake.session import new_run_path
 from pensionlake.sources.tables import read_table
@@ -23,56 +23,64 @@ def _refs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFra
 
 
 def validated_assets(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
-    """Asset rows of the chosen versions, cleaned, resolved and checked (persisted)."""
+    """Asset rows of the chosen versions, cleaned, resolved and checked; written once for all who read them."""
     raw = feeds.asset_rows_of_period(read_table(spark, root, "asset_rows"),
                                      read_table(spark, root, "drop_files"), period)
     maps, index, profiles = _refs(spark, root)
-    return feeds.assets_pipeline(raw, maps, index, profiles, as_of=AS_OF).persist(StorageLevel.MEMORY_AND_DISK)
+    return loads.write_version(spark, feeds.assets_pipeline(raw, maps, index, profiles, as_of=AS_OF), "asset_batch")
 
 
 def assets_feed_load(spark: SparkSession, root: str, period: str | None = None,
-                     stored: DataFrame | None = None) -> DataFrame:
-    """Clean asset facts of a period (every period when none), reloaded by scope.
+                     stored: StoredTable | None = None, error_limit: float | None = None) -> DataFrame:
+    """Clean asset facts of a period's files (every period when none) in the ``stored`` table.
 
-    Valid facts replace their (month, business type, plan type) scopes of
-    the ``stored`` fact table, partitioned by month; rejected rows are exported.
+    What an earlier delivery of the same files brought is replaced; late rows of
+    other files stay.  Rejected rows are exported.  If ``error_limit`` or a larger
+    share of the rows fails its checks, the load stops and the table stays as it was.
     """
     validated = validated_assets(spark, root, period)
     export_reject_rows(spark, validated, "annuity_performance")
-    facts = loads.store_scopes(spark, stored, feeds.gold_assets(validated), feeds.ASSET_SCOPE, "asset_facts", ("month",))
-    validated.unpersist()
-    return facts
+    if error_limit is not None:
+        quality.stop_on_errors(validated, error_limit)
+    table = stored or StoredTable.new(spark, "asset_facts", "month")
+    return table.replace(feeds.gold_assets(validated), feeds.SCOPE)
 
 
 def income_feed_load(spark: SparkSession, root: str, period: str | None = None,
-                     stored: DataFrame | None = None) -> DataFrame:
-    """Fee facts per month, plan, portfolio and company from the chosen income
-    sheets; their months are replaced in the ``stored`` facts."""
+                     stored: StoredTable | None = None, error_limit: float | None = None) -> DataFrame:
+    """Fee facts per month, plan, portfolio and company, loaded like asset facts."""
     raw = feeds.asset_rows_of_period(read_table(spark, root, "income_rows"),
                                      read_table(spark, root, "drop_files"), period)
     maps, index, profiles = _refs(spark, root)
-    validated = feeds.income_pipeline(raw, maps, index, profiles)
-    return loads.store_scopes(spark, stored, feeds.income_facts(validated), feeds.INCOME_SCOPE, "income_facts", ("month",))
+    validated = loads.write_version(spark, feeds.income_pipeline(raw, maps, index, profiles), "income_batch")
+    if error_limit is not None:
+        quality.stop_on_errors(validated, error_limit)
+    table = stored or StoredTable.new(spark, "income_facts", "month")
+    return feeds.income_totals(table.replace(feeds.income_facts(validated), feeds.SCOPE))
 
 
-def _events(spark: SparkSession, root: str, table: str, date_col: str, extra: tuple[str, ...],
-            stored: DataFrame | None) -> DataFrame:
+def _events(spark: SparkSession, root: str, name: str, date_col: str, extra: tuple[str, ...],
+            stored: StoredTable | None, error_limit: float | None) -> DataFrame:
     maps, index, profiles = _refs(spark, root)
-    validated = feeds.event_pipeline(read_table(spark, root, table), maps, index, profiles,
-                                     read_table(spark, root, "contract_history"), date_col, extra)
+    validated = loads.write_version(spark, feeds.event_pipeline(
+        read_table(spark, root, f"{name}_rows"), maps, index, profiles, read_table(spark, root, "contract_history"), date_col, extra), f"{name}_batch")
+    if error_limit is not None:
+        quality.stop_on_errors(validated, error_limit)
     valid, _ = quality.split_valid(validated)
-    return loads.store_scopes(spark, stored, valid, feeds.EVENT_SCOPE, table.replace("_rows", "_facts"))
+    table = stored or StoredTable.new(spark, f"{name}_facts", "report_month")
+    return table.replace(valid.withColumn("delivery", feeds.delivery()), feeds.SCOPE)
 
 
-def award_feed_load(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
-    """Reported wins, cleaned and resolved; their report months and business
-    types are replaced in the ``stored`` facts."""
-    return _events(spark, root, "award_rows", "award_date", (), stored)
+def award_feed_load(spark: SparkSession, root: str, stored: StoredTable | None = None,
+                    error_limit: float | None = None) -> DataFrame:
+    """Reported wins, cleaned and resolved, loaded like asset facts."""
+    return _events(spark, root, "award", "award_date", (), stored, error_limit)
 
 
-def loss_feed_load(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
-    """Reported losses with loss date and assessment tag, stored as wins are."""
-    return _events(spark, root, "loss_rows", "loss_date", ("assessment_tag",), stored)
+def loss_feed_load(spark: SparkSession, root: str, stored: StoredTable | None = None,
+                   error_limit: float | None = None) -> DataFrame:
+    """Reported losses with loss date and assessment tag, loaded like asset facts."""
+    return _events(spark, root, "loss", "loss_date", ("assessment_tag",), stored, error_limit)
 
 
 def validate_rows(spark: SparkSession, root: str) -> DataFrame:

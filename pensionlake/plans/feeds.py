@@ -8,9 +8,10 @@ written from it.  Reloads replace whole scopes of the stored fact table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pensionlake.functions.dates import standardize_date
@@ -29,17 +30,21 @@ DEFAULT_SALT = "fixture-salt"
 ASSET_MEASURES = ("opening_aum", "closing_aum", "contribution", "outflow_incl_benefits", "outflow",
                   "benefits", "investment_gain")
 FEE_MEASURES = ("fixed_fee", "floating_fee", "rebate", "tax")
-ASSET_SCOPE = ("month", "business_type", "plan_type")
-INCOME_SCOPE = ("month",)
-EVENT_SCOPE = ("report_month", "business_type")
+#: Loading a file again replaces what its earlier delivery brought, and nothing else.
+SCOPE = ("delivery",)
 RETURN_RANGE = (Decimal(-1), Decimal(10))
 MAX_TEXT = {"plan_code": 255, "customer_name": 255, "portfolio_code": 255}
 GOLD_ASSET_COLUMNS = (
-    "row_id", "_file", "_row", "month", "business_type", "plan_type", "plan_code", "plan_name", "portfolio_type",
+    "row_id", "_file", "_row", "delivery", "month", "business_type", "plan_type", "plan_code", "plan_name", "portfolio_type",
     "portfolio_code", "portfolio_name", "customer_name", "account_name", "company_id", "resolved_by",
     "branch_code", "product_line_code", "group_customer_no", *ASSET_MEASURES, "annualized_return")
 
 
+def delivery(path: str = "_file") -> Column:
+    """A feed file apart from its version folder: re-delivered files share it."""
+    return F.regexp_replace(path, r"/V\d+/", "/")
+
+
 def asset_rows_of_period(rows: DataFrame, manifest: DataFrame, period: str | None) -> DataFrame:
     """Rows of the chosen file versions (one period, or every period)."""
     files = chosen_paths(manifest if period is None else manifest.filter(F.col("period") == period))
@@ -77,7 +82,7 @@ def assets_pipeline(raw: DataFrame, code_maps: DataFrame, index: DataFrame, prof
 
 def gold_assets(validated: DataFrame) -> DataFrame:
     valid, _ = quality.split_valid(validated)
-    return valid.select(*GOLD_ASSET_COLUMNS)
+    return valid.withColumn("delivery", delivery()).select(*GOLD_ASSET_COLUMNS)
 
 
 def income_pipeline(raw: DataFrame, code_maps: DataFrame, index: DataFrame, profiles: DataFrame,
@@ -102,14 +107,25 @@ def income_pipeline(raw: DataFrame, code_maps: DataFrame, index: DataFrame, prof
     return out.drop("__ignored_id", *[f"__fail_{m}" for m in FEE_MEASURES])
 
 
-def income_facts(validated: DataFrame) -> DataFrame:
-    """Fee facts per month, plan, portfolio and company (valid rows, summed)."""
-    valid, _ = quality.split_valid(validated)
-    keys = ("month", "plan_code", "portfolio_code", "company_id")
-    return valid.groupBy(*keys).agg(
+INCOME_KEYS = ("month", "plan_code", "portfolio_code", "company_id")
+
+
+def _fee_sums(rows: DataFrame, keys: Sequence[str], source_rows: Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(
         *[F.sum(m).cast("decimal(18,4)").alias(m) for m in FEE_MEASURES],
         F.min_by("product_line_code", "row_id").alias("product_line_code"),
-        F.min_by("branch_code", "row_id").alias("branch_code"), F.count("*").alias("source_rows"))
+        F.min_by("branch_code", "row_id").alias("branch_code"), source_rows.cast("long").alias("source_rows"), F.min("row_id").alias("row_id"))
+
+
+def income_facts(validated: DataFrame) -> DataFrame:
+    """Fees of the valid rows, summed per delivery, month, plan, portfolio and company."""
+    valid, _ = quality.split_valid(validated)
+    return _fee_sums(valid.withColumn("delivery", delivery()), ("delivery", *INCOME_KEYS), F.count("*"))
+
+
+def income_totals(facts: DataFrame) -> DataFrame:
+    """Stored income facts of all deliveries together, one row per month, plan, portfolio and company."""
+    return _fee_sums(facts, INCOME_KEYS, F.sum("source_rows")).drop("row_id")
 
 
 def event_pipeline(raw: DataFrame, code_maps: DataFrame, index: DataFrame, profiles: DataFrame,

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pensionlake.operators import history
 from pensionlake.operators.facts import clean_asset_facts
 from pensionlake.functions.text import strip_ws
-from pensionlake.operators.loads import store_scopes, write_version
+from pensionlake.operators.loads import write_version
 from pensionlake.operators.lookups import code_map
+from pensionlake.operators.stored_tables import StoredTable
 from pensionlake.plans import duck as _d
 from pensionlake.session import work_dir
 from pensionlake.sources.tables import read_table
@@ -113,7 +114,7 @@ def annual_cutover(spark: SparkSession, root: str, year: int = 2026) -> DataFram
 
 
 def product_line_snapshot(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
-                          stored: DataFrame | None = None) -> DataFrame:
+                          stored: StoredTable | None = None) -> DataFrame:
     """Month-end status per company and product line; replaces its month in the
     ``stored`` snapshots and returns the new table."""
     facts = _facts_named(spark, root)
@@ -121,17 +122,17 @@ def product_line_snapshot(spark: SparkSession, root: str, period: str = DEFAULT_
     snap = history.snapshot_product_line(contracts, facts, read_table(spark, root, "award_rows"),
                                          read_table(spark, root, "loss_rows"),
                                          read_table(spark, root, "code_maps"), period)
-    return store_scopes(spark, stored, snap, SNAPSHOT_SCOPE, "product_line_snapshot")
+    return (stored or StoredTable.new(spark, "product_line_snapshot", "snapshot_month")).replace(snap, SNAPSHOT_SCOPE)
 
 
 def plan_snapshot(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
-                  stored: DataFrame | None = None) -> DataFrame:
+                  stored: StoredTable | None = None) -> DataFrame:
     """Month-end status per contract in force; replaces its month in the
     ``stored`` snapshots and returns the new table."""
     facts = _facts_named(spark, root)
     contracts = synced_contracts(spark, root, period, facts)
     snap = history.snapshot_plan(contracts, facts, read_table(spark, root, "loss_rows"), period)
-    return store_scopes(spark, stored, snap, SNAPSHOT_SCOPE, "plan_snapshot")
+    return (stored or StoredTable.new(spark, "plan_snapshot", "snapshot_month")).replace(snap, SNAPSHOT_SCOPE)
 
 
 def star_schema(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pensionlake.functions.dates import standardize_date
 from pensionlake.operators import loads
+from pensionlake.operators.stored_tables import StoredTable
 from pensionlake.plans import duck as _d
 from pensionlake.session import new_run_path, work_dir
 from pensionlake.sources.tables import read_table
@@ -77,11 +78,14 @@ def _asset_sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 def load_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Re-delivered asset rows replace the stored rows of their scopes.
 
-    The new table state is written to a fresh location and read back.
+    The stored table is partitioned by the month that its month text stands for,
+    so that only months with re-delivered rows are written anew.
     """
-    target, batch = _asset_sides(spark, root)
-    state = loads.refresh_by_scope(target, batch, SCOPE)
-    return loads.write_version(spark, state, "asset_rows").select("row_id", "origin")
+    table = StoredTable.new(spark, "asset_rows", "period")
+    period = F.trunc(standardize_date("month"), "month").alias("period")
+    for rows, origin in zip(_asset_sides(spark, root), ("target", "batch")):
+        state = table.replace(rows.select("*", period, F.lit(origin).alias("origin")), (*SCOPE, "period"))
+    return state.select("row_id", "origin")
 
 
 def preview_load(spark: SparkSession, root: str) -> DataFrame:

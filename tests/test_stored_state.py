@@ -8,8 +8,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from pensionlake.operators import loads, resolve
+from pensionlake.operators import resolve
 from pensionlake.operators.aggregates import agg_template
+from pensionlake.operators.stored_tables import StoredTable
 from pensionlake.plans import history_jobs, load_jobs
 from pensionlake.streaming import lookup_queue
 
@@ -23,14 +24,6 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_scopes_are_replaced_and_others_kept(spark):
-    first = loads.store_scopes(spark, None, spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string"), ["k"], "t")
-    batch = spark.createDataFrame([(2, "x"), (2, "x"), (None, "y")], "k int, v string")
-    second = loads.store_scopes(spark, first, batch, ["k"], "t")
-    assert rows(second) == sorted([(1, "a"), (2, "x"), (2, "x"), (None, "y")], key=str)
-    assert rows(loads.store_scopes(spark, second, batch, ["k"], "t")) == rows(second)
-
-
 def test_queue_goes_on_from_its_stored_state(spark):
     queue = spark.createDataFrame([(1, "A", "a", "IN1", "pending", 0, None, NOW, NOW, None),
                                    (2, "B", "b", "IN2", "pending", 0, None, NOW, NOW, None)], QUEUE)
@@ -82,11 +75,12 @@ def test_every_tier_of_the_cascade(spark):
 
 def test_snapshots_keep_their_months(spark, small):
     for job in (history_jobs.product_line_snapshot, history_jobs.plan_snapshot):
-        november = job(spark, small, "2025-11")
-        both = job(spark, small, "2025-12", november)
+        table = StoredTable.new(spark, "snapshots", "snapshot_month")
+        november = job(spark, small, "2025-11", table)
+        both = job(spark, small, "2025-12", table)
         assert {r[0] for r in both.select("snapshot_month").distinct().collect()} == {dt.date(2025, 11, 30), dt.date(2025, 12, 31)}
         assert rows(both.filter(F.month("snapshot_month") == 11)) == rows(november)
-        assert rows(job(spark, small, "2025-12", both)) == rows(both)
+        assert rows(job(spark, small, "2025-12", table)) == rows(both)
 
 
 def test_synced_dimensions_hold_every_key(spark, odd, tmp_path):
