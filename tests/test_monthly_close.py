@@ -1,17 +1,16 @@
 """The monthly close on the small tables: every step runs (January included,
-which also raises the year's flags), the period's scopes replace the stored
-ones, and a rerun on the stored facts gives the same tables."""
+which also raises the year's flags), files replace only their own earlier
+delivery, and a rerun on the stored facts gives the same tables."""
 
 from __future__ import annotations
 
-import glob
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
-from pensionlake.plans import close_jobs, feeds
-from pensionlake.session import work_dir
+from pensionlake.operators.quality import TooManyErrors
+from pensionlake.plans import close_jobs
+from pensionlake.plans.delivery_jobs import new_feed_tables
+from pensionlake.sources.drops import chosen_paths
 from pensionlake.sources.tables import read_table
 
 PERIOD = "202501"
@@ -19,41 +18,48 @@ STEPS = {"asset_batch", "rejects", "income_facts", "award_facts", "loss_facts",
          "contract_history", "product_line_snapshot", "plan_snapshot"}
 
 
-def _latest_written(spark, table):
-    base = work_dir(spark)
-    base = base[len("file:"):] if base.startswith("file:") else base
-    paths = [p for p in glob.glob(os.path.join(base, table, "*")) if os.path.isdir(p)]
-    return max(paths, key=os.path.getmtime)
+def counts(summary):
+    return {r["table"]: r["rows"] for r in summary.collect()}
 
 
 @pytest.fixture(scope="module")
 def closed(spark, small):
-    summary = {r["table"]: r["rows"] for r in close_jobs.monthly_close(spark, small, PERIOD).collect()}
-    return summary, {t: _latest_written(spark, t) for t in ("asset_batch", "asset_facts")}
+    first = counts(close_jobs.monthly_close(spark, small, PERIOD))
+    tables = new_feed_tables(spark)
+    for period in ("202502", PERIOD):  # the later month is delivered first
+        last = counts(close_jobs.monthly_close(spark, small, period, stored=tables))
+    return first, tables, last
 
 
 def test_close_runs_every_step(spark, small, closed):
-    summary, _ = closed
-    assert set(summary) == STEPS
+    summary, _, last = closed
+    assert set(summary) == set(last) == STEPS
     assert summary["contract_history"] >= read_table(spark, small, "contract_history").count()
+    assert summary["asset_batch"] == last["asset_batch"] and summary["asset_facts"] > last["asset_facts"]
 
 
-def test_scope_reload_replaces_batch_scopes(spark, closed):
-    summary, paths = closed
-    batch_facts = feeds.gold_assets(spark.read.parquet(paths["asset_batch"]))
-    facts = spark.read.parquet(paths["asset_facts"])
-    scopes = batch_facts.select(*feeds.ASSET_SCOPE).distinct()
-    cond = [facts[c].eqNullSafe(scopes[c]) for c in feeds.ASSET_SCOPE]
-    assert facts.join(scopes, cond, "left_semi").count() == batch_facts.count()
-    assert summary["asset_facts"] == facts.count()
-    assert facts.filter(F.col("month").isNull()).count() == 0
+def test_files_keep_each_others_rows(spark, small, closed):
+    _, tables, last = closed
+    files = chosen_paths(read_table(spark, small, "drop_files").filter(F.col("period").isin("202502", PERIOD)))
+    for feed, table in (("assets", "asset_rows"), ("awards", "award_rows"), ("losses", "loss_rows")):
+        facts = tables[feed].read()
+        delivered = read_table(spark, small, table).join(files, "_file", "left_semi")
+        assert facts.join(delivered, "row_id", "left_anti").isEmpty()
+    assert tables["assets"].read().select("_file").distinct().count() == 2
+    late = tables["assets"].read().filter((F.month("month") == 1) & F.col("_file").contains("/202502/"))
+    assert not late.isEmpty()  # January rows of the February drop outlive January's load
 
 
 def test_rerun_on_stored_facts_is_stable(spark, small, closed):
-    summary, paths = closed
-    stored = spark.read.parquet(paths["asset_facts"])
-    again = {r["table"]: r["rows"] for r in
-             close_jobs.monthly_close(spark, small, PERIOD, stored_facts=stored).collect()}
-    assert again["asset_facts"] == summary["asset_facts"]
-    assert again["asset_batch"] == summary["asset_batch"]
-    assert again["contract_history"] == summary["contract_history"]
+    _, tables, last = closed
+    before = {feed: sorted(map(str, table.read().collect())) for feed, table in tables.items()}
+    assert counts(close_jobs.monthly_close(spark, small, PERIOD, stored=tables)) == last
+    assert {feed: sorted(map(str, table.read().collect())) for feed, table in tables.items()} == before
+
+
+def test_bad_period_loads_nothing(spark, small, closed):
+    _, tables, _ = closed
+    versions = {feed: table.versions().count() for feed, table in tables.items()}
+    with pytest.raises(TooManyErrors):
+        close_jobs.monthly_close(spark, small, PERIOD, stored=tables, error_limit=0.0)
+    assert {feed: table.versions().count() for feed, table in tables.items()} == versions
