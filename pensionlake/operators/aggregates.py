@@ -44,6 +44,22 @@ def agg_concat_distinct(col, sep: str = ",") -> Column:
     return F.when(F.size(vals) > 0, F.array_join(vals, sep))
 
 
+def concat_distinct(df: DataFrame, keys: Sequence[str], value: Column, order: str = "row_id", sep: str = "+") -> DataFrame:
+    """Per key, the distinct non-blank values joined as first seen by ``order`` (``first_seen``) and ``sorted``.
+
+    Each value is reduced to its first place before the shuffle, so a key with very many
+    rows sends only its distinct values.  Keys without a value have nulls.
+    """
+    firsts = df.withColumn("__value", nonblank(value)).groupBy(*keys, "__value").agg(F.min(order).alias("__first"))
+    found = F.collect_list(F.when(F.col("__value").isNotNull(), F.struct("__first", "__value")))
+    seen = firsts.groupBy(*keys).agg(F.sort_array(found)["__value"].alias("__seen"))
+
+    def joined(values: Column) -> Column:
+        return F.when(F.size(values) > 0, F.array_join(values, sep))
+
+    return seen.select(*keys, joined(F.col("__seen")).alias("first_seen"), joined(F.array_sort("__seen")).alias("sorted"))
+
+
 def agg_count_distinct(col) -> Column:
     """Exact distinct count of non-blank values; null (not 0) when there are none."""
     return F.nullif(F.count_distinct(nonblank(col)), F.lit(0))

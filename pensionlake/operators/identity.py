@@ -120,6 +120,40 @@ def pruned_index(index: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, counts
 
 
+LOG_KEY = ("lookup_type", "lookup_key")
+
+
+def replay_log(log: DataFrame) -> DataFrame:
+    """The identity index that a log of its changes leads to.
+
+    Entries count in order of changed_at, then change_id.  A key's first entry gives
+    its mapping; later ones add a hit each and replace it if their confidence is
+    strictly greater (null is lowest).  An entry without a company_id removes the
+    mapping.  So a key's state follows from the entries after its last removal: the
+    most confident, and of those the first.  Both steps are aggregates that combine
+    before the shuffle; no key's entries are gathered.
+    """
+    at = F.struct("changed_at", "change_id")
+    removed = log.filter(F.col("company_id").isNull()).groupBy(*LOG_KEY).agg(F.max(at).alias("removed"))
+    alive = log.join(removed, list(LOG_KEY), "left").filter(F.col("company_id").isNotNull() & (F.col("removed").isNull() | (at > F.col("removed"))))
+    rank = F.struct(F.col("confidence").isNull(), -F.col("confidence"), "changed_at", "change_id")
+    best = alive.groupBy(*LOG_KEY).agg(F.min_by(F.struct("company_id", "confidence", "source"), rank).alias("best"),
+                                       (F.count("*") - 1).cast("int").alias("hit_count"))
+    return best.select(*LOG_KEY, "best.company_id", "best.confidence", "best.source", "hit_count")
+
+
+def without_source(log: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
+    """(index as if ``source`` had never written, mappings that then disappear).
+
+    ``changed`` marks keys that have another company now, or had none before.
+    """
+    full = replay_log(log).select(*LOG_KEY, F.col("company_id").alias("company_now"))
+    rebuilt = replay_log(log.filter(F.col("source") != source))
+    changed = ~F.col("company_id").eqNullSafe(F.col("company_now"))
+    return (rebuilt.join(full, list(LOG_KEY), "left").withColumn("changed", changed).drop("company_now"),
+            full.join(rebuilt, list(LOG_KEY), "left_anti"))
+
+
 def match_score(match_type: Column) -> Column:
     expr = None
     for name, score in MATCH_TYPE_SCORES.items():

@@ -7,7 +7,7 @@ Each function is ``DataFrame -> DataFrame`` and composes with
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pensionlake.functions.text import (col_, is_blank, normalize_plan_code,
                                         strip_ws)
 from pensionlake.operators.lookups import code_map, lookup
+from pensionlake.session import new_run_path
 
 POOLED, SINGLE, OCCUPATIONAL = "集合计划", "单一计划", "职业年金"
 # Default plan codes for blank codes, by plan type.
@@ -204,15 +205,29 @@ def extract_contacts(df: DataFrame, column: str) -> DataFrame:
             .drop("__contact"))
 
 
-def forward_fill(df: DataFrame, cols: list[str], partition: tuple[str, ...] = ("_file", "_sheet"),
-                 order: str = "_row") -> DataFrame:
+def forward_fill(df: DataFrame, cols: Sequence[str], partition: Sequence[str] = ("_file", "_sheet"),
+                 order: Sequence[str] = ("_row",)) -> DataFrame:
     """Carry the last non-null value down within each sheet (merged cells).
 
-    The window is partitioned per file and sheet, so one workbook's rows
-    never meet another's.
+    A sheet may spread over many tasks: rows are stored in ranges by sheet and
+    position, each range fills its own gaps, and the last values of a sheet's earlier
+    ranges fill those at a range's top.  Null parts of ``partition`` form sheets of their own.
     """
-    w = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumns({c: F.last(F.col(c), ignorenulls=True).over(w) for c in cols})
+    path = new_run_path(df.sparkSession, "sheet_ranges")
+    sheet = F.struct(*partition)
+    (df.select(F.struct(*df.columns).alias("row"), sheet.alias("sheet"), F.struct(*order).alias("place"))
+     .repartitionByRange("sheet", "place").withColumn("part", F.spark_partition_id()).write.parquet(path))
+    rows = df.sparkSession.read.parquet(path)
+    last = [F.max_by(F.col("row")[c], F.when(F.col("row")[c].isNotNull(), F.col("place"))).alias(f"last_{i}") for i, c in enumerate(cols)]
+    before = Window.partitionBy("sheet").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy("sheet", "part").agg(*last)
+               .select("sheet", "part", *(F.last(f"last_{i}", ignorenulls=True).over(before).alias(f"carried_{i}") for i in range(len(cols)))))
+    above = Window.partitionBy("part", "sheet").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    filled = [F.coalesce(F.last(F.col("row")[c], ignorenulls=True).over(above), F.col(f"carried_{i}")).alias(f"filled_{i}") for i, c in enumerate(cols)]
+    same = F.col("r.sheet").eqNullSafe(F.col("c.sheet")) & (F.col("r.part") == F.col("c.part"))
+    out = rows.alias("r").join(carried.alias("c"), same, "left").select("row", "r.sheet", "r.part", "place", *(f"carried_{i}" for i in range(len(cols))))
+    out = out.select("row", *filled)
+    return out.select(*(F.col(f"filled_{cols.index(c)}").alias(c) if c in cols else F.col("row")[c].alias(c) for c in df.columns))
 
 
 def apply_steps(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:

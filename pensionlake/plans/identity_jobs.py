@@ -11,6 +11,7 @@ from pensionlake.functions.registry_json import HIT_FIELDS
 from pensionlake.functions.text import is_blank, strip_ws
 from pensionlake.operators import identity
 from pensionlake.operators.loads import write_version
+from pensionlake.operators.name_matching import closest_names
 from pensionlake.plans import duck as _d
 from pensionlake.sources.tables import read_table
 
@@ -54,6 +55,22 @@ def prune_index(spark: SparkSession, root: str) -> DataFrame:
     return identity.prune_index(index).select("index_id", "reason")
 
 
+def rollback_source(spark: SparkSession, root: str, source: str = "legacy_migration") -> DataFrame:
+    """The identity index as it would be if ``source`` had never written to it.
+
+    The rebuilt index is written, and so are the mappings that disappear with the source.
+    """
+    rebuilt, gone = identity.without_source(read_table(spark, root, "index_log"), source)
+    write_version(spark, gone, "rolled_back_mappings")
+    return write_version(spark, rebuilt, "company_index")
+
+
+def suggest_companies(spark: SparkSession, root: str, max_distance: int = 2) -> DataFrame:
+    """For each customer name without a company id, the registered name within a few typing errors."""
+    aliases = build_alias_table(spark, root)
+    return closest_names(unresolved_names(spark, root), aliases, max_distance)
+
+
 def rescore_index(spark: SparkSession, root: str) -> DataFrame:
     """Registry-sourced confidences recomputed from stored search hits."""
     return identity.rescore_index(read_table(spark, root, "company_index"),
@@ -248,3 +265,13 @@ FILL_PLAN_FROM_CONTRACTS_SQL = (
 UNRESOLVED_NAMES_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(
     f"SELECT '{t}' AS source_table, {_d.strip(n)} AS name FROM {t} WHERE {_d.blank(i)} AND {_d.strip(n)} <> ''"
     for t, i, n in NAME_SOURCES) + ")"
+
+_REPLAY = ("SELECT lookup_type, lookup_key, arg_max(company_id, o) AS company_id, arg_max({{confidence: confidence}}, o).confidence AS confidence, "
+           "arg_max(source, o) AS source, count(*) - 1 AS hit_count FROM (SELECT *, "
+           "(COALESCE(confidence, -1), -epoch_us(changed_at), -change_id) AS o FROM (SELECT *, max(CASE WHEN company_id IS NULL THEN "
+           "(changed_at, change_id) END) OVER (PARTITION BY lookup_type, lookup_key) AS removed FROM index_log WHERE {where}) "
+           "WHERE company_id IS NOT NULL AND (removed IS NULL OR (changed_at, change_id) > removed)) GROUP BY ALL")
+ROLLBACK_SOURCE_SQL = (
+    f"WITH f AS ({_REPLAY.format(where='true')}), r AS ({_REPLAY.format(where="source <> 'legacy_migration'")}) "
+    "SELECT r.lookup_type, r.lookup_key, r.company_id, r.confidence, r.source, r.hit_count::INT AS hit_count, "
+    "f.company_id IS DISTINCT FROM r.company_id AS changed FROM r LEFT JOIN f USING (lookup_type, lookup_key)")

@@ -88,6 +88,21 @@ def load_refresh(spark: SparkSession, root: str) -> DataFrame:
     return state.select("row_id", "origin")
 
 
+APPEND_FROM = "202501"
+NOT_STORED = ("region", "pension_center", "reporter", "insert_sql")
+
+
+def load_append(spark: SparkSession, root: str) -> DataFrame:
+    """Reported wins of newer drops appended to those stored, which lack some columns of the sheets."""
+    rows = read_table(spark, root, "award_rows")
+    newer = F.coalesce(F.regexp_extract("_file", r"(?:^|/)(\d{6})/", 1) >= APPEND_FROM, F.lit(False))
+    table = StoredTable.new(spark, "award_rows")
+    table.append(rows.filter(~newer).drop(*NOT_STORED))
+    dropped = table.append(rows.filter(newer), batch_id=f"from-{APPEND_FROM}")
+    loads.write_version(spark, spark.createDataFrame([(APPEND_FROM, dropped)], "batch string, dropped array<string>"), "appended_batches")
+    return table.read()
+
+
 def preview_load(spark: SparkSession, root: str) -> DataFrame:
     """What the scope reload would delete and insert, writing nothing."""
     target, batch = _asset_sides(spark, root)
@@ -272,3 +287,5 @@ REFERENCE_SYNC_SQL = (
     "'authoritative' AS source, false AS needs_review, (SELECT max(updated_at) FROM plan_registry) AS new_mark "
     "FROM (SELECT *, row_number() OVER (PARTITION BY kind, plan_code, portfolio_code "
     "ORDER BY updated_at DESC NULLS LAST, record_id DESC) rn FROM plan_registry) WHERE rn = 1")
+
+LOAD_APPEND_SQL = "SELECT * EXCLUDE (region, pension_center, reporter, insert_sql) FROM award_rows"
