@@ -66,11 +66,11 @@ def agg_count_distinct(col) -> Column:
 
 
 def agg_template(template: str, fields: Sequence[str], order: str = "row_id") -> Column:
-    """Fill ``{field}`` slots with each field's first non-blank value, or ''.
+    """Fill ``{field}`` slots with each field's first non-null value as stored, or ''.
 
     Slots may stand in any order and repeat; braces around other names stay."""
     parts = re.split("(" + "|".join(re.escape("{" + f + "}") for f in fields) + ")", template) if fields else [template]
-    slots = {"{" + f + "}": F.coalesce(agg_first(f, order), F.lit("")) for f in fields}
+    slots = {"{" + f + "}": F.coalesce(F.min_by(f, F.when(F.col(f).isNotNull(), F.col(order))), F.lit("")) for f in fields}
     return F.concat(*[slots.get(part, F.lit(part)) for part in parts])
 
 

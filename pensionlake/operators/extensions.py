@@ -54,6 +54,10 @@ class RowStepError(RuntimeError):
     """A row step failed and the run was asked to stop on errors."""
 
 
+class RowFault(ValueError):
+    """Raised by a row step for a fault of the row; only its text is reported."""
+
+
 def apply_row_step(df: DataFrame, step: Callable[[dict], tuple[dict, list[str]]],
                    stop_on_error: bool = False) -> DataFrame:
     """Run ``step(row) -> (row, warnings)`` on every row.
@@ -80,10 +84,10 @@ def apply_row_step(df: DataFrame, step: Callable[[dict], tuple[dict, list[str]]]
                     errs.append([])
                 except Exception as err:
                     if stop_on_error:
-                        raise RowStepError(f"row step failed: {err!r}") from err
+                        raise RowStepError(f"row step failed at {names[0]} {row[names[0]]}: {err!r}") from err
                     out.append(row)
                     warns.append([])
-                    errs.append([f"{type(err).__name__}: {err}"])
+                    errs.append([str(err) if isinstance(err, RowFault) else f"{type(err).__name__}: {err}"])
             frame = pd.DataFrame(out, columns=names)
             frame["_warnings"] = warns
             frame["_errors"] = errs

@@ -206,6 +206,32 @@ def propagate_names(contracts: DataFrame, profiles: DataFrame) -> DataFrame:
             .drop("__profile_name"))
 
 
+def renamed_plans(registry: DataFrame) -> DataFrame:
+    """plan_code and newest name of the plans that the registry's log knows under several names."""
+    plans = registry.filter((F.col("kind") == "plan") & F.col("plan_name").isNotNull())
+    newest = F.max_by("plan_name", F.struct(F.col("updated_at").isNotNull(), "updated_at", "record_id"))
+    return (plans.groupBy("plan_code").agg(F.count_distinct("plan_name").alias("names"), newest.alias("new_plan_name"))
+            .filter(F.col("names") > 1).drop("names"))
+
+
+def propagate_plan_names(rows: DataFrame, plans: DataFrame, lines: DataFrame) -> DataFrame:
+    """Names of renamed plans and of product lines copied into contract or snapshot rows.
+
+    ``plans`` comes from :func:`renamed_plans`; ``lines`` has key and value.  Only names
+    that ``rows`` have are touched, and ``changed`` says whether any differs now.
+    """
+    out, changed, kept = rows, F.lit(False), rows.columns
+    lines = lines.select(F.col("key").alias("product_line_code"), F.col("value").alias("new_product_line_name"))
+    for name, code, table in (("plan_name", "plan_code", plans), ("product_line_name", "product_line_code", lines)):
+        if name in kept:
+            out = out.join(table, code, "left")
+            new = F.coalesce(f"new_{name}", name)
+            changed |= ~new.eqNullSafe(F.col(name))
+            out = out.withColumn(f"new_{name}", new)
+    names = [F.col(f"new_{c}").alias(c) if f"new_{c}" in out.columns else F.col(c) for c in kept]
+    return out.select(*names, changed.alias("changed"))
+
+
 def newest_per_index_key(index: DataFrame) -> DataFrame:
     """One row per (lookup_key, lookup_type): the greatest index_id."""
     cols = [c for c in index.columns if c not in INDEX_KEY]

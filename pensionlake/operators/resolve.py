@@ -173,11 +173,31 @@ def resolve_companies_legacy(rows: DataFrame, index: DataFrame, code_maps: DataF
     return df.withColumn("company_id", company).drop("__l1", "__l2", "__l3", "__l4", "__l5")
 
 
-def repair_null_ids(stored: DataFrame, index: DataFrame, code_maps: DataFrame, **kw) -> DataFrame:
-    """Stored rows whose id is null get one from the legacy cascade; others unchanged."""
-    missing = stored.filter(F.col("company_id").isNull()).drop("company_id")
-    fixed = resolve_companies_legacy(missing, index, code_maps, **kw)
-    return stored.filter(F.col("company_id").isNotNull()).unionByName(fixed.select(*stored.columns))
+def single_plan_owners(registry: DataFrame) -> DataFrame:
+    """plan_code (key) and company (value) of single-employer plans, by their newest record."""
+    plans = registry.filter(F.col("kind") == "plan")
+    newest = F.max_by(F.struct("plan_type", "company_id"), F.struct(F.col("updated_at").isNotNull(), "updated_at", "record_id"))
+    return (plans.groupBy(F.col("plan_code").alias("key")).agg(newest.alias("r"))
+            .filter((F.col("r.plan_type") == "单一计划") & ~is_blank("r.company_id") & ~F.col("key").startswith("AN"))
+            .select("key", F.col("r.company_id").alias("value")))
+
+
+def repair_company_ids(missing: DataFrame, owners: DataFrame, code_maps: DataFrame, aliases: DataFrame,
+                       plan_col: str = "plan_code", name_col: str = "customer_name", default_id: str = "0000000000") -> DataFrame:
+    """Company ids for stored rows without one: ``company_id`` and ``repaired_by``.
+
+    A single-employer plan gives its owner; a row without a name its hard-coded plan's
+    company or the default; any other row the company registered under its exact
+    name.  ``owners`` comes from :func:`single_plan_owners`, ``aliases`` has alias and company_id.
+    """
+    plan = normalize_plan_code(plan_col)
+    df = lookup(missing.withColumn("repaired_by", F.lit(None).cast("string")), owners, plan, "by_plan")
+    df = lookup(df, code_map(code_maps, "hardcoded_plan"), plan, "by_fixed_plan")
+    df = lookup(df, aliases.select(F.col("alias").alias("key"), F.col("company_id").alias("value")), strip_ws(name_col), "by_name")
+    nameless = is_blank(name_col)
+    company = F.coalesce("by_plan", F.when(nameless, F.coalesce("by_fixed_plan", F.lit(default_id))), "by_name")
+    by = F.when(F.col("by_plan").isNotNull(), "plan").when(nameless, "nameless").when(F.col("by_name").isNotNull(), "name")
+    return df.withColumn("company_id", company).withColumn("repaired_by", by).drop("by_plan", "by_fixed_plan", "by_name")
 
 
 def backflow_mappings(resolved: DataFrame, plan_col: str = "plan_code", source_domain: str = "annuity_performance"

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pensionlake.operators import history
+from pensionlake.operators import history, identity
 from pensionlake.operators.facts import clean_asset_facts
 from pensionlake.functions.text import strip_ws
 from pensionlake.operators.loads import write_version
@@ -135,6 +137,32 @@ def plan_snapshot(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
     return (stored or StoredTable.new(spark, "plan_snapshot", "snapshot_month")).replace(snap, SNAPSHOT_SCOPE)
 
 
+def propagate_plan_names(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
+                         history_table: StoredTable | None = None, snapshots: Mapping[str, StoredTable] | None = None) -> DataFrame:
+    """Renamed plans and product lines carried into the stored contract history and snapshots.
+
+    Only rows whose names differ are written, and only their partitions.  ``snapshots``
+    holds the product_line and plan snapshots; without tables, new ones are filled for ``period``.
+    """
+    plans = write_version(spark, identity.renamed_plans(read_table(spark, root, "plan_registry")), "renamed_plans")
+    lines = code_map(read_table(spark, root, "code_maps"), "product_line")
+    if history_table is None:
+        history_table = StoredTable.new(spark, "contract_history", "status_year")
+        history_table.replace(read_table(spark, root, "contract_history"), ["contract_id"])
+    if snapshots is None:
+        snapshots = {"product_line": StoredTable.new(spark, "product_line_snapshot", "snapshot_month"),
+                     "plan": StoredTable.new(spark, "plan_snapshot", "snapshot_month")}
+        product_line_snapshot(spark, root, period, snapshots["product_line"])
+        plan_snapshot(spark, root, period, snapshots["plan"])
+    before = history_table.read()
+    for table, key in ((history_table, ("contract_id",)), (snapshots["product_line"], ("snapshot_month", "company_id", "product_line_code")),
+                       (snapshots["plan"], ("snapshot_month", "contract_id"))):
+        renamed = identity.propagate_plan_names(table.read(), plans, lines).filter("changed").drop("changed")
+        if not renamed.isEmpty():
+            table.replace(renamed, key)
+    return identity.propagate_plan_names(before, plans, lines).select("contract_id", "plan_name", "product_line_name", "changed")
+
+
 def star_schema(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The reporting fact with its customer, product-line and time attributes.
 
@@ -286,3 +314,11 @@ WIN_LOSS_SUMMARY_SQL = (
     "count(DISTINCT CASE WHEN NOT win THEN company END) AS loss_companies, "
     "count(*) FILTER (WHERE win) - count(*) FILTER (WHERE NOT win) AS net "
     f"FROM ({_side('award_rows', True)} UNION ALL {_side('loss_rows', False)}) WHERE month IS NOT NULL GROUP BY ALL")
+
+PROPAGATE_PLAN_NAMES_SQL = (
+    "WITH p AS (SELECT plan_code, arg_max(plan_name, (COALESCE(updated_at, TIMESTAMP '0001-01-01'), record_id)) AS name FROM plan_registry "
+    "WHERE kind = 'plan' AND plan_name IS NOT NULL GROUP BY plan_code HAVING count(DISTINCT plan_name) > 1), "
+    "n AS (SELECT c.contract_id, c.plan_name AS old_plan, c.product_line_name AS old_line, COALESCE(p.name, c.plan_name) AS plan_name, "
+    "COALESCE(l.value, c.product_line_name) AS product_line_name FROM contract_history c LEFT JOIN p USING (plan_code) "
+    f"LEFT JOIN {_d.code_map('product_line')} l ON l.key = c.product_line_code) "
+    "SELECT contract_id, plan_name, product_line_name, plan_name IS DISTINCT FROM old_plan OR product_line_name IS DISTINCT FROM old_line AS changed FROM n")

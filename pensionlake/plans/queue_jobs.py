@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pensionlake.operators.loads import write_version
+from pensionlake.operators.stored_tables import StoredTable
 from pensionlake.operators.trustee import trustee_records
 from pensionlake.plans import duck as _d
 from pensionlake.session import new_run_path
@@ -33,6 +35,15 @@ def advance_lookups(spark: SparkSession, root: str, as_of: dt.datetime = QUEUE_A
     return queue.select(*lookup_queue.QUEUE_COLUMNS)
 
 
+def drain_lookups(spark: SparkSession, root: str, as_of: dt.datetime = QUEUE_AS_OF, table: StoredTable | None = None,
+                  batch: int | None = None) -> DataFrame:
+    """The lookup queue worked until no request is open; ``table`` goes on from a stored state."""
+    if table is None:
+        table = StoredTable.new(spark, "lookup_queue")
+        table.append(read_table(spark, root, "lookup_queue").withColumn("company_id", F.lit(None).cast("string")))
+    return lookup_queue.drain(table, read_table(spark, root, "company_index"), as_of, batch).select("queue_id", "status", "attempts", "company_id")
+
+
 def lookup_backlog(spark: SparkSession, root: str, as_of: dt.datetime = QUEUE_AS_OF,
                    limit: int = lookup_queue.DEFAULT_LIMIT) -> DataFrame:
     """Queue counts by status, due requests and the over-limit flag."""
@@ -107,3 +118,9 @@ STREAM_DROP_INGEST_SQL = (
     "(SELECT count(*) FROM asset_rows a WHERE a._file = d.path) AS rows_read FROM drop_files d "
     "WHERE d.file_name LIKE '%规模收入数据%' AND d.file_name LIKE '%.xlsx' AND NOT starts_with(d.file_name, '~$') "
     "AND d.file_name NOT LIKE '%副本%' GROUP BY d.path")
+
+DRAIN_LOOKUPS_SQL = (
+    "SELECT queue_id, CASE WHEN NOT open THEN status WHEN hit IS NOT NULL THEN 'done' ELSE 'failed' END AS status, "
+    "CASE WHEN open AND hit IS NULL THEN greatest(3, attempts + 1) ELSE attempts END AS attempts, CASE WHEN open THEN hit END AS company_id "
+    "FROM (SELECT *, status IN ('pending', 'processing') AS open FROM lookup_queue) q LEFT JOIN (SELECT lookup_key, min(company_id) AS hit "
+    "FROM company_index WHERE lookup_type = 'customer_name' GROUP BY lookup_key) i ON i.lookup_key = q.normalized_name")

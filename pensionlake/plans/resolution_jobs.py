@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pensionlake.functions.text import normalize_plan_code, strip_ws
+from pensionlake.functions.registry_json import hit_fields
+from pensionlake.functions.text import is_blank, normalize_plan_code, strip_ws
 from pensionlake.operators import names, resolve
+from pensionlake.operators.identity import build_alias_table
 from pensionlake.operators.loads import write_version
-from pensionlake.functions.registry_json import hit_fields
+from pensionlake.operators.stored_tables import StoredTable
+from pensionlake.plans import duck as _d
 from pensionlake.plans.feeds import DEFAULT_SALT
+from pensionlake.plans.identity_jobs import BUILD_ALIAS_TABLE_SQL, NAME_SOURCES
 from pensionlake.sources.tables import read_table
 from pensionlake.streaming import lookup_queue
 
@@ -95,6 +100,32 @@ def resolve_companies_legacy(spark: SparkSession, root: str) -> DataFrame:
     return out.select("row_id", "company_id")
 
 
+def repair_company_ids(spark: SparkSession, root: str, tables: Mapping[str, StoredTable] | None = None) -> DataFrame:
+    """Missing company ids of all four feeds filled in their stored rows.
+
+    ``tables`` holds each feed's stored rows by table name; without it new ones are
+    made.  Only rows that get an id are written.
+    """
+    owners = write_version(spark, resolve.single_plan_owners(read_table(spark, root, "plan_registry")), "plan_owners")
+    aliases = write_version(spark, build_alias_table(read_table(spark, root, "company_profiles")), "aliases")
+    found = None
+    for source, id_col, name_col in NAME_SOURCES:
+        table = tables[source] if tables else StoredTable.new(spark, source)
+        if not table.exists():
+            table.append(read_table(spark, root, source))
+        stored = table.read()
+        # The raw id column may be called company_id itself, so rows are repaired by their key columns alone.
+        missing = stored.filter(is_blank(id_col)).select("row_id", "plan_code", F.col(name_col).alias("customer_name"))
+        repaired = write_version(spark, resolve.repair_company_ids(missing, owners, read_table(spark, root, "code_maps"), aliases), "repaired_ids")
+        new = repaired.filter(F.col("company_id").isNotNull()).select("row_id", F.col("company_id").alias("new_id"))
+        filled = stored.join(new, "row_id").withColumn(id_col, F.col("new_id")).select(stored.columns)
+        if not new.isEmpty():
+            table.replace(filled, ["row_id"])
+        part = repaired.select(F.lit(source).alias("source_table"), "row_id", "company_id", "repaired_by")
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 def backflow_mappings(spark: SparkSession, root: str) -> DataFrame:
     """Index mappings from rows that carried their own real company id."""
     return resolve.backflow_mappings(resolved_assets(spark, root))
@@ -164,3 +195,15 @@ def resolution_stats(spark: SparkSession, root: str) -> DataFrame:
                          F.when(F.col("n") > 0, F.col("rows") / F.col("n")).alias("share"))
     share = F.col("rows") / F.sum("rows").over(Window.partitionBy("kind"))
     return tiers.unionByName(paths).withColumn("share", share).unionByName(rates)
+
+
+# Reference query (DuckDB).
+_MISSING = " UNION ALL ".join(f"SELECT '{t}' AS source_table, row_id, {_d.plan_code_norm('plan_code')} AS plan, {_d.strip(n)} AS name FROM {t} WHERE {_d.blank(i)}"
+                              for t, i, n in NAME_SOURCES)
+REPAIR_COMPANY_IDS_SQL = (
+    f"WITH a AS ({BUILD_ALIAS_TABLE_SQL}), o AS (SELECT plan_code, company_id FROM (SELECT *, row_number() OVER (PARTITION BY plan_code "
+    "ORDER BY updated_at DESC NULLS LAST, record_id DESC) AS n FROM plan_registry WHERE kind = 'plan') WHERE n = 1 AND plan_type = '单一计划' "
+    f"AND NOT {_d.blank('company_id')} AND NOT starts_with(plan_code, 'AN')) SELECT source_table, row_id, "
+    "CASE WHEN o.company_id IS NOT NULL THEN o.company_id WHEN COALESCE(m.name, '') = '' THEN COALESCE(h.value, '0000000000') ELSE a.company_id END AS company_id, "
+    "CASE WHEN o.company_id IS NOT NULL THEN 'plan' WHEN COALESCE(m.name, '') = '' THEN 'nameless' WHEN a.company_id IS NOT NULL THEN 'name' END AS repaired_by "
+    f"FROM ({_MISSING}) m LEFT JOIN o ON o.plan_code = m.plan LEFT JOIN {_d.code_map('hardcoded_plan')} h ON h.key = m.plan LEFT JOIN a ON a.alias = m.name")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pensionlake.functions.hashing import temp_company_id
 from pensionlake.operators.loads import write_version
+from pensionlake.operators.stored_tables import StoredTable
 
 PENDING, PROCESSING, DONE, FAILED = "pending", "processing", "done", "failed"
 STUCK_AFTER = dt.timedelta(minutes=15)
@@ -39,7 +40,7 @@ def is_due(as_of: dt.datetime) -> F.Column:
                                           | (F.col("next_retry_at") <= F.lit(as_of)))
 
 
-def advance(queue: DataFrame, index: DataFrame, as_of: dt.datetime, batch: int = DEFAULT_BATCH) -> DataFrame:
+def advance(queue: DataFrame, index: DataFrame, as_of: dt.datetime, batch: int | None = DEFAULT_BATCH) -> DataFrame:
     """One step of the queue: every request with its new state, ready for the next step.
 
     ``company_id`` is added to the queue's columns and holds what was found."""
@@ -47,9 +48,11 @@ def advance(queue: DataFrame, index: DataFrame, as_of: dt.datetime, batch: int =
         "status", F.when((F.col("status") == PROCESSING)
                          & (F.col("updated_at") < F.lit(as_of - STUCK_AFTER)), F.lit(PENDING))
         .otherwise(F.col("status")))
-    # The batch cap is the feature here: only the oldest due requests are taken.
-    chosen = (released.filter(is_due(as_of)).orderBy("created_at", "queue_id").limit(batch)
-              .select("queue_id").withColumn("__due", F.lit(True)))
+    # The batch cap is the feature here: only the oldest due requests are taken, or all without one.
+    chosen = released.filter(is_due(as_of))
+    if batch is not None:
+        chosen = chosen.orderBy("created_at", "queue_id").limit(batch)
+    chosen = chosen.select("queue_id").withColumn("__due", F.lit(True))
     names = (index.filter(F.col("lookup_type") == "customer_name")
              .groupBy("lookup_key").agg(F.min("company_id").alias("__hit")))
     state = (released.join(chosen, "queue_id", "left")
@@ -92,25 +95,24 @@ def backlog(queue: DataFrame, as_of: dt.datetime, limit: int = DEFAULT_LIMIT) ->
     return by_status.unionByName(extra)
 
 
-def backlog_from_stream(spark: SparkSession, queue_dir: str, schema, as_of: dt.datetime,
-                        limit: int = DEFAULT_LIMIT, name: str = "lookup_backlog") -> DataFrame:
-    """The backlog computed by a streaming aggregation over the queue files.
+def next_step(queue: DataFrame, as_of: dt.datetime) -> dt.datetime | None:
+    """When every open request is due or stuck; None if none is open."""
+    stuck = F.col("updated_at") + F.expr(f"INTERVAL {int(STUCK_AFTER.total_seconds())} SECONDS 1 MICROSECOND")
+    ready = F.when(F.col("status") == PROCESSING, stuck).otherwise(F.coalesce("next_retry_at", F.lit(as_of)))
+    last = queue.filter(F.col("status").isin(PENDING, PROCESSING)).agg(F.max(ready.cast("timestamp_ntz"))).first()[0]
+    return last and max(last, as_of)
 
-    Runs to completion (available-now trigger) into a memory table holding
-    only the few status rows, then returns that final result.
+
+def drain(table: StoredTable, index: DataFrame, as_of: dt.datetime, batch: int | None = None) -> DataFrame:
+    """Advance the stored queue step by step until no request is open.
+
+    Each step waits until all open requests are due, so their number doesn't grow with
+    the queue, and stores the new state before the next one.  A drain that
+    stopped goes on from there: no attempt is lost or made twice.
     """
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", "lookup_queue.parquet").parquet(queue_dir)
-    counts = stream.groupBy("status").agg(
-        F.count("*").alias("n"), F.count_if(is_due(as_of)).alias("due"))
-    query = (counts.writeStream.outputMode("complete").format("memory").queryName(name)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    final = spark.table(name)
-    pending = F.sum(F.when(F.col("status") == PENDING, F.col("n")).otherwise(0))
-    extra = final.agg(F.sum("due").alias("due"), pending.alias("__pending")).select(
-        F.expr(f"stack(2, 'due', CAST(due AS BIGINT), 'over_limit', "
-               f"CAST(IF(__pending > {int(limit)}, 1, 0) AS BIGINT)) AS (status, n)"))
-    return final.select("status", "n").unionByName(extra)
+    while (as_of := next_step(table.read(), as_of)) is not None:
+        table.replace(advance(table.read(), index, as_of, batch), ["queue_id"])
+    return table.read()
 
 
 def enqueue_unresolved(resolved: DataFrame, queue: DataFrame, salt: str, as_of: dt.datetime) -> DataFrame:
