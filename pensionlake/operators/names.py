@@ -23,6 +23,8 @@ STATUS_MARKERS = (
     "整顿", "清盘", "退出", "终结", "结束", "完结", "已作废", "作废", "存量", "原", "转移终止", "已终止",
     "保留账户", "已转移终止", "本部", "未使用", "集合", "企业年金计划",
 )
+# No company's name begins with these, so they need no dash after them.
+CLEAR_MARKERS = tuple(word for word in STATUS_MARKERS if word[0] in "已待")
 # Legal forms; a closing bracket group that names one belongs to the company's name.
 LEGAL_FORMS = ("合伙", "有限公司", "个人独资", "全民所有制", "集体所有制", "股份合作", "个体工商户")
 # Business lines that follow a dash.
@@ -58,7 +60,7 @@ def _bare(name: Column) -> Column:
 def normalized_name(name: Column) -> Column:
     """Upper-case name without the notes at its ends; empty for null and placeholders."""
     bare = F.upper(_bare(F.coalesce(name, F.lit(""))))
-    opening = rf"^(?:（[^（）]*）|{_any(STATUS_MARKERS)}[-—]+)+"
+    opening = rf"^(?:（[^（）]*）|{_any(STATUS_MARKERS)}[-—]+|{_any(CLEAR_MARKERS)})+"
     bracketed = rf"（(?![^（）]*{_any(LEGAL_FORMS)})[^（）]*）"
     after_dash = rf"[-—]+(?:{_any(STATUS_MARKERS + BUSINESS_LINES)}|[A-Z0-9]+)"
     closing = rf"(?:及下属子企业|{bracketed}|{after_dash}|[-—.。])+$"
@@ -76,16 +78,19 @@ def legacy_name(name: Column, to_full: bool = False) -> Column:
 
 
 def short_name(name: Column) -> Column:
-    """Two to four characters that tell a company apart.
+    """Three to six characters that tell a company apart.
 
-    Place names in front and company forms and industries behind are taken
-    off as long as two characters stay.
+    Place names in front, company forms behind and one industry before those are taken off.
+    What is longer than six characters keeps four; what is left with two or fewer
+    is drawn out to four again, with what follows it in the name.
     """
     bare = F.regexp_replace(_bare(F.coalesce(name, F.lit(""))), "（[^（）]*）", "")
-    place = rf"^(?:{_any(REGIONS)}|[一-龥]{{2,6}}?(?:省|自治区)|[一-龥]{{2,4}}?[市县])+(?=[^省市县].)"
-    core = F.regexp_replace(bare, place, "")
-    core = F.regexp_replace(core, rf"^(.{{2,}}?){_any(COMPANY_FORMS + INDUSTRIES)}+$", "$1")
-    return F.substring(core, 1, 4)
+    place = rf"^(?:{_any(REGIONS)}|[一-龥]{{2,6}}?(?:省|自治区)|[一-龥]{{2,4}}?[市县])+(?=[^省市县]..)"
+    core = F.regexp_replace(F.regexp_replace(bare, place, ""), rf"{_any(COMPANY_FORMS)}+$", "")
+    core = F.regexp_replace(core, rf"{_any(INDUSTRIES)}$", "")
+    start = F.when(core == "", 1).otherwise(F.position(core, bare))
+    return (F.when(F.length(core) > 6, F.substring(core, 1, 4))
+            .when(F.length(core) <= 2, F.substring(bare, start, F.lit(4))).otherwise(core))
 
 
 def _unused(wanted: str, taken: list[str]) -> str:

@@ -137,6 +137,22 @@ def error_summary(validated: DataFrame, limit: float = ERROR_RATE_LIMIT) -> Data
                       (rate >= limit).alias("aborted"))
 
 
+def schema_faults(df: DataFrame, schema: str) -> list[str]:
+    """Columns that are missing from a closed schema, not part of it, or of another type."""
+    wanted = dict(field.split(" ") for field in schema.split(", "))
+    return sorted({name for name, _ in wanted.items() ^ {name: kind for name, kind in df.dtypes}.items()})
+
+
+def gold_report(facts: DataFrame, schema: str, not_null: Sequence[str], non_negative: Sequence[str]) -> DataFrame:
+    """All failures of stored facts together: check_name, column_name, failures, passed."""
+    checks = {("not_null", c): F.count_if(F.col(c).isNull()) for c in not_null} | {("non_negative", c): F.count_if(F.col(c) < 0) for c in non_negative}
+    counts = F.array(*(F.struct(F.lit(check).alias("check_name"), F.lit(c).alias("column_name"), count.alias("failures"))
+                       for (check, c), count in checks.items() if c in facts.columns))
+    faults = schema_faults(facts, schema)
+    closed = facts.sparkSession.createDataFrame([("closed_schema", ",".join(faults), len(faults))], "check_name string, column_name string, failures bigint")
+    return facts.agg(F.explode(counts).alias("c")).select("c.*").unionByName(closed).withColumn("passed", F.col("failures") == 0)
+
+
 class TooManyErrors(ValueError):
     """So many rows of a batch failed their checks that none was loaded."""
 

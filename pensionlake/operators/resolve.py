@@ -21,6 +21,7 @@ from pensionlake.functions.registry_json import hit_fields
 from pensionlake.functions.text import is_blank, normalize_account_no, normalize_plan_code, strip_ws
 from pensionlake.operators.identity import PLACEHOLDER_IDS, TEMP_ID_PREFIX, match_score, resolve_overrides
 from pensionlake.operators.lookups import code_map, lookup
+from pensionlake.operators.name_matching import closest_names
 from pensionlake.operators.names import normalize_names
 
 # Index tiers tried in order: (lookup type, key column of the key set).
@@ -98,17 +99,30 @@ def registry_matches(profiles: DataFrame) -> DataFrame:
                     match_score(F.coalesce(F.col("r.match_type"), F.lit("?"))).alias("registry_confidence")))
 
 
-def resolve_registry(unresolved: DataFrame, registry: DataFrame, budget: int | None = None) -> DataFrame:
+FUZZY_CONFIDENCE = 0.80
+#: An approximate match may differ in one of so many characters.
+LETTERS_PER_ERROR = 5
+
+
+def resolve_registry(unresolved: DataFrame, registry: DataFrame, budget: int | None = None, max_errors: int = 0) -> DataFrame:
     """Look each distinct unresolved name up once, in first-seen order, up to ``budget``.
 
     ``unresolved`` has __k_name and __first (the first row id a name was
     seen at).  A budget caps calls to an external service; without one every
-    name is looked up.
+    name is looked up.  With ``max_errors``, names without an equal entry get
+    the closest one within so many typing errors, at a lower confidence.
     """
     firsts = (unresolved.filter(F.col("__k_name") != "").groupBy("__k_name")
               .agg(F.min("__first").alias("__first")))
     chosen = firsts if budget is None else firsts.orderBy("__first", "__k_name").limit(budget)
-    return chosen.join(registry, "__k_name", "inner").select("__k_name", "registry_id", "registry_confidence")
+    equal = chosen.join(registry, "__k_name", "inner").select("__k_name", "registry_id", "registry_confidence")
+    if not max_errors:
+        return equal
+    rest = chosen.join(registry, "__k_name", "left_anti").select(F.col("__k_name").alias("name"))
+    near = closest_names(rest, registry.select(F.col("__k_name").alias("alias"), F.col("registry_id").alias("company_id")), max_errors)
+    near = near.filter(F.col("distance") * LETTERS_PER_ERROR <= F.length("name"))
+    return equal.unionByName(near.select(F.col("name").alias("__k_name"), F.col("company_id").alias("registry_id"),
+                                         F.lit(FUZZY_CONFIDENCE).cast("decimal(3,2)").alias("registry_confidence")))
 
 
 def resolve_companies(rows: DataFrame, code_maps: DataFrame, index: DataFrame, profiles: DataFrame,

@@ -99,22 +99,12 @@ GOLD_NOT_NULL = ("month", "plan_code", "company_id", "business_type")
 GOLD_NON_NEGATIVE = ("opening_aum", "closing_aum")
 
 
-def validate_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Closed-schema, not-null and non-negative checks of projected facts, all reported together."""
-    facts = feeds.gold_assets(validated_assets(spark, root))
-    extra = sorted(set(facts.columns) - set(feeds.GOLD_ASSET_COLUMNS))
-    missing = sorted(set(feeds.GOLD_ASSET_COLUMNS) - set(facts.columns))
-    aggs = [F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in GOLD_NOT_NULL]
-    aggs += [F.count_if(F.col(c) < 0).alias(f"neg_{c}") for c in GOLD_NON_NEGATIVE]
-    summary = facts.agg(*aggs)
-    parts = [f"'not_null', '{c}', nn_{c}" for c in GOLD_NOT_NULL]
-    parts += [f"'non_negative', '{c}', neg_{c}" for c in GOLD_NON_NEGATIVE]
-    long = summary.selectExpr(f"stack({len(parts)}, {', '.join(parts)}) AS (check_name, column_name, failures)")
-    schema_row = facts.sparkSession.createDataFrame(
-        [("closed_schema", ",".join(extra + missing) or "", len(extra) + len(missing))],
-        "check_name string, column_name string, failures bigint")
-    out = long.unionByName(schema_row.select("check_name", "column_name", F.col("failures").cast("long")))
-    return out.withColumn("passed", F.col("failures") == 0)
+def validate_gold(spark: SparkSession, root: str, stored: StoredTable | None = None) -> DataFrame:
+    """Closed-schema, not-null and non-negative checks of the ``stored`` asset facts, all reported together.
+
+    Without a stored table the facts are loaded first."""
+    facts = assets_feed_load(spark, root) if stored is None else stored.read()
+    return quality.gold_report(facts, feeds.GOLD_ASSET_SCHEMA, GOLD_NOT_NULL, GOLD_NON_NEGATIVE)
 
 
 def export_reject_rows(spark: SparkSession, validated: DataFrame, domain: str,

@@ -34,10 +34,13 @@ FEE_MEASURES = ("fixed_fee", "floating_fee", "rebate", "tax")
 SCOPE = ("delivery",)
 RETURN_RANGE = (Decimal(-1), Decimal(10))
 MAX_TEXT = {"plan_code": 255, "customer_name": 255, "portfolio_code": 255}
-GOLD_ASSET_COLUMNS = (
-    "row_id", "_file", "_row", "delivery", "month", "business_type", "plan_type", "plan_code", "plan_name", "portfolio_type",
-    "portfolio_code", "portfolio_name", "customer_name", "account_name", "company_id", "resolved_by",
-    "branch_code", "product_line_code", "group_customer_no", *ASSET_MEASURES, "annualized_return")
+#: The closed schema of stored asset facts.
+GOLD_ASSET_SCHEMA = (
+    "row_id bigint, _file string, _row int, delivery string, month date, business_type string, plan_type string, plan_code string, "
+    "plan_name string, portfolio_type string, portfolio_code string, portfolio_name string, customer_name string, account_name string, "
+    "company_id string, resolved_by string, branch_code string, product_line_code string, group_customer_no string, "
+    + ", ".join(f"{measure} decimal(18,4)" for measure in ASSET_MEASURES) + ", annualized_return decimal(10,6)")
+GOLD_ASSET_COLUMNS = tuple(field.split()[0] for field in GOLD_ASSET_SCHEMA.split(", "))
 
 
 def delivery(path: str = "_file") -> Column:

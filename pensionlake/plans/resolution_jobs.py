@@ -79,12 +79,13 @@ def resolve_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_registry(spark: SparkSession, root: str, budget: int = REGISTRY_BUDGET) -> DataFrame:
-    """Unresolved asset names looked up once each against the stored registry answers."""
+    """Unresolved asset names looked up once each against the stored registry answers,
+    allowing for typing errors."""
     rows = names.normalize_names(_assets(spark, root), "customer_name", "__k_name")
     unresolved = rows.filter(~resolve.valid_company_id("company_code")).select(
         "__k_name", F.col("row_id").alias("__first"))
-    found = resolve.resolve_registry(unresolved, resolve.registry_matches(read_table(spark, root, "company_profiles")),
-                                     budget)
+    registry = write_version(spark, resolve.registry_matches(read_table(spark, root, "company_profiles")), "registry_matches")
+    found = resolve.resolve_registry(unresolved, registry, budget, max_errors=2)
     cacheable = F.col("registry_confidence") >= F.lit(resolve.REGISTRY_CACHE_FLOOR)
     return found.select(F.col("__k_name").alias("normalized_name"), "registry_id", "registry_confidence",
                         cacheable.alias("cache"))

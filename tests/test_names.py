@@ -8,7 +8,8 @@ from pensionlake.operators import names
 
 PLAIN = "中国平安"
 MARKED = [f"{PLAIN}-已转出", f"{PLAIN}(终止)", f"已转出-{PLAIN}", f"{PLAIN}及下属子企业", f"{PLAIN}-养老",
-          f"{PLAIN}(团托)", f"{PLAIN}（）", f"  {PLAIN}  ", f"{PLAIN}——待转出", f"(原){PLAIN}", f"{PLAIN}（已转出）"]
+          f"{PLAIN}(团托)", f"{PLAIN}（）", f"  {PLAIN}  ", f"{PLAIN}——待转出", f"(原){PLAIN}", f"{PLAIN}（已转出）", f"已转出{PLAIN}",
+          f"待转移{PLAIN}"]
 
 
 def _run(spark, values, fn, **kw):
@@ -33,6 +34,7 @@ def test_markers_and_suffixes_are_removed(spark):
     ("公司（普通合伙）", "公司（普通合伙）"),
     ("ＡＢＣ公司。", "ABC公司"),
     ("保留账户管理", "保留账户管理"),
+    ("合并资产管理", "合并资产管理"),
     ("“甲”公司", "“甲”公司"),
 ])
 def test_literal_cases(spark, raw, expected):
@@ -53,10 +55,13 @@ def test_legacy_full_width_output(spark):
 
 
 @pytest.mark.parametrize("name,expected", [
-    ("深圳市华星科技有限公司", "华星"),
-    ("上海源明钢铁集团有限公司", "源明"),
-    ("湖南省长沙市天恒生物医药股份有限公司", "天恒"),
-    ("科技有限公司", "科技"),
+    ("深圳市华星科技有限公司", "华星科技"),
+    ("上海源明钢铁集团有限公司", "源明钢铁"),
+    ("湖南省长沙市天恒生物医药股份有限公司", "天恒生物"),
+    ("东方红太阳能源有限公司", "东方红太阳"),
+    ("国家大剧院艺术团体联合会", "国家大剧"),
+    ("北京大学", "北京大学"),
+    ("科技有限公司", "科技有限"),
     ("", ""),
 ])
 def test_short_names(spark, name, expected):
