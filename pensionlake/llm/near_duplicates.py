@@ -34,7 +34,8 @@ from pensionlake.llm.storage import stored
 WORDS = 5
 #: Sets below this size use segments with one member left out.
 SMALL = 16
-FLUSH = 1_000_000
+#: Segment hashes that a task holds and texts that it reads at once, and words whose hashes it remembers.
+FLUSH, TEXTS, KEPT_WORDS = 250_000, 1_000, 100_000
 #: Signals given to a set that must be looked at in any case: as many as any set needs.
 ALWAYS = 64
 #: Rows of ids up to which a list is sent to every executor (8 bytes each).
@@ -48,29 +49,28 @@ class _WordHashes(dict):
 
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < 500_000 and len(word) < 60:
+        if len(self) < KEPT_WORDS and len(word) < 60:
             self[word] = value
         return value
 
 
-_HASHES = _WordHashes()
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * _STEPS[5]
     x = (x ^ (x >> np.uint64(29))) * _STEPS[6]
     return x ^ (x >> np.uint64(32))
 
 
-def shingle_set(text: bytes) -> np.ndarray:
+def shingle_set(text: bytes, known: _WordHashes | None = None) -> np.ndarray:
     """Sorted hashes of the distinct word n-grams of a UTF-8 text; A-Z count as a-z.
 
     A text with fewer words is one n-gram; without words the set is empty.
+    ``known`` remembers word hashes from text to text.
     """
+    known = _WordHashes() if known is None else known
     words = text.lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     width, steps = (WORDS, _STEPS) if len(words) >= WORDS else (len(words), _STEPS[4:])
     count = len(words) - width + 1
     total = np.zeros(count, np.uint64)
@@ -154,21 +154,20 @@ def _signals(docs: DataFrame, text: str, buckets: int) -> DataFrame:
         first, shared = _shared(all_hashes, owners)
         marked = np.sort(np.concatenate([shared, np.repeat(np.array(live, np.int64), ALWAYS)]))
         all_hashes, owners = all_hashes[first], owners[first]
-        edges = np.searchsorted((all_hashes >> shift).astype(np.int64), np.arange(buckets + 1))
+        used, edges = np.unique((all_hashes >> shift).astype(np.int64), return_index=True)
         low = all_hashes.astype("<u4")  # with the bucket's bits enough: a chance match only costs a later look
-        spread = np.array_split(marked, buckets)
-        rows = [(b, low[edges[b] : edges[b + 1]].tobytes(), owners[edges[b] : edges[b + 1]].tobytes(), spread[b].tobytes())
-                for b in range(buckets) if edges[b] < edges[b + 1] or len(spread[b])]
+        rows = [(int(b), low[start:end].tobytes(), owners[start:end].tobytes(), part.tobytes())
+                for b, start, end, part in zip(used, edges, [*edges[1:], len(low)], np.array_split(marked, max(1, len(used))))]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, kinds)],
                                           ["bucket", "hashes", "owners", "live"])
 
     kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, keys, live, size, seen = [], [], [], 0, set()
+        hashes, keys, live, size, seen, known = [], [], [], 0, set(), _WordHashes()
         for batch in batches:
             for value in batch[0]:
-                members = shingle_set(value.as_py())
+                members = shingle_set(value.as_py(), known)
                 key = _set_key(members)
                 if not len(members) or key in seen:
                     continue  # equal sets are one set
@@ -222,8 +221,9 @@ def sets_with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
 def _measured(docs: DataFrame, id_col: str, text: str, members: bool) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_key`` (null: empty set), the signals ``needed``, and the members if asked for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordHashes()
         for batch in batches:
-            sets = [shingle_set(value.as_py() or b"") for value in batch[1]]
+            sets = [shingle_set(value.as_py() or b"", known) for value in batch[1]]
             columns = [batch[0], pa.array([len(s) for s in sets], pa.int64()),
                        pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
                        pa.array([min(least_signals(len(s)), ALWAYS) for s in sets], pa.int64())]
@@ -307,13 +307,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "
     text without an id takes part, and its group is named by the others.
     Further columns are not read.
     """
-    rows = stored(_measured(docs, id_col, text, members=False), "shingle-counts")
-    live = stored(sets_with_candidates(docs, text), "sets-with-candidates")
+    rows = stored(_measured(docs, id_col, text, members=False), "shingle-counts", TEXTS)
+    live = stored(sets_with_candidates(docs, text), "sets-with-candidates", TEXTS)
     chosen = stored(rows.join(_small_side(live), "set_key").filter("signals >= needed").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
                     .select(F.col("doc_id").alias("chosen_id")).distinct(), "chosen-texts")
     texts = docs.join(_small_side(chosen), docs[id_col].eqNullSafe(chosen["chosen_id"]), "left_semi")
     sets = stored(_measured(texts, id_col, text, members=True).filter("set_key is not null")
-                  .select("set_key", "n_shingles", "members"), "shingle-sets")
+                  .select("set_key", "n_shingles", "members"), "shingle-sets", TEXTS)
     again = stored(sets.groupBy("set_key").count().filter("count > 1").select("set_key"), "repeated-sets")  # of repeated ids
     sets = sets.join(again, "set_key", "left_anti").union(sets.join(again, "set_key", "left_semi").dropDuplicates(["set_key"]))
     groups = link_sets(sets)
