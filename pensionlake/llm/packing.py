@@ -6,7 +6,8 @@ vector has the largest dot product with the room left, among those that fit
 whole.  When nothing fits and cutting is allowed, the longest pending example
 is cut to fill the sequence exactly.
 
-Every Spark partition packs its own rows from a pool of bounded size, so
+Every Spark partition packs its own rows from a pool of bounded size (enough
+examples to choose from, and enough tokens for a sequence), so
 nothing is shuffled and no task holds more than the pool and one example.
 """
 
@@ -30,10 +31,10 @@ END_ID = 2
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence can hold; ``loss_tokens`` None: as many as tokens."""
+    """What one sequence can hold; None: as many as tokens."""
 
     tokens: int = 4096
-    segments: int = 128
+    segments: int | None = None
     loss_tokens: int | None = None
 
 
@@ -43,11 +44,11 @@ class Packer:
 
     def __init__(self, limits: Limits, cut: bool):
         self.cut = cut
-        self.room = np.array([limits.tokens, limits.segments, limits.loss_tokens or limits.tokens], float)
+        self.room = np.array([limits.tokens, limits.segments or limits.tokens, limits.loss_tokens or limits.tokens], float)
         self.keys: list = []
         self.starts: list[int] = []
         self.losses: list[np.ndarray | None] = []  # running counts of loss-bearing tokens; None: all
-        self.need = np.zeros((POOL + 1, 3))
+        self.need = np.zeros((POOL + limits.tokens + 1, 3))
 
     def add(self, key, length: int, loss: np.ndarray | None = None) -> Iterator[list[tuple]]:
         """Take an example of ``length`` tokens; ``loss`` marks its loss-bearing ones (None: all)."""
@@ -59,9 +60,13 @@ class Packer:
         self.starts.append(0)
         self.losses.append(None if loss is None else np.concatenate([[0], np.cumsum(loss)]))
         self.need[len(self.keys) - 1] = length, 1, total
-        while len(self.keys) > POOL or self.keys and self.need[len(self.keys) - 1, 0] >= self.room[0]:
+        while self.keys and (self.need[len(self.keys) - 1, 0] >= self.room[0] or self._enough()):
             yield self._fill(self.room, first=len(self.keys) - 1 if self.need[len(self.keys) - 1, 0] >= self.room[0] else None)
 
+    def _enough(self) -> bool:
+        """Whether the pool is large, and what it holds fills a sequence."""
+        return len(self.keys) > POOL and bool((self.need[: len(self.keys)].sum(axis=0) >= self.room).any())
+
     def finish(self) -> Iterator[list[tuple]]:
         """Place what is pending.  Cut examples end in sequences of power-of-two
         lengths, which need no padding."""
