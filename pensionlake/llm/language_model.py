@@ -94,10 +94,25 @@ class Lexicon:
         return classes, float(base), float(within), len(held), rare
 
 
+def _least_held(counts: DataFrame) -> int:
+    """The smallest count that no more than ``HELD_WORDS`` words reach.
+
+    Words per count are few rows, so that no task sends its frequent words to the driver.
+    """
+    words, least = 0, 1 << 62
+    for n, types in counts.groupBy("n").agg(F.count(F.lit(1))).orderBy(F.desc("n")).limit(HELD_WORDS).collect():
+        words += types
+        if words > HELD_WORDS:
+            break
+        least = n
+    return least
+
+
 def build_lexicon(counts: DataFrame) -> Lexicon:
-    """Summarise stored word counts; the driver takes ``HELD_WORDS`` rows and a few sums."""
+    """Summarise stored word counts; the driver takes up to ``HELD_WORDS`` rows and a few sums."""
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()
+    top = sorted(counts.filter(F.col("n") >= _least_held(counts)).collect(), key=lambda row: (-row["n"], bytes(row["word"])))
+    ends = counts.filter(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     own = {END} | {bytes(row["word"]) for row in top[: OWN_CLASSES - 1]}
     rest = counts.filter(~F.col("word").isin([F.lit(w) for w in own])) if top else counts
     sums = (rest.groupBy(F.substring("word", -2, 2).alias("ending")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types"))
@@ -110,7 +125,7 @@ def build_lexicon(counts: DataFrame) -> Lexicon:
     for i, row in enumerate(largest):
         sizes[1 + OWN_CLASSES + i] += row["n"] + SMOOTHING * row["types"]
     held = {bytes(row["word"]): row["n"] for row in top}
-    held.setdefault(END, 0)
+    held[END] = ends
     n = np.array(list(held.values()), float)
     classes = np.empty(len(held), np.uint8)
     for i, word in enumerate(held):

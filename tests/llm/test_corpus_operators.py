@@ -111,6 +111,13 @@ def test_packing_keeps_every_limit():
         assert len(s) <= 3 and sum(n for _, _, n, _ in s) <= 100 and sum(examples[k].sum() for k, *_ in s) <= 40
 
 
+def test_short_texts_fill_their_sequences(spark, documents, vocabulary):
+    docs = documents([(i, WORDS[i % 12]) for i in range(3000)]).coalesce(1)
+    pieces = packing.pack_texts(docs, vocabulary).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()
+    padded = sum(row["n"] if row["n"] & (row["n"] - 1) == 0 else 4096 for row in pieces)
+    assert padded <= 1.01 * sum(row["n"] for row in pieces)
+
+
 def test_encoder_equals_the_tokenizer(vocabulary):
     odd = ["Café don’t 12½ ² İ ΟΔΟΣ. it's <|endoftext|>a", "a\x1cb c\u0085d 　e", "", "ﬁ ß ẞ é 😀", "\x00\x7f"]
     encode = Tokenizer.from_file(vocabulary).encode
@@ -246,6 +253,23 @@ def test_language_model_beats_word_counts(spark, documents):
     assert abs(np.exp(one.log_probabilities(before, every)).sum() - 1) < 1e-4
 
 
+@pytest.mark.parametrize("held", [3, 100_000])
+def test_base_score_counts_every_token(spark, documents, monkeypatch, held):
+    monkeypatch.setattr(language_model, "HELD_WORDS", held)
+    rng = random.Random(8)
+    rows = [(i, text_of(rng, 30)) for i in range(60)] + [(60, "River river " * 100), (61, None), (62, "unseen")]
+    tokens = [[*(text or "").lower().split(), "\n"] for _, text in rows]
+    counts = {}
+    for at, row in enumerate(tokens):
+        for token in row if at % 3 else ():
+            counts[token] = counts.get(token, 0) + 1
+    size = sum(counts.values()) + 0.1 * (len(counts) + 1)
+    scores = {r["doc_id"]: r for r in language_model.score_texts(documents(rows), F.col("doc_id") % 3 != 0).collect()}
+    for at, row in enumerate(tokens):
+        expected = sum(np.log10((counts.get(token, 0) + 0.1) / size) for token in row)
+        assert scores[at]["base_score"] == pytest.approx(expected) and scores[at]["n_known"] == sum(token in counts for token in row)
+
+
 def test_empty_tables(spark, documents, vocabulary):
     none = documents([])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
