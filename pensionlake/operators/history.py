@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pensionlake.functions.dates import standardize_date
@@ -291,57 +291,108 @@ def open_at(contracts: DataFrame, day: dt.date) -> DataFrame:
     return contracts.filter((F.col("valid_from") <= F.lit(day)) & (F.col("valid_to") > F.lit(day)))
 
 
+def in_force_by_month(contracts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Versions in force on each month end from ``first`` to ``last``, with that ``__month``."""
+    start, stop = F.greatest(F.trunc("valid_from", "month"), F.lit(first)), F.least(F.trunc("valid_to", "month"), F.lit(last))
+    months = F.when(start <= stop, F.sequence(start, stop, F.expr("interval 1 month")))
+    end = F.last_day("__month")
+    return (contracts.withColumn("__month", F.explode(months))
+            .filter((F.col("valid_from") <= end) & (end < F.col("valid_to"))).withColumn("__year", F.year("__month")))
+
+
+def _monthly_assets(facts: DataFrame, keys: Sequence[str], first: dt.date, last: dt.date) -> DataFrame:
+    return (facts.filter(F.col("month").between(F.lit(first), F.lit(last))).groupBy(F.col("month").alias("__month"), *keys)
+            .agg(F.sum("aum").cast("decimal(18,4)").alias("aum")))
+
+
 def snapshot_product_line(contracts: DataFrame, facts: DataFrame, awards: DataFrame, losses: DataFrame,
-                          code_maps: DataFrame, period: str) -> DataFrame:
+                          code_maps: DataFrame, period: str, until: str | None = None) -> DataFrame:
     """Monthly status per company and product line of the contracts in force.
 
     Each side is aggregated to (company, product line) first, then joined:
     existing and strategic are ORs, plans a distinct count, the month's
     assets a sum (0 when none), won and churned come from the year's reports,
-    and new means won and not existing.
+    and new means won and not existing.  ``until`` extends it to all months up to that one.
     """
-    end = _month_end(period)
-    month = month_date(period)
+    first, last = month_date(period), month_date(until or period)
     keys = ["company_id", "product_line_code"]
-    open_rows = open_at(contracts, end)
-    base = open_rows.groupBy(*keys).agg(
+    base = in_force_by_month(contracts, first, last).groupBy("__month", "__year", *keys).agg(
         F.bool_or("is_existing").alias("is_existing"), F.bool_or("is_strategic").alias("is_strategic"),
         F.count_distinct("plan_code").alias("plan_count"),
         F.min_by("customer_name", "contract_id").alias("customer_name"),
         F.min_by("product_line_name", "contract_id").alias("product_line_name"))
-    aum = (facts.filter(F.col("month") == F.lit(month)).groupBy(*keys)
-           .agg(F.sum("aum").cast("decimal(18,4)").alias("aum")))
-    won = event_keys(awards, code_maps, month.year).select(*keys).distinct().withColumn("__won", F.lit(True))
-    lost = event_keys(losses, code_maps, month.year).select(*keys).distinct().withColumn("__lost", F.lit(True))
-    out = base.join(aum, keys, "left").join(won, keys, "left").join(lost, keys, "left")
+
+    def reported(events: DataFrame, flag: str) -> DataFrame:
+        return (event_keys(events, code_maps).filter(F.col("event_year").between(first.year, last.year))
+                .select(F.col("event_year").alias("__year"), *keys, F.lit(True).alias(flag)))
+
+    out = (base.join(_monthly_assets(facts, keys, first, last), ["__month", *keys], "left")
+           .join(reported(awards, "__won"), ["__year", *keys], "left")
+           .join(reported(losses, "__lost"), ["__year", *keys], "left"))
     is_won = F.coalesce("__won", F.lit(False))
     return out.select(
-        F.lit(end).alias("snapshot_month"), *keys, "customer_name", "product_line_name", "is_existing",
+        F.last_day("__month").alias("snapshot_month"), *keys, "customer_name", "product_line_name", "is_existing",
         "is_strategic", "plan_count", F.coalesce("aum", F.lit(0).cast("decimal(18,4)")).alias("aum"),
         is_won.alias("is_won"), F.coalesce("__lost", F.lit(False)).alias("is_churned"),
         (is_won & ~F.col("is_existing")).alias("is_new"))
 
 
-def snapshot_plan(contracts: DataFrame, facts: DataFrame, losses: DataFrame, period: str) -> DataFrame:
+def snapshot_plan(contracts: DataFrame, facts: DataFrame, losses: DataFrame, period: str,
+                  until: str | None = None) -> DataFrame:
     """Monthly status per contract in force: status, the month's assets, churn
-    matched on company and plan."""
-    end = _month_end(period)
-    month = month_date(period)
-    open_rows = open_at(contracts, end).select("contract_id", *KEY, "customer_name", "plan_name",
-                                               "contract_status", "is_strategic", "is_existing")
-    aum = (facts.filter(F.col("month") == F.lit(month)).groupBy(*KEY)
-           .agg(F.sum("aum").cast("decimal(18,4)").alias("aum")))
+    matched on company and plan.  ``until`` extends it to all months up to that one."""
+    first, last = month_date(period), month_date(until or period)
+    open_rows = in_force_by_month(contracts, first, last).select(
+        "__month", "__year", "contract_id", *KEY, "customer_name", "plan_name", "contract_status", "is_strategic", "is_existing")
     churn = (losses.filter(~is_blank("company_id") & ~is_blank("plan_code"))
-             .filter(F.year(standardize_date("report_month")) == month.year)
-             .select(strip_ws("company_id").alias("company_id"), strip_ws("plan_code").alias("plan_code"))
-             .distinct().withColumn("is_churned", F.lit(True)))
-    out = open_rows.join(aum, list(KEY), "left").join(churn, ["company_id", "plan_code"], "left")
-    return out.select(F.lit(end).alias("snapshot_month"), "contract_id", *KEY, "customer_name", "plan_name",
+             .select(F.year(standardize_date("report_month")).alias("__year"), strip_ws("company_id").alias("company_id"),
+                     strip_ws("plan_code").alias("plan_code"))
+             .filter(F.col("__year").between(first.year, last.year)).distinct().withColumn("is_churned", F.lit(True)))
+    out = (open_rows.join(_monthly_assets(facts, KEY, first, last), ["__month", *KEY], "left")
+           .join(churn, ["__year", "company_id", "plan_code"], "left"))
+    return out.select(F.last_day("__month").alias("snapshot_month"), "contract_id", *KEY, "customer_name", "plan_name",
                       "contract_status", "is_strategic", "is_existing",
                       F.coalesce("aum", F.lit(0).cast("decimal(18,4)")).alias("aum"),
                       F.coalesce("is_churned", F.lit(False)).alias("is_churned"))
 
 
+def replay_contracts(facts: DataFrame, last: dt.date, top_n: int = DEFAULT_TOP_N, threshold=DEFAULT_THRESHOLD) -> DataFrame:
+    """The contract history that syncing every month up to ``last`` in turn would give.
+
+    All months are replayed at once.  A version opens when status or existing flag differ
+    from the month before, and at the first strategic month after that, since a fall of
+    the strategic flag alone changes nothing.  Windows run over one row per contract and month.
+    """
+    monthly = _no_null_key(facts).groupBy(*KEY, "month").agg(
+        F.sum("aum").alias("aum"), F.sum("contribution").alias("contribution"), F.bool_or(F.col("aum") > 0).alias("held"))
+    totals = facts.groupBy(*KEY, "branch_code", "month").agg(F.sum("aum").alias("total"))
+    order = [F.col("total").desc(), F.col("company_id").asc(), F.col("plan_code").asc()]
+    top = top_n_per_group(totals, ["month", "branch_code", "product_line_code"], order, top_n, salt_cols=list(KEY))
+    strategic = (top.select(*KEY, "month").union(totals.filter(F.col("total") >= F.lit(threshold)).select(*KEY, "month"))
+                 .distinct().withColumn("is_strategic", F.lit(True)))
+    months = F.explode(F.sequence(F.min("month"), F.lit(last), F.expr("interval 1 month"))).alias("month")
+    grid = (monthly.filter(F.col("month") <= F.lit(last)).groupBy(*KEY).agg(months)
+            .join(monthly, [*KEY, "month"], "left").join(strategic, [*KEY, "month"], "left"))
+
+    by_month = Window.partitionBy(*KEY).orderBy("month")
+    earlier = by_month.rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.last("aum", ignorenulls=True).over(by_month)
+    december = F.when(F.month("month") == 12, F.coalesce("held", F.lit(False)))
+    states = grid.select(
+        *KEY, "month", F.coalesce("is_strategic", F.lit(False)).alias("is_strategic"),
+        F.when((latest > 0) & (F.sum("contribution").over(by_month.rowsBetween(-11, 0)) > 0), ACTIVE).otherwise(SUSPENDED).alias("contract_status"),
+        F.coalesce(F.last(december, ignorenulls=True).over(earlier), F.lit(False)).alias("is_existing"))
+    state = F.struct("contract_status", "is_existing")
+    changed = states.withColumn("__changed", ~state.eqNullSafe(F.lag(state).over(by_month)))
+    phases = changed.withColumn("__phase", F.count_if("__changed").over(by_month))
+    in_phase = Window.partitionBy(*KEY, "__phase").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    rose = F.col("is_strategic") & (F.count_if("is_strategic").over(in_phase) == 0)
+    opened = phases.withColumn("__opens", F.col("__changed") | rose).filter("__opens").withColumn("valid_from", F.last_day("month"))
+    following = F.lead("valid_from").over(Window.partitionBy(*KEY).orderBy("valid_from"))
+    return opened.select(*KEY, "valid_from", F.coalesce(following, F.lit(OPEN_END)).alias("valid_to"),
+                         "contract_status", "is_existing", "is_strategic")
+
+
 def contract_coverage(facts: DataFrame, contracts: DataFrame, period: str) -> DataFrame:
     """Fact keys of the month without a contract in force, by cause, and
     contracts in force whose status disagrees with the month's assets."""

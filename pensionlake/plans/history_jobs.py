@@ -137,6 +137,28 @@ def plan_snapshot(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
     return (stored or StoredTable.new(spark, "plan_snapshot", "snapshot_month")).replace(snap, SNAPSHOT_SCOPE)
 
 
+def replay_contract_history(spark: SparkSession, root: str, snapshots: Mapping[str, StoredTable] | None = None) -> DataFrame:
+    """The contract history rebuilt from all months of the facts; both snapshots are stored for every month end.
+
+    ``snapshots`` holds the product_line and plan snapshots, whose months are replaced;
+    without tables, new ones are made.
+    """
+    facts, code_maps, losses = _facts_named(spark, root), read_table(spark, root, "code_maps"), read_table(spark, root, "loss_rows")
+    first, last = facts.agg(F.min("month"), F.max("month")).first()
+    versions = history.replay_contracts(facts, last or history.OPEN_END)
+    named = versions.join(contract_names(facts, code_maps), list(history.KEY), "left").select(
+        history.version_id(*history.KEY, "valid_from").alias("contract_id"), *versions.columns,
+        "customer_name", "plan_name", "product_line_name", F.year("valid_from").alias("status_year"))
+    contracts = write_version(spark, named, "contract_history")
+    if first is not None:
+        span = f"{first:%Y-%m}", f"{last:%Y-%m}"
+        snapshots = snapshots or {name: StoredTable.new(spark, f"{name}_snapshot", "snapshot_month") for name in ("product_line", "plan")}
+        snapshots["product_line"].replace(history.snapshot_product_line(
+            contracts, facts, read_table(spark, root, "award_rows"), losses, code_maps, *span), SNAPSHOT_SCOPE)
+        snapshots["plan"].replace(history.snapshot_plan(contracts, facts, losses, *span), SNAPSHOT_SCOPE)
+    return contracts.select(versions.columns)
+
+
 def propagate_plan_names(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
                          history_table: StoredTable | None = None, snapshots: Mapping[str, StoredTable] | None = None) -> DataFrame:
     """Renamed plans and product lines carried into the stored contract history and snapshots.
@@ -322,3 +344,37 @@ PROPAGATE_PLAN_NAMES_SQL = (
     "COALESCE(l.value, c.product_line_name) AS product_line_name FROM contract_history c LEFT JOIN p USING (plan_code) "
     f"LEFT JOIN {_d.code_map('product_line')} l ON l.key = c.product_line_code) "
     "SELECT contract_id, plan_name, product_line_name, plan_name IS DISTINCT FROM old_plan OR product_line_name IS DISTINCT FROM old_line AS changed FROM n")
+
+# Every contract's state per month, then one step after another: an independent
+# statement of the same history, in which each month only sees the version before it.
+REPLAY_CONTRACT_HISTORY_SQL = f"""
+WITH RECURSIVE f AS MATERIALIZED (SELECT * FROM {_F} x),
+months AS MATERIALIZED (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM f),
+k AS (SELECT * FROM f WHERE company_id IS NOT NULL AND plan_code IS NOT NULL AND product_line_code IS NOT NULL),
+s AS (SELECT company_id, plan_code, product_line_code, month, sum(aum) AS aum, sum(contribution) AS c, max(aum) > 0 AS held FROM k GROUP BY ALL),
+w AS (
+  SELECT DISTINCT company_id, plan_code, product_line_code, month FROM (
+    SELECT *, row_number() OVER (PARTITION BY month, branch_code, product_line_code ORDER BY total DESC, company_id, plan_code) AS place
+    FROM (SELECT company_id, plan_code, product_line_code, branch_code, month, sum(aum) AS total FROM f GROUP BY ALL))
+  WHERE place <= 10 OR total >= 500000000),
+state AS MATERIALIZED (
+  SELECT s.company_id, s.plan_code, s.product_line_code, m.month,
+    CASE WHEN arg_max(s.aum, s.month) > 0 AND sum(s.c) FILTER (s.month > m.month - INTERVAL 12 MONTH) > 0
+         THEN 'active' ELSE 'suspended' END AS status,
+    COALESCE(bool_or(s.held) FILTER (s.month = make_date(year(m.month) - 1, 12, 1)), false) AS existing,
+    EXISTS (SELECT 1 FROM w WHERE w.company_id = s.company_id AND w.plan_code = s.plan_code
+            AND w.product_line_code = s.product_line_code AND w.month = m.month) AS strategic
+  FROM months m JOIN s ON s.month <= m.month GROUP BY s.company_id, s.plan_code, s.product_line_code, m.month),
+v AS (
+  SELECT *, month AS since FROM state QUALIFY month = min(month) OVER (PARTITION BY company_id, plan_code, product_line_code)
+  UNION ALL
+  SELECT company_id, plan_code, product_line_code, n.month, CASE WHEN opens THEN n.status ELSE o.status END,
+    CASE WHEN opens THEN n.existing ELSE o.existing END, CASE WHEN opens THEN n.strategic ELSE o.strategic END,
+    CASE WHEN opens THEN n.month ELSE o.since END
+  FROM v o JOIN (SELECT * FROM state) n USING (company_id, plan_code, product_line_code),
+    LATERAL (SELECT n.status <> o.status OR n.existing <> o.existing OR (n.strategic AND NOT o.strategic) AS opens)
+  WHERE n.month = o.month + INTERVAL 1 MONTH)
+SELECT company_id, plan_code, product_line_code, last_day(since) AS valid_from,
+  COALESCE(lead(last_day(since)) OVER (PARTITION BY company_id, plan_code, product_line_code ORDER BY since), DATE '9999-12-31') AS valid_to,
+  status AS contract_status, existing AS is_existing, strategic AS is_strategic
+FROM v WHERE month = since"""

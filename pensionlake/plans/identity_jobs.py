@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pensionlake.functions.registry_json import HIT_FIELDS
 from pensionlake.functions.text import is_blank, strip_ws
-from pensionlake.operators import identity
+from pensionlake.operators import components, identity
 from pensionlake.operators.loads import write_version
 from pensionlake.operators.name_matching import closest_names
 from pensionlake.plans import duck as _d
@@ -65,6 +65,11 @@ def rollback_source(spark: SparkSession, root: str, source: str = "legacy_migrat
     return write_version(spark, rebuilt, "company_index")
 
 
+def company_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Company ids that the identity index has ever given to one key, directly or through a chain."""
+    return components.company_groups(read_table(spark, root, "index_log"))
+
+
 def suggest_companies(spark: SparkSession, root: str, max_distance: int = 2) -> DataFrame:
     """For each customer name without a company id, the registered name within a few typing errors."""
     aliases = build_alias_table(spark, root)
@@ -275,3 +280,13 @@ ROLLBACK_SOURCE_SQL = (
     f"WITH f AS ({_REPLAY.format(where='true')}), r AS ({_REPLAY.format(where="source <> 'legacy_migration'")}) "
     "SELECT r.lookup_type, r.lookup_key, r.company_id, r.confidence, r.source, r.hit_count::INT AS hit_count, "
     "f.company_id IS DISTINCT FROM r.company_id AS changed FROM r LEFT JOIN f USING (lookup_type, lookup_key)")
+
+# Every id that can be reached from an id, one shared key after another.
+COMPANY_GROUPS_SQL = f"""
+WITH RECURSIVE l AS MATERIALIZED (
+  SELECT DISTINCT lookup_type, lookup_key, {_d.company_norm('company_id')} AS id FROM index_log
+  WHERE {_d.company_norm('company_id')} NOT IN ('', 'N', 'NA', 'N/A', 'NONE', 'NULL', 'NAN')),
+e AS MATERIALIZED (SELECT DISTINCT a.id AS a, b.id AS b FROM l a JOIN l b ON a.lookup_key = b.lookup_key
+  AND a.lookup_type IS NOT DISTINCT FROM b.lookup_type WHERE NOT {_d.blank('a.lookup_key')}),
+r AS (SELECT DISTINCT id AS a, id AS b FROM l UNION SELECT r.a, e.b FROM r JOIN e ON e.a = r.b)
+SELECT a AS company_id, min(b) AS group_id, count(*) AS group_size FROM r GROUP BY a"""

@@ -15,6 +15,7 @@ from pensionlake.session import new_run_path
 from pensionlake.sources.tables import read_table
 from pensionlake.streaming import lookup_queue
 from pensionlake.streaming.drop_ingest import DropIngest
+from pensionlake.streaming.fact_totals import FactTotals
 
 QUEUE_AS_OF = dt.datetime(2026, 1, 20)
 TRUSTEE_AS_OF = dt.date(2026, 2, 1)
@@ -63,6 +64,17 @@ def stream_drop_ingest(spark: SparkSession, root: str, state_dir: str | None = N
     return ingest.result()
 
 
+def stream_fact_totals(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Rows and closing assets per month and product line, kept current from the drop manifest stream.
+
+    Running it again with the same ``state_dir`` takes in only files that are new.
+    """
+    totals = FactTotals(spark, root, read_table(spark, root, "asset_rows"), read_table(spark, root, "code_maps"),
+                        state_dir or new_run_path(spark, "fact_totals"))
+    totals.run()
+    return totals.result()
+
+
 # Reference queries (DuckDB).
 _NUM = _d.NUM
 _S = _d.strip
@@ -124,3 +136,9 @@ DRAIN_LOOKUPS_SQL = (
     "CASE WHEN open AND hit IS NULL THEN greatest(3, attempts + 1) ELSE attempts END AS attempts, CASE WHEN open THEN hit END AS company_id "
     "FROM (SELECT *, status IN ('pending', 'processing') AS open FROM lookup_queue) q LEFT JOIN (SELECT lookup_key, min(company_id) AS hit "
     "FROM company_index WHERE lookup_type = 'customer_name' GROUP BY lookup_key) i ON i.lookup_key = q.normalized_name")
+
+STREAM_FACT_TOTALS_SQL = f"""
+SELECT CAST(date_trunc('month', {_d.date_shapes('a.month')}) AS DATE) AS month, l.value AS product_line_code, count(*) AS rows,
+  CAST(COALESCE(sum({_d.amount('a.closing_aum')}), 0) AS DECIMAL(28,4)) AS closing
+FROM asset_rows a LEFT JOIN {_d.code_map('business_type')} l ON l.key = {_d.strip('a.business_type')}
+WHERE a._file IN {_d.chosen_paths()} AND {_d.date_shapes('a.month')} IS NOT NULL GROUP BY ALL"""

@@ -42,6 +42,12 @@ def version_number(folder_col: str = "folder") -> Column:
     return F.regexp_extract(F.col(folder_col), r"^[Vv](\d+)$", 1).try_cast("int")
 
 
+def version_candidates(manifest: DataFrame, extension: str = ".xlsx") -> DataFrame:
+    """Files of a month folder that may be read: right extension, no lock file."""
+    return manifest.filter(F.col("period").isNotNull() & F.col("file_name").endswith(extension)
+                           & ~F.col("file_name").startswith(LOCK_PREFIX))
+
+
 def select_version(manifest: DataFrame, strategy: str = "highest",
                    extension: str = ".xlsx") -> DataFrame:
     """Per (period, file_name), choose the version folder whose copy is read.
@@ -50,11 +56,7 @@ def select_version(manifest: DataFrame, strategy: str = "highest",
     group has no V folder.  'latest': greatest mtime, where two top mtimes
     less than one second apart make the group ambiguous.
     """
-    cand = (manifest
-            .filter(F.col("period").isNotNull()
-                    & F.col("file_name").endswith(extension)
-                    & ~F.col("file_name").startswith(LOCK_PREFIX))
-            .withColumn("__v", version_number()))
+    cand = version_candidates(manifest, extension).withColumn("__v", version_number())
     group = Window.partitionBy("period", "file_name")
     if strategy == "highest":
         order = group.orderBy(F.col("__v").desc_nulls_last(), F.col("mtime").desc(), F.col("file_id").desc())
