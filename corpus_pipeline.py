@@ -15,6 +15,8 @@ from pensionlake.llm.jobs import table, vocabulary_path
 from pensionlake.llm.storage import stored
 
 TOXIC_FROM = 0.5
+#: Texts that a stage's Python function gets at a time; whole texts of more rows fill the workers' memory.
+TEXTS = 1000
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -57,5 +59,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder; each result is stored for the next."""
     docs = table(spark, root, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, root), name.replace(" ", "-"), TEXTS)
     return docs

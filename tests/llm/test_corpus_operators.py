@@ -8,10 +8,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pensionlake.llm import (boilerplate, decontamination, language_model, near_duplicates, packing, quality, search,
                              token_ledger, tokens, toxicity, url_lists)
 from pensionlake.llm.storage import new_path
@@ -279,3 +281,13 @@ def test_empty_tables(spark, documents, vocabulary):
               language_model.score_texts(none, train), token_ledger.count_tokens(none, vocabulary),
               search.top_inner_products(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.col("vec_id") == 0)]
     assert [frame.count() for frame in frames] == [0] * len(frames)
+
+
+def test_stages_get_few_texts_at_a_time(spark, documents, monkeypatch, tmp_path):
+    def sizes(spark, docs, root):
+        return docs.coalesce(1).mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [len(batch)]}) for batch in batches), "size long")
+
+    documents([(i, "text") for i in range(2500)]).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", sizes)])
+    found = [row["size"] for row in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sum(found) == 2500 and max(found) <= 1000
