@@ -9,23 +9,15 @@ from pensionlake.functions.text import col_, fold_digits, let, strip_ws
 
 DEFAULT_YEARS = (2000, 2030)
 
-# Accepted whole-value month shapes, each rewritten to a marked canonical
-# "y-M-d" text: (pattern, replacement).  Two-digit years below 50 are 20YY,
-# others 19YY; shapes without a day take the first of the month.
+# Accepted whole-value month shapes, all in one pattern: YYYYMM, YYYYMMDD, YYYY-MM,
+# YYYY-MM-DD, YYYY年M月, YYYY年M月D, YYYY年M月D日, YY年M月 and YY年M月D日.  A match is
+# rewritten to a marked "y-M-d" text whose day may be missing.
 CANON = "\u0001"
-DATE_SHAPES = (
-    (r"^(\d{4})(\d{2})(\d{2})$", CANON + "$1-$2-$3"),          # YYYYMMDD
-    (r"^(\d{4})(\d{2})$", CANON + "$1-$2-1"),                  # YYYYMM
-    (r"^(\d{4})-(\d{2})-(\d{2})$", CANON + "$1-$2-$3"),        # YYYY-MM-DD
-    (r"^(\d{4})-(\d{2})$", CANON + "$1-$2-1"),                 # YYYY-MM
-    (r"^(\d{4})年(\d{1,2})月(\d{1,2})日?$", CANON + "$1-$2-$3"),  # YYYY年M月D日, YYYY年M月D
-    (r"^(\d{4})年(\d{1,2})月$", CANON + "$1-$2-1"),             # YYYY年M月
-    (r"^([0-4]\d)年(\d{1,2})月(\d{1,2})日$", CANON + "20$1-$2-$3"),  # YY年M月D日, YY < 50
-    (r"^([5-9]\d)年(\d{1,2})月(\d{1,2})日$", CANON + "19$1-$2-$3"),  # YY年M月D日, YY >= 50
-    (r"^([0-4]\d)年(\d{1,2})月$", CANON + "20$1-$2-1"),          # YY年M月, YY < 50
-    (r"^([5-9]\d)年(\d{1,2})月$", CANON + "19$1-$2-1"),          # YY年M月, YY >= 50
-)
-TWO_DIGIT_PIVOT = 50
+DATE_SHAPES = (r"^(?:(\d{4})(?:(\d{2})(\d{2})?|-(\d{2})(?:-(\d{2}))?|年(\d{1,2})月(?:(\d{1,2})日?)?)"
+               r"|(\d{2})年(\d{1,2})月(?:(\d{1,2})日)?)$")
+CANONICAL = CANON + "$1$8-$2$4$6$9-$3$5$7$10"
+# Two-digit years below this are 20YY, others 19YY.
+TWO_DIGIT_PIVOT = "50"
 
 
 def _ymd(y: Column, m: Column, d: Column) -> Column:
@@ -36,21 +28,18 @@ def standardize_date(c, years=DEFAULT_YEARS) -> Column:
     """Month cell in one of nine shapes (full-width digits allowed) to a date.
 
     Shapes without a day give the first of the month; impossible dates,
-    other shapes and years outside ``years`` give null.  Each shape is an
-    anchored rewrite to a marked canonical text, so the expression is a
-    linear chain parsed once at the end.
+    other shapes and years outside ``years`` give null.
     """
-    s = strip_ws(fold_digits(col_(c)))
-    for pattern, replacement in DATE_SHAPES:
-        s = F.regexp_replace(s, pattern, replacement)
     lo, hi = years
 
     def parse(v: Column) -> Column:
-        d = F.try_to_date(F.substring(v, 2, 32), "y-M-d")
-        year = F.substring(v, 2, 4).cast("int")
-        return F.when(v.startswith(CANON) & year.between(lo, hi), d)
+        short = F.substring(v, 4, 1) == "-"
+        century = F.when(~short, "").when(F.substring(v, 2, 2) < TWO_DIGIT_PIVOT, "20").otherwise("19")
+        day = F.when(v.endswith("-"), "1").otherwise("")
+        date = F.concat(century, F.substring(v, 2, 32), day).try_cast("date")
+        return F.when(v.startswith(CANON) & F.year(date).between(lo, hi), date)
 
-    return let(s, parse)
+    return let(F.regexp_replace(strip_ws(fold_digits(col_(c))), DATE_SHAPES, CANONICAL), parse)
 
 
 # File-name period patterns, tried in order: (pattern, two-digit year).
