@@ -1,10 +1,9 @@
 """Resolving feed rows to company ids, and feeding what was learned back.
 
-The cascade runs on the *distinct* lookup keys of a frame (plan code,
-normalised name, raw account name, row id), not on every row: the index
-tiers are joined to that much smaller key set, and the decision is joined
-back to the rows once.  Every lookup side is reduced to one row per key
-first, so the row count never changes.
+The cascade runs on the *distinct* pairs of plan code and customer name of a
+frame, not on every row: overrides, index and registry are joined to that much
+smaller set, and the decision is joined back to the rows once.  Every lookup
+side is reduced to one row per key first, so the row count never changes.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pensionlake.functions.hashing import temp_company_id
 from pensionlake.functions.registry_json import hit_fields
 from pensionlake.functions.text import is_blank, normalize_account_no, normalize_plan_code, strip_ws
 from pensionlake.operators.identity import PLACEHOLDER_IDS, TEMP_ID_PREFIX, match_score, resolve_overrides
+from pensionlake.operators.loads import write_version
 from pensionlake.operators.lookups import code_map, lookup
 from pensionlake.operators.name_matching import closest_names
 from pensionlake.operators.names import normalize_names
@@ -135,30 +135,32 @@ def resolve_companies(rows: DataFrame, code_maps: DataFrame, index: DataFrame, p
     ``registry`` is :func:`registry_matches` of ``profiles`` when already
     built (a job resolving several feeds builds it once).
     """
-    df = resolve_overrides(rows, code_maps, plan_col, name_col)
-    df = normalize_names(df, name_col, "normalized_name")
-    df = (df.withColumn("__k_plan", F.coalesce(normalize_plan_code(plan_col), F.lit("")))
-          .withColumn("__k_name", F.col("normalized_name")))
-    df = df.withColumn("__k_plan_name", F.concat_ws("|", "__k_plan", "__k_name"))
-    keys = df.select("__k_plan", "__k_name", "__k_plan_name").distinct()
-    resolved_keys = resolve_index(keys, index)
-    df = df.join(resolved_keys, ["__k_plan", "__k_name", "__k_plan_name"], "left")
     own = F.when(valid_company_id(id_col), F.upper(strip_ws(id_col)))
-    before_registry = F.coalesce(F.col("override_id"), F.col("index_id"), own)
-    pending = df.filter(before_registry.isNull()).select("__k_name", F.col(order_col).alias("__first"))
+    pairs = (rows.groupBy(F.col(plan_col).alias("__plan"), F.col(name_col).alias("__name"))
+             .agg(F.min(F.when(own.isNull(), F.col(order_col))).alias("__first")))
+    pairs = resolve_overrides(write_version(rows.sparkSession, pairs, "company_keys"), code_maps, "__plan", "__name")
+    pairs = normalize_names(pairs, "__name", "normalized_name")
+    pairs = (pairs.withColumn("__k_plan", F.coalesce(normalize_plan_code("__plan"), F.lit("")))
+             .withColumn("__k_name", F.col("normalized_name")))
+    pairs = resolve_index(pairs.withColumn("__k_plan_name", F.concat_ws("|", "__k_plan", "__k_name")), index)
+    pending = pairs.filter(F.coalesce("override_id", "index_id").isNull() & F.col("__first").isNotNull())
     reg = resolve_registry(pending, registry if registry is not None else registry_matches(profiles), budget)
-    df = df.join(reg, "__k_name", "left")
+    unknown = F.coalesce("override_id", "index_id", "registry_id").isNull() & F.col("__first").isNotNull()
+    found = (pairs.join(reg, "__k_name", "left")
+             .withColumn("temp_id", F.when(unknown, temp_company_id(F.nullif(F.col("normalized_name"), F.lit("")), salt)))
+             .drop("__first", "__k_plan", "__k_name", "__k_plan_name"))
+    df = rows.join(found, F.col(plan_col).eqNullSafe(F.col("__plan")) & F.col(name_col).eqNullSafe(F.col("__name")), "left")
+    before_registry = F.coalesce(F.col("override_id"), F.col("index_id"), own)
     registry_id = F.when(before_registry.isNull(), F.col("registry_id"))
-    temp = temp_company_id(F.nullif(F.col("normalized_name"), F.lit("")), salt)
-    company = F.coalesce(before_registry, registry_id, temp)
+    company = F.coalesce(before_registry, registry_id, F.col("temp_id"))
     resolved_by = (F.when(F.col("override_id").isNotNull(), F.col("override_tier"))
                    .when(F.col("index_id").isNotNull(), F.concat(F.lit("index:"), F.col("index_tier")))
                    .when(own.isNotNull(), F.lit("row_id"))
                    .when(registry_id.isNotNull(), F.lit("registry"))
-                   .when(temp.isNotNull(), F.lit("temp_id")))
+                   .when(F.col("temp_id").isNotNull(), F.lit("temp_id")))
     return (df.withColumn("company_id", company).withColumn("resolved_by", resolved_by)
-            .drop("__k_plan", "__k_name", "__k_plan_name", "override_id", "override_tier",
-                  "index_id", "index_tier", "index_confidence", "registry_id", "registry_confidence"))
+            .drop("__plan", "__name", "override_id", "override_tier",
+                  "index_id", "index_tier", "index_confidence", "registry_id", "registry_confidence", "temp_id"))
 
 
 def resolve_companies_legacy(rows: DataFrame, index: DataFrame, code_maps: DataFrame,
