@@ -43,3 +43,10 @@ def test_closest_names_miss_nothing(spark):
                                       spark.createDataFrame(aliases, "alias string, company_id string")).collect()
     assert {r["name"]: (r["distance"], r["company_id"], r["alias"]) for r in got} == expected
     assert len(got) == len(expected) > 100
+
+
+def test_forms_are_listed_by_hash_and_number(spark):
+    texts = spark.createDataFrame([(1, "甲乙公司")], "text_no long, text string")
+    listed = name_matching._listed(texts, "text", 2, True)
+    assert listed.dtypes == [("text_no", "bigint"), ("key", "bigint")]
+    assert listed.count() == 1 + 4 + 6
