@@ -77,7 +77,6 @@ class DropIngest:
         """Process everything available now, then stop."""
         schema = self.spark.read.parquet(os.path.join(self.manifest_dir, self.manifest_file)).schema
         stream = (self.spark.readStream.schema(schema)
-                  .option("maxFilesPerTrigger", 1)
                   .parquet(f"{self.manifest_dir}/{{{self.manifest_file}}}"))  # a pattern: one file or a folder of part files
         query = (stream.writeStream.foreachBatch(self._process)
                  .option("checkpointLocation", self.checkpoint)
