@@ -16,6 +16,8 @@ CANON = "\u0001"
 DATE_SHAPES = (r"^(?:(\d{4})(?:(\d{2})(\d{2})?|-(\d{2})(?:-(\d{2}))?|年(\d{1,2})月(?:(\d{1,2})日?)?)"
                r"|(\d{2})年(\d{1,2})月(?:(\d{1,2})日)?)$")
 CANONICAL = CANON + "$1$8-$2$4$6$9-$3$5$7$10"
+# Cells that need no stripping and no folding of digits.
+PLAIN_DATE = r"^[-年月日\d]*\z"
 # Two-digit years below this are 20YY, others 19YY.
 TWO_DIGIT_PIVOT = "50"
 
@@ -37,9 +39,11 @@ def standardize_date(c, years=DEFAULT_YEARS) -> Column:
         century = F.when(~short, "").when(F.substring(v, 2, 2) < TWO_DIGIT_PIVOT, "20").otherwise("19")
         day = F.when(v.endswith("-"), "1").otherwise("")
         date = F.concat(century, F.substring(v, 2, 32), day).try_cast("date")
-        return F.when(v.startswith(CANON) & F.year(date).between(lo, hi), date)
+        return F.when(v.startswith(CANON), let(date, lambda d: F.when(F.year(d).between(lo, hi), d)))
 
-    return let(F.regexp_replace(strip_ws(fold_digits(col_(c))), DATE_SHAPES, CANONICAL), parse)
+    cell = col_(c)
+    plain = F.when(cell.rlike(PLAIN_DATE), cell).otherwise(strip_ws(fold_digits(cell)))
+    return let(F.regexp_replace(plain, DATE_SHAPES, CANONICAL), parse)
 
 
 # File-name period patterns, tried in order: (pattern, two-digit year).

@@ -150,6 +150,7 @@ def resolve_companies(rows: DataFrame, code_maps: DataFrame, index: DataFrame, p
              .withColumn("temp_id", F.when(unknown, temp_company_id(F.nullif(F.col("normalized_name"), F.lit("")), salt)))
              .drop("__first", "__k_plan", "__k_name", "__k_plan_name"))
     df = rows.join(found, F.col(plan_col).eqNullSafe(F.col("__plan")) & F.col(name_col).eqNullSafe(F.col("__name")), "left")
+    df, own = df.withColumn("__own", own), F.col("__own")
     before_registry = F.coalesce(F.col("override_id"), F.col("index_id"), own)
     registry_id = F.when(before_registry.isNull(), F.col("registry_id"))
     company = F.coalesce(before_registry, registry_id, F.col("temp_id"))
@@ -159,7 +160,7 @@ def resolve_companies(rows: DataFrame, code_maps: DataFrame, index: DataFrame, p
                    .when(registry_id.isNotNull(), F.lit("registry"))
                    .when(F.col("temp_id").isNotNull(), F.lit("temp_id")))
     return (df.withColumn("company_id", company).withColumn("resolved_by", resolved_by)
-            .drop("__plan", "__name", "override_id", "override_tier",
+            .drop("__plan", "__name", "__own", "override_id", "override_tier",
                   "index_id", "index_tier", "index_confidence", "registry_id", "registry_confidence", "temp_id"))
 
 

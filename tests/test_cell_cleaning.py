@@ -13,6 +13,17 @@ def test_cells_are_cleaned_in_few_passes(spark):
     assert "regexp_replace" not in str(clean_amount("cell"))
 
 
+def test_a_date_is_parsed_once():
+    assert str(standardize_date("cell")).lower().count("cast(") == 1
+
+
+def test_amounts_are_rounded_only_where_they_do_not_fit(spark):
+    amounts = {"99999999999999.9999": "99999999999999.9999", "99999999999999.99999": None, "100000000000000": None, "+1.": "1", ".5": "0.5",
+               "1.00005": "1.0001", "-0012.50": "-12.5", "12\n": "12"}
+    cells = spark.createDataFrame([(cell,) for cell in amounts], "cell string")
+    assert dict(cells.select("cell", clean_amount("cell")).collect()) == {cell: value and Decimal(value) for cell, value in amounts.items()}
+
+
 def test_every_shape_is_still_read(spark):
     blanks = "\t\n \x85\xa0  　"
     months = {"202401": 1, "20240131": 31, "2024-01": 1, "2024-01-05": 5, "2024年1月": 1, "2024年1月6": 6, "２０２４年01月7日": 7,
