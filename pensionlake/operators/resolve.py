historical_load: write each feed's rows once, and don't sort them to find their companies

Symptom: loading the whole history spills to disk, more the larger the feeds are.
Evidence: over ten times the sf0.1 tables with 8 tasks in a 2 GB heap, the event log of the assets feed shows two stages that spill: the sort for the join with the resolved companies (738 MB in memory, 202 on disk) and the sort by month when a finished copy of the rows is written again (629 and 178 MB).
Fix: the join hashes the distinct plan and name pairs, so the wide rows are not sorted for it; rows go straight into the stored table, which keeps those without a month apart for quarantine, so the copy between is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2954 -> 2004 s, shuffle 4.66 -> 4.66 GB, spill 2.48 -> 0.00 GB, read 5.02 -> 2.61 GB, longest task 53 -> 37 s, peak JVM execution memory of a task 738 -> 541 MB; at 6 GB of input CPU 12333 -> 9561 s, shuffle 34.06 -> 34.07 GB, spill 18.05 -> 0.00 GB, read 30.03 -> 15.41 GB, longest task 79 -> 61 s, peak JVM execution memory of a task 1040 -> 651 MB; with hot keys, at 1 GB of input CPU 2856 -> 2272 s, shuffle 4.75 -> 4.75 GB, spill 0.26 -> 0.00 GB, read 5.11 -> 2.63 GB, longest task 58 -> 42 s, peak JVM execution memory of a task 906 -> 541 MB.

@@ -149,7 +149,8 @@ def resolve_companies(rows: DataFrame, code_maps: DataFrame, index: DataFrame, p
     found = (pairs.join(reg, "__k_name", "left")
              .withColumn("temp_id", F.when(unknown, temp_company_id(F.nullif(F.col("normalized_name"), F.lit("")), salt)))
              .drop("__first", "__k_plan", "__k_name", "__k_plan_name"))
-    df = rows.join(found, F.col(plan_col).eqNullSafe(F.col("__plan")) & F.col(name_col).eqNullSafe(F.col("__name")), "left")
+    # Hashing the few, distinct keys saves sorting the many, wide rows.
+    df = rows.join(found.hint("shuffle_hash"), F.col(plan_col).eqNullSafe(F.col("__plan")) & F.col(name_col).eqNullSafe(F.col("__name")), "left")
     df, own = df.withColumn("__own", own), F.col("__own")
     before_registry = F.coalesce(F.col("override_id"), F.col("index_id"), own)
     registry_id = F.when(before_registry.isNull(), F.col("registry_id"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pensionlake.operators.loads import null_safe_on
+from pensionlake.operators.loads import null_safe_on, write_version
 from pensionlake.session import new_run_path
 
 VERSIONS = "version long, batch string, schema string, folders array<struct<part: string, folder: string>>, committed_at timestamp"
@@ -91,13 +91,20 @@ class StoredTable:
         row.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
         return version
 
-    def replace(self, batch: DataFrame, scope: Sequence[str]) -> DataFrame:
+    def replace(self, batch: DataFrame, scope: Sequence[str], quarantine: str | None = None) -> DataFrame:
         """Delete the stored rows whose scope occurs in the batch, then add the batch.
 
         Scopes are compared null-safe.  Only partitions that lose rows are written
         anew.  An empty batch changes nothing, and repeating a batch gives the same rows.
+        With ``quarantine``, batch rows without a partition value stay out of this table
+        and are written to one of that name.
         """
+        if quarantine is not None and self.partition is None:
+            raise ValueError("only a partitioned table can keep out rows without a partition value")
         last, added = self._version(), self._write(batch)
+        if quarantine is not None:
+            write_version(self.spark, self._rows(batch.schema.json(), [place for place in added if place["part"] == NO_VALUE]), quarantine)
+            added = [place for place in added if place["part"] != NO_VALUE]
         if last is None:
             self._publish(batch.schema.json(), added, None)
             return self.read()

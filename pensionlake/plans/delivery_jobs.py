@@ -36,6 +36,7 @@ def historical_load(spark: SparkSession, root: str, tables: Mapping[str, StoredT
     go to quarantine.  A file replaces only what an earlier delivery of it brought,
     so late rows join their month, files may come in any order, and loading one again
     changes nothing.  ``late_rows`` counts those that a later month's drop brought.
+    ``tables`` are partitioned like those of :func:`new_feed_tables`.
     """
     tables = tables or new_feed_tables(spark)
     maps, index, profiles = _refs(spark, root)
@@ -52,9 +53,7 @@ def historical_load(spark: SparkSession, root: str, tables: Mapping[str, StoredT
         else:
             date = "award_date" if feed == "awards" else "loss_date"
             cleaned = feeds.event_pipeline(raw, maps, index, profiles, read_table(spark, root, "contract_history"), date, ("drop_month",), registry=registry)
-        batch = write_version(spark, cleaned.withColumn("delivery", feeds.delivery()), f"{feed}_batch")
-        write_version(spark, batch.filter(F.col(month).isNull()), f"{feed}_quarantine")
-        facts = tables[feed].replace(batch.filter(F.col(month).isNotNull()), feeds.SCOPE)
+        facts = tables[feed].replace(cleaned.withColumn("delivery", feeds.delivery()), feeds.SCOPE, f"{feed}_quarantine")
         first_day = F.trunc(month, "month")
         part = facts.groupBy(F.lit(feed).alias("feed"), first_day.alias("month")).agg(
             F.count("*").alias("rows"), F.count_if(F.col("drop_month") > first_day).alias("late_rows"),

@@ -16,6 +16,9 @@ def test_rows_meet_their_companies_in_one_join(spark):
     found = resolve.resolve_companies(rows, maps, index, None, "salt", registry=registry)
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
     assert found._jdf.queryExecution().optimizedPlan().toString().count("upper(trim(company_code") <= 4  # once per row, once per pair
+    # The rows, with all their columns, are not sorted for the join.
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan.split("ShuffledHashJoin")[0]
     got = {r["row_id"]: r["resolved_by"] for r in found.collect()}
     names = {0: "temp_id", 1: "registry", 2: "temp_id", 3: None}
     assert got == {i: "index:plan_code" if i % 3 == 0 else "row_id" if i == 4 else names[i % 4] for i in range(12)}

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from pensionlake.operators.stored_tables import StoredTable
+from pensionlake.session import work_dir
 
 SCHEMA = "month date, kind string, file string, amount int"
 JAN, FEB, MAR = (dt.date(2025, month, 1) for month in (1, 2, 3))
@@ -80,3 +81,13 @@ def test_table_without_partitions(spark):
     first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     table.append(first)
     assert rows(table.replace(spark.createDataFrame([(2, "c")], "k int, v string"), ["k"])) == [(1, "a"), (2, "c")]
+
+
+def test_rows_without_a_month_go_to_quarantine(spark, table):
+    before = rows(table.read().filter("month IS NULL"))
+    batch = spark.createDataFrame([(JAN, "a", "f1", 10), (None, "a", "f3", 11)], SCHEMA)
+    stored = table.replace(batch, ["file"], quarantine="amounts_without_month")
+    assert rows(stored) == sorted([(JAN, "a", "f1", 10), (FEB, "a", "f2", 3), (JAN, None, "f2", 4), *before], key=str)
+    assert rows(spark.read.parquet(f"{work_dir(spark)}/amounts_without_month/*")) == [(None, "a", "f3", 11)]
+    with pytest.raises(ValueError):
+        StoredTable.new(spark, "plain").replace(batch, ["file"], quarantine="amounts_without_month")
