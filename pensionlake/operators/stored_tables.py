@@ -80,9 +80,10 @@ class StoredTable:
             rows.write.parquet(f"{self.path}/data/{load}")
             return [Row(part=None, folder=load)]
         rows.write.partitionBy(self.partition).parquet(f"{self.path}/data/{load}")
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/data/{load}")
-        parts = written.select(F.coalesce(F.col(self.partition).cast("string"), F.lit(NO_VALUE))).distinct().collect()
-        return [Row(part=part, folder=f"{load}/{self.partition}={part}") for part, in parts]
+        # The folders' names tell the partitions, so the rows needn't be read again.
+        files = self.spark.read.schema(rows.schema).parquet(f"{self.path}/data/{load}").inputFiles()
+        names = sorted({file.split("/")[-2] for file in files})
+        return [Row(part=name.partition("=")[2], folder=f"{load}/{name}") for name in names]
 
     def _publish(self, schema: str, folders: Sequence[Row], batch: str | None) -> int:
         last = self._version()
@@ -95,7 +96,9 @@ class StoredTable:
         """Delete the stored rows whose scope occurs in the batch, then add the batch.
 
         Scopes are compared null-safe.  Only partitions that lose rows are written
-        anew.  An empty batch changes nothing, and repeating a batch gives the same rows.
+        anew; if the scope names the partition column, those that the batch has rows of.
+        A scope of just that column replaces whole partitions.
+        An empty batch changes nothing, and repeating a batch gives the same rows.
         With ``quarantine``, batch rows without a partition value stay out of this table
         and are written to one of that name.
         """
@@ -108,22 +111,21 @@ class StoredTable:
         if last is None:
             self._publish(batch.schema.json(), added, None)
             return self.read()
-        stored = self._rows(last["schema"], last["folders"])
-        scopes = self._rows(batch.schema.json(), added).select(*scope).distinct()
-        touched: list[str | None] = [None]
-        if self.partition is not None:
-            near = stored
-            if self.partition in scope:
-                parts = {place["part"] for place in added}
-                near = self._rows(last["schema"], [place for place in last["folders"] if place["part"] in parts])
-            hit = near.join(scopes, null_safe_on(near, scopes, scope), "left_semi")
-            touched = [part for part, in hit.select(F.coalesce(F.col(self.partition).cast("string"), F.lit(NO_VALUE))).distinct().collect()]
-        changed = [place for place in last["folders"] if place["part"] in touched]
-        kept = []
-        if changed:
-            old = self._rows(last["schema"], changed)
-            kept = self._write(old.join(scopes, null_safe_on(old, scopes, scope), "left_anti"))
-        self._publish(last["schema"], [place for place in last["folders"] if place["part"] not in touched] + kept + added, None)
+        gone, kept = last["folders"], []
+        if self.partition in scope:
+            parts = {place["part"] for place in added}
+            gone = [place for place in gone if place["part"] in parts]
+        if set(scope) - {self.partition}:
+            scopes = self._rows(batch.schema.json(), added).select(*scope).distinct()
+            if self.partition is not None and self.partition not in scope:
+                stored = self._rows(last["schema"], gone)
+                hit = stored.join(scopes, null_safe_on(stored, scopes, scope), "left_semi")
+                touched = {part for part, in hit.select(F.coalesce(F.col(self.partition).cast("string"), F.lit(NO_VALUE))).distinct().collect()}
+                gone = [place for place in gone if place["part"] in touched]
+            if gone:
+                old = self._rows(last["schema"], gone)
+                kept = self._write(old.join(scopes, null_safe_on(old, scopes, scope), "left_anti"))
+        self._publish(last["schema"], [place for place in last["folders"] if place not in gone] + kept + added, None)
         return self.read()
 
     def append(self, batch: DataFrame, batch_id: str | None = None) -> list[str]:

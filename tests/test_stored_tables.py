@@ -91,3 +91,27 @@ def test_rows_without_a_month_go_to_quarantine(spark, table):
     assert rows(spark.read.parquet(f"{work_dir(spark)}/amounts_without_month/*")) == [(None, "a", "f3", 11)]
     with pytest.raises(ValueError):
         StoredTable.new(spark, "plain").replace(batch, ["file"], quarantine="amounts_without_month")
+
+
+def jobs_reading_rows(spark, table, load, monkeypatch):
+    """How often ``load`` reads stored rows."""
+    read, count = StoredTable._rows, []
+    with monkeypatch.context() as counted:
+        counted.setattr(StoredTable, "_rows", lambda self, *args: count.append(args) or read(self, *args))
+        load()
+    return len(count)
+
+
+def test_scope_with_the_partition_reads_stored_rows_once(spark, table, monkeypatch):
+    batch = spark.createDataFrame([(JAN, "a", "f9", 10), (None, "a", "f9", 11)], SCHEMA)
+    # The batch's scopes, the stored rows and the result.
+    assert jobs_reading_rows(spark, table, lambda: table.replace(batch, ["month", "kind"]), monkeypatch) == 3
+    assert rows(table.read()) == sorted([(JAN, "a", "f9", 10), (JAN, "b", "f1", 2), (FEB, "a", "f2", 3), (JAN, None, "f2", 4), (None, "a", "f9", 11)], key=str)
+
+
+def test_whole_partitions_are_replaced_unread(spark, table, monkeypatch):
+    batch = spark.createDataFrame([(JAN, "z", "f9", 10), (JAN, "z", "f9", 10), (None, "z", "f9", 11)], SCHEMA)
+    assert jobs_reading_rows(spark, table, lambda: table.replace(batch, ["month"]), monkeypatch) == 1
+    expected = sorted([(FEB, "a", "f2", 3), *map(tuple, batch.collect())], key=str)
+    assert rows(table.read()) == expected
+    assert rows(table.replace(batch.limit(0), ["month"])) == expected
