repair_company_ids: fill ids and rewrite each stored table in one pass

Symptom: filling missing company ids reads and shuffles the stored rows of each feed twice with all their columns.
Evidence: over 0.12 GB the job read 9,246,499 rows and shuffled 816 MB. It joined all stored rows with the new ids to write the filled ones, then joined all again to write those that stay. A repeat of that run stopped at its disk limit of 0.77 GB.
Fix: a table without partitions is written anew as a whole, so one left join fills the ids and keeps the other rows. Tables with partitions are still repaired only where rows get an id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1043 -> 946 s, shuffle 3.60 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 3.37 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 268 -> 211 MB; at 6 GB of input CPU 4848 -> 4006 s, shuffle 52.53 -> 27.83 GB, spill 0.00 -> 0.00 GB, read 30.83 -> 20.60 GB, longest task 42 -> 27 s, peak JVM execution memory of a task 357 -> 357 MB; with hot keys, at 1 GB of input CPU 1149 -> 933 s, shuffle 3.58 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 3.35 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 211 -> 211 MB.

@@ -97,7 +97,7 @@ class StoredTable:
 
         Scopes are compared null-safe.  Only partitions that lose rows are written
         anew; if the scope names the partition column, those that the batch has rows of.
-        A scope of just that column replaces whole partitions.
+        A scope of just that column replaces whole partitions, an empty one the whole table.
         An empty batch changes nothing, and repeating a batch gives the same rows.
         With ``quarantine``, batch rows without a partition value stay out of this table
         and are written to one of that name.
@@ -125,6 +125,8 @@ class StoredTable:
             if gone:
                 old = self._rows(last["schema"], gone)
                 kept = self._write(old.join(scopes, null_safe_on(old, scopes, scope), "left_anti"))
+        elif not scope and self._rows(batch.schema.json(), added).isEmpty():
+            gone = []
         self._publish(last["schema"], [place for place in last["folders"] if place not in gone] + kept + added, None)
         return self.read()
 

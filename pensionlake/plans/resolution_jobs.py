@@ -105,7 +105,7 @@ def repair_company_ids(spark: SparkSession, root: str, tables: Mapping[str, Stor
     """Missing company ids of all four feeds filled in their stored rows.
 
     ``tables`` holds each feed's stored rows by table name; without it new ones are
-    made.  Only rows that get an id are written.
+    made.  Only rows that get an id change.
     """
     owners = write_version(spark, resolve.single_plan_owners(read_table(spark, root, "plan_registry")), "plan_owners")
     aliases = write_version(spark, build_alias_table(read_table(spark, root, "company_profiles")), "aliases")
@@ -119,9 +119,11 @@ def repair_company_ids(spark: SparkSession, root: str, tables: Mapping[str, Stor
         missing = stored.filter(is_blank(id_col)).select("row_id", "plan_code", F.col(name_col).alias("customer_name"))
         repaired = write_version(spark, resolve.repair_company_ids(missing, owners, read_table(spark, root, "code_maps"), aliases), "repaired_ids")
         new = repaired.filter(F.col("company_id").isNotNull()).select("row_id", F.col("company_id").alias("new_id"))
-        filled = stored.join(new, "row_id").withColumn(id_col, F.col("new_id")).select(stored.columns)
+        # A table without partitions is written anew as a whole, so its other rows come along.
+        how, scope = ("left", []) if table.partition is None else ("inner", ["row_id"])
+        filled = stored.join(new, "row_id", how).withColumn(id_col, F.coalesce("new_id", id_col)).select(stored.columns)
         if not new.isEmpty():
-            table.replace(filled, ["row_id"])
+            table.replace(filled, scope)
         part = repaired.select(F.lit(source).alias("source_table"), "row_id", "company_id", "repaired_by")
         found = part if found is None else found.unionByName(part)
     return found

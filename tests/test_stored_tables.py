@@ -115,3 +115,13 @@ def test_whole_partitions_are_replaced_unread(spark, table, monkeypatch):
     expected = sorted([(FEB, "a", "f2", 3), *map(tuple, batch.collect())], key=str)
     assert rows(table.read()) == expected
     assert rows(table.replace(batch.limit(0), ["month"])) == expected
+
+
+def test_empty_scope_replaces_the_table(spark, table):
+    plain = StoredTable.new(spark, "plain")
+    batch = spark.createDataFrame([(MAR, "z", "f9", 10)], SCHEMA)
+    plain.append(table.read())
+    for stored in (table, plain):
+        before = rows(stored.read())
+        assert rows(stored.replace(batch.limit(0), [])) == before
+        assert rows(stored.replace(batch, [])) == rows(batch)
